@@ -1,0 +1,17 @@
+"""Area names, which are derived from sector codes."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The sector code that cancelled parcels are moved to.
+CANCELLED_CODE = "취소"
+
+
+def area_of(code: Column | str) -> Column:
+    """A sector code without its ASCII digits; case and white space are kept."""
+    return F.translate(code, "0123456789", "")
+
+
+def dispatch_spelling(area: Column | str) -> Column:
+    """An area as dispatch spells it, without underscores."""
+    return F.translate(area, "_", "")
