@@ -10,7 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOCAL_OFFSET = timedelta(hours=9)
-SECONDS_PER_DAY = 86_400
+DAY = timedelta(days=1)
+SECOND = timedelta(seconds=1)
+MICROSECOND = timedelta(microseconds=1)
+EPOCH = date(1970, 1, 1)
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 
@@ -28,13 +31,13 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
-def local_midnight(day: date) -> Column:
-    """The UTC moment at which a local date begins.
+def utc_of(day: date, since_midnight: timedelta = timedelta()) -> datetime:
+    """The UTC moment of a local date and time of day.
 
     Comparing a stored column with this reaches the file scan, whereas comparing its local date
     with ``day`` would read every row.
     """
-    return moment(datetime.combine(day, time.min) - LOCAL_OFFSET)
+    return datetime.combine(day, time.min) + since_midnight - LOCAL_OFFSET
 
 
 def to_local(utc: Column | str) -> Column:
@@ -47,28 +50,53 @@ def local_date(utc: Column | str) -> Column:
     return to_local(utc).cast("date")
 
 
-def time_of_day(timestamp: Column | str) -> Column:
-    """The interval since midnight, to the microsecond."""
-    timestamp = _column(timestamp)
-    return timestamp - timestamp.cast("date").cast("timestamp_ntz")
+def on_local_dates(utc: Column | str, first: date, last: date) -> Column:
+    """Whether a UTC timestamp falls on a range of local dates, in a form that prunes files."""
+    utc = _column(utc)
+    return (utc >= moment(utc_of(first))) & (utc < moment(utc_of(last + DAY)))
+
+
+def steps_between(start: Column | str, end: Column | str, step: timedelta) -> Column:
+    """``end`` minus ``start`` in whole steps, truncated toward zero."""
+    return F.call_function("div", _column(end) - _column(start), interval(step))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in whole seconds, truncated toward zero."""
-    return (_column(end) - _column(start)).cast("bigint")
+    return steps_between(start, end, SECOND)
+
+
+def micros_since(utc: Column | str, time_of_day: timedelta = timedelta()) -> Column:
+    """The microseconds since the local clock last showed ``time_of_day``, by default midnight."""
+    elapsed = steps_between(moment(utc_of(EPOCH, time_of_day)), utc, MICROSECOND)
+    return F.pmod(elapsed, DAY // MICROSECOND)
+
 
+def in_local_hours(utc: Column | str, first: timedelta, last: timedelta) -> Column:
+    """Whether the local time of day lies in an inclusive range; fractions of a second count."""
+    return micros_since(utc, first) <= (last - first) // MICROSECOND
 
-def first_tick_from(timestamp: Column | str, origin: Column, step: timedelta) -> Column:
+
+def slot_of(timestamp: Column | str, length: timedelta) -> Column:
+    """The number of the time slot that a timestamp falls in; slots of one length don't overlap."""
+    return steps_between(moment(datetime.min), timestamp, length)
+
+
+def first_tick_from(timestamp: Column | str, origin: Column | str, step: timedelta) -> Column:
     """The smallest ``n`` for which ``origin + n * step`` is not before ``timestamp``."""
-    elapsed = (_column(timestamp) - origin).cast("decimal(18, 6)")
-    return F.ceil(elapsed.cast("double") / step.total_seconds()).cast("int")
+    return F.ceil(steps_between(origin, timestamp, MICROSECOND) / (step // MICROSECOND)).cast("int")
 
 
 def weekday_name(day: Column | str) -> Column:
     """The lower-case English weekday of a date."""
-    return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
+    return F.get(F.expr(f"array{WEEKDAYS}"), F.weekday(day))
 
 
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
-    return F.date_sub(day, F.weekday(day))
+    return F.trunc(day, "week")
+
+
+def dates_from(first: date, last: date) -> list[date]:
+    """Every date of an inclusive range."""
+    return [first + offset * DAY for offset in range((last - first).days + 1)]

@@ -1,6 +1,8 @@
 """Strict readers for the JSON in order metadata and in dispatch sector lists."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def _parse(text: Column, schema: str) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _is_valid(parsed: Column) -> Column:
     return F.array_size(parsed).eqNullSafe(2)
 
@@ -27,13 +34,14 @@ def _value(parsed: Column) -> Column:
     return F.when(_is_valid(parsed), parsed[0])
 
 
-def asks_for_date(metadata: Column, day: date) -> Column:
-    """Whether the metadata's top-level ``delivery_date`` is ``day``; never null."""
-    digits = day.strftime("%Y%m%d")
-    # Only text holding the digits, or a digit written as an escape, is worth parsing.
-    may_match = metadata.contains(digits) | metadata.contains("\\u003")
-    requested = F.when(may_match, _value(_parse(metadata, _METADATA))["delivery_date"])
-    return requested.eqNullSafe(digits)
+def requested_among(metadata: Column, days: Sequence[date]) -> Column:
+    """The one of ``days`` that the metadata's top-level ``delivery_date`` names, or null."""
+    spellings = [day.strftime("%Y%m%d") for day in days]
+    # Only text holding the digits they share, or a digit written as an escape, is worth parsing.
+    may_match = metadata.contains(commonprefix(spellings)) | metadata.contains("\\u003")
+    text = _bind(_parse(metadata, _METADATA), _value)["delivery_date"]
+    by_spelling = F.map_from_arrays(F.lit(spellings), F.lit(list(days)))
+    return F.when(may_match, F.try_element_at(by_spelling, text))
 
 
 def with_delivery_date(orders: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def sector_ids(sector_list: Column) -> Column:
 
     An element that is neither an integer nor a string of digits becomes null in its place.
     """
-    return F.transform(_value(_parse(sector_list, "array<variant>")), _as_id)
+    return F.transform(_bind(_parse(sector_list, "array<variant>"), _value), _as_id)
 
 
 def main_sector_id(sector_list: Column) -> Column:

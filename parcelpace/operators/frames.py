@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,34 +14,59 @@ from parcelpace.storage.scratch import materialize
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def summary_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few computed figures as a DataFrame, built without starting a Python worker."""
-    fields = StructType.fromDDL(schema)
+def summary_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A few computed figures, or none, as a DataFrame that needs no Python worker."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each group's one summary row to its rows; a group without one gets nulls.
 
     This replaces a window over the group, which would move all of it into one task. The summary
     is stored first: Spark then broadcasts it if it is small, and can split a hot key if it isn't.
+    Without ``by`` the summary has at most one row, and its values become constants.
     """
     if by:
         return rows.join(materialize(summary), list(by), "left")
     found = summary.collect()
-    return rows.withColumns(
-        {
-            field.name: F.lit(found[0][field.name] if found else None).cast(field.dataType)
-            for field in summary.schema
-        }
-    )
+    constants = {
+        field.name: F.lit(found[0][field.name] if found else None).cast(field.dataType)
+        for field in summary.schema
+    }
+    return rows.withColumns(constants)
+
+
+def in_key_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` whose key lies between the smallest and the largest one in ``rows``.
+
+    A join with ``rows`` needs no more than that. The bounds reach the file scan, so where ids rise
+    with time, a few recent rows read a few recent files and not the whole table.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(low, high))
 
 
 def missing_from(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that equal no row of ``known``, with null equal to null."""
-    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in rows.columns]
-    return rows.alias("new").join(known.alias("known"), same, "left_anti")
+    """The distinct rows that equal no row of ``known``, with null equal to null.
+
+    Unlike ``subtract``, this folds copies together before its one shuffle.
+    """
+    both = rows.withColumn("_new", F.lit(True)).unionByName(known.withColumn("_new", F.lit(False)))
+    return both.groupBy(*rows.columns).agg(F.every("_new").alias("_new")).where("_new").drop("_new")
+
+
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def each_of_range(first: Column, end: Column) -> Column:
+    """One row for each integer from ``first`` up to but excluding ``end``, possibly none."""
+    return F.explode(F.when(first < end, F.sequence(first, end - 1)))

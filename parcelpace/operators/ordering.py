@@ -1,7 +1,8 @@
 """Running totals and row numbers that never sort a whole group in one task.
 
 Each group is cut into buckets that follow the sort order. Rows are ordered within their bucket
-only, and the bucket totals, of which a group has a bounded number, supply the offsets.
+only, and the bucket totals, of which a group has a bounded number, supply the offsets. The input
+is read twice, so an expensive one should be stored.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelpace.operators.frames import attach
+from parcelpace.operators.frames import sums
 
-_BUCKETS_PER_LOG_UNIT = 2048
-_HASH_BUCKET_BITS = 14
+_BUCKETS_PER_LOG_UNIT = 512
+_HASH_BUCKET_BITS = 10
 
 
 def _accumulate(
@@ -24,7 +25,7 @@ def _accumulate(
     all_buckets = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         rows.groupBy(*by, "_bucket")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*sums(*counts))
         .select(
             *by,
             "_bucket",
@@ -38,19 +39,19 @@ def _accumulate(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     so_far = {
-        f"{name}_so_far": F.coalesce(f"{name}_so_far", F.lit(0)) + F.sum(name).over(in_bucket)
+        f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.sum(name).over(in_bucket)
         for name in counts
     }
-    return attach(rows, offsets, [*by, "_bucket"]).withColumns(so_far).drop("_bucket")
+    return rows.join(offsets, [*by, "_bucket"]).withColumns(so_far).drop("_bucket")
 
 
 def running_totals(
-    histogram: DataFrame, value: str, counts: Sequence[str], by: Sequence[str] = ()
+    histogram: DataFrame, value: str, counts: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Accumulate a histogram, which has one row per group and numeric value, by rising value.
 
     Adds ``<count>_so_far``, which includes the row itself, and ``<count>_total`` for each column
-    in ``counts``. A bucket spans about 0.05% of the value, so even a tight distribution spreads
+    in ``counts``. A bucket spans about 0.2% of the value, so even a tight distribution spreads
     over many tasks. Neither the value nor the grouping columns may be null.
     """
     scale = F.signum(value) * F.log1p(F.abs(value))

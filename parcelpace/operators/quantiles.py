@@ -57,6 +57,18 @@ def exact_quantiles(
     return attach(rows, brackets, by).groupBy(*by).agg(*also, *exact)
 
 
+def histogram_quantile(value: str, count: str, probability: float) -> Column:
+    """An aggregate for an exact, linearly interpolated quantile of an accumulated histogram.
+
+    It reads ``<count>_so_far`` and ``<count>_total``, and holds three numbers per group.
+    """
+    position = probability * (F.col(f"{count}_total") - 1)
+    so_far = F.col(f"{count}_so_far")
+    low = F.min(F.when(so_far > F.floor(position), F.col(value)))
+    high = F.min(F.when(so_far > F.ceil(position), F.col(value)))
+    return low + F.max(position % 1) * (high - low)
+
+
 def with_fence(quartiles: DataFrame) -> DataFrame:
     """Add ``lower_bound`` and ``upper_bound``, 1.5 interquartile ranges beyond ``q1``, ``q3``."""
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
@@ -74,8 +86,3 @@ def inside_fence(value: Column | str) -> Column:
     """Whether a value lies within the attached fence; one on the fence does."""
     value = F.col(value) if isinstance(value, str) else value
     return value.between(F.col("lower_bound"), F.col("upper_bound"))
-
-
-def drop_outliers(rows: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows whose value lies within the fence of their group."""
-    return attach_fence(rows, value, by).where(inside_fence(value)).select(*rows.columns)

@@ -1,13 +1,17 @@
-"""How many seconds of an evening a driver typically has left for delivering."""
+"""How many seconds of an evening a driver typically has left for delivering.
+
+Everything here works on a count of driver-days per second. An evening has 25,200 seconds, so an
+area's quantiles take the same memory however many drivers it has.
+"""
 
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelpace.operators import quantiles
-from parcelpace.operators.frames import union_all
+from parcelpace.operators.frames import sums, union_all
+from parcelpace.operators.quantiles import QUARTILES, inside_fence, with_fence
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.histories import available_rounds, drop_split_days
 from parcelpace.settings import DEFAULTS, Settings
@@ -21,8 +25,18 @@ def _history(spark: SparkSession, source: Source, settings: Settings) -> DataFra
     return available_rounds(container_tallies(open_sources(spark, source), settings), settings)
 
 
-def _whole_days(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return materialize(drop_split_days(history, by).select(*by, "area", "day", SECONDS))
+def _histogram(whole_days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return whole_days.groupBy(*keys, SECONDS).agg(F.count("*").alias("driver_days"))
+
+
+def _quantile(probability: float, seconds: Column | str = SECONDS) -> Column:
+    return F.percentile(seconds, probability, F.col("driver_days"))
+
+
+def _with_area_fence(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    area = Window.partitionBy(*by, "area")
+    quartiles = {name: _quantile(p).over(area) for name, p in QUARTILES.items()}
+    return with_fence(histogram.withColumns(quartiles))
 
 
 def typical_available_time(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -30,38 +44,39 @@ def typical_available_time(history: DataFrame, by: Sequence[str] = ()) -> DataFr
 
     Split driver-days go first, and then the outliers of each area over all its weekdays.
     """
-    kept = quantiles.drop_outliers(_whole_days(history, by), SECONDS, [*by, "area"])
-    return quantiles.exact_quantiles(kept, SECONDS, {SECONDS: 0.5}, [*by, "area", "day"])
+    histogram = _histogram(drop_split_days(history, by), [*by, "area", "day"])
+    kept = _with_area_fence(histogram, by).where(inside_fence(SECONDS))
+    return kept.groupBy(*by, "area", "day").agg(_quantile(0.5).alias(SECONDS))
 
 
-def trim_until_stable(days: DataFrame) -> DataFrame:
+def trim_until_stable(whole_days: DataFrame) -> DataFrame:
     """Apply each area's fence to its available times until a pass removes nothing.
 
     What is left is always a range of values, so a pass only needs each area's current range.
-    Areas leave the loop as they settle. ``days`` is read in every pass and should be stored.
+    Areas leave the loop as they settle.
     """
-    extent = [
-        F.count("*").alias("kept"),
+    histogram = materialize(_histogram(whole_days, ["area"]))
+    figures = [
+        F.sum("driver_days").alias("kept"),
         F.min(SECONDS).alias("min_kept"),
         F.max(SECONDS).alias("max_kept"),
+        *(_quantile(p).alias(name) for name, p in {**QUARTILES, "median_kept": 0.5}.items()),
     ]
-    wanted = {**quantiles.QUARTILES, "median_kept": 0.5}
-    is_settled = quantiles.inside_fence("min_kept") & quantiles.inside_fence("max_kept")
-    remaining, settled = days, []
+    is_settled = inside_fence("min_kept") & inside_fence("max_kept")
+    narrowed = [
+        F.greatest("lower_bound", "min_kept").alias("lower_bound"),
+        F.least("upper_bound", "max_kept").alias("upper_bound"),
+    ]
+    remaining, settled = histogram, []
     for passes in count():
-        summary = quantiles.exact_quantiles(remaining, SECONDS, wanted, ["area"], also=extent)
-        summary = materialize(quantiles.with_fence(summary))
+        summary = materialize(with_fence(remaining.groupBy("area").agg(*figures)))
         settled.append(summary.where(is_settled).withColumn("passes", F.lit(passes)))
-        ranges = summary.where(~is_settled).select(
-            "area",
-            F.greatest("lower_bound", "min_kept").alias("lower_bound"),
-            F.least("upper_bound", "max_kept").alias("upper_bound"),
-        )
+        ranges = summary.where(~is_settled).select("area", *narrowed)
         if ranges.isEmpty():
             break
-        remaining = days.join(ranges, "area").where(quantiles.inside_fence(SECONDS))
+        remaining = histogram.join(ranges, "area").where(inside_fence(SECONDS))
 
-    sizes = days.groupBy("area").agg(F.count("*").alias("driver_days"))
+    sizes = histogram.groupBy("area").agg(*sums("driver_days"))
     return sizes.join(union_all(settled), "area").select(
         "area", "driver_days", "kept", "passes", "min_kept", "median_kept", "max_kept"
     )
@@ -78,18 +93,26 @@ def available_time_fences(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per area, the quartiles and fence of available time, and what the fence keeps and drops."""
-    days = _whole_days(_history(spark, source, settings))
-    seconds = F.col(SECONDS)
-    kept = F.when(quantiles.inside_fence(seconds), seconds)
-    figures = [
-        F.count("*").alias("driver_days"),
-        *(F.max(name).alias(name) for name in ("q1", "q3", "lower_bound", "upper_bound")),
-        F.count_if(seconds < F.col("lower_bound")).alias("too_low"),
-        F.count_if(seconds > F.col("upper_bound")).alias("too_high"),
-        F.avg(kept).alias("kept_mean"),
-    ]
-    fenced = quantiles.attach_fence(days, SECONDS, ["area"])
-    return quantiles.exact_quantiles(fenced, kept, {"kept_median": 0.5}, ["area"], also=figures)
+    histogram = _histogram(drop_split_days(_history(spark, source, settings)), ["area"])
+    seconds, days, is_kept = F.col(SECONDS), F.col("driver_days"), inside_fence(SECONDS)
+    kept = F.when(is_kept, seconds)
+
+    def days_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, days).otherwise(0))
+
+    fence = ["q1", "q3", "lower_bound", "upper_bound"]
+    return (
+        _with_area_fence(histogram)
+        .groupBy("area", *fence)
+        .agg(
+            *sums("driver_days"),
+            days_where(seconds < F.col("lower_bound")).alias("too_low"),
+            days_where(seconds > F.col("upper_bound")).alias("too_high"),
+            F.try_divide(F.sum(kept * days), days_where(is_kept)).alias("kept_mean"),
+            _quantile(0.5, kept).alias("kept_median"),
+        )
+        .select("area", "driver_days", *fence, "too_low", "too_high", "kept_mean", "kept_median")
+    )
 
 
 def converged_outlier_trim(
@@ -99,4 +122,4 @@ def converged_outlier_trim(
 
     Gross outliers widen a fence and hide milder ones; ``passes`` shows where that happens.
     """
-    return trim_until_stable(_whole_days(_history(spark, source, settings)))
+    return trim_until_stable(drop_split_days(_history(spark, source, settings)))

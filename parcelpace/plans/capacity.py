@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.functions.areas import dispatch_spelling
 from parcelpace.functions.clock import WEEKDAYS
+from parcelpace.functions.text import ascii_lower
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.quantiles import exact_quantiles
 from parcelpace.plans.available_time import typical_available_time
@@ -65,7 +65,7 @@ def capacity(
         *by,
         *keep,
         "area",
-        F.lower("day").alias("day"),
+        ascii_lower("day").alias("day"),
         _read_number(predictions, "deliveries", "bigint").alias("deliveries"),
         pace.alias("predicted_time_per_delivery"),
     )
@@ -74,7 +74,7 @@ def capacity(
     times = available.select(
         *by,
         "area",
-        F.lower("day").alias("day"),
+        ascii_lower("day").alias("day"),
         _read_number(available, "available_delivery_time").alias("available_delivery_time"),
     )
     parcels = _finite(F.col("available_delivery_time") / F.col("predicted_time_per_delivery"))
@@ -86,57 +86,80 @@ def capacity(
     )
 
 
-def predict_from_observed_pace(
-    volume: DataFrame, rollup: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
+def observed_paces(
+    history: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Stand in for the model with each area's seconds per parcel over its training rows.
+    """A stand-in for the model: each area's seconds per parcel over its training rows.
 
-    Like the model, this answers only for areas and weekdays that occur in ``rollup``.
+    Like the model, it answers for every pair of an area and a weekday that occur in the area-day
+    totals, so joining it to a volume drops the unknown ones.
     """
-    pace = F.try_divide(F.sum("deliveries_seconds"), F.sum("deliveries"))
-    trained = screen(rollup, settings, by).kept
-    paces = trained.groupBy(*by, "area").agg(pace.alias("predicted_time_per_delivery"))
+    rollup = materialize(roll_up(history, by))
+    pace = F.expr(
+        "try_divide(sum(deliveries_seconds) FILTER (WHERE flaw IS NULL),"
+        " sum(deliveries) FILTER (WHERE flaw IS NULL))"
+    )
     return (
-        volume.join(rollup.select(*by, "area").distinct(), [*by, "area"])
+        screen(rollup, settings, by)
+        .groupBy(*by, "area")
+        .agg(pace.alias("predicted_time_per_delivery"))
+        .withColumn("day", F.explode(F.lit(list(WEEKDAYS))))
         .join(rollup.select(*by, "day").distinct(), [*by, "day"])
-        .join(paces, [*by, "area"], "left")
     )
 
 
-def observed_capacity(
+def _observed_capacity(
+    spark: SparkSession, source: Source, settings: Settings, schedule: DataFrame | None
+) -> DataFrame:
+    tallies, volume = run_concurrently(
+        spark,
+        lambda: materialize(container_tallies(open_sources(spark, source), settings)),
+        lambda: materialize(volume_by_area(open_volume(spark, source, settings))),
+    )
+    return capacity_at_observed_pace(tallies, volume, schedule, settings)
+
+
+def capacity_at_observed_pace(
     tallies: DataFrame,
-    open_rows: DataFrame,
+    volume: DataFrame,
     schedule: DataFrame | None,
     settings: Settings = DEFAULTS,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The capacity report at each area's observed pace, from stored container tallies."""
-
-    def predict() -> DataFrame:
-        rollup = materialize(roll_up(service_rounds(tallies, settings, by), by))
-        return predict_from_observed_pace(volume_by_area(open_rows, by), rollup, settings, by)
-
-    predictions, available = run_concurrently(
+    """The capacity report for a volume per area and day, from stored container tallies."""
+    paces, available = run_concurrently(
         tallies.sparkSession,
-        predict,
-        lambda: typical_available_time(available_rounds(tallies, settings, by), by),
+        lambda: observed_paces(service_rounds(tallies, settings, by), settings, by),
+        lambda: materialize(typical_available_time(available_rounds(tallies, settings, by), by)),
     )
-    return capacity(predictions, available, schedule, by)
+    return capacity(volume.join(paces, [*by, "area", "day"]), available, schedule, by)
 
 
 def area_capacity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tonight's capacity per area, with each area's observed pace in place of the model."""
-    tallies = materialize(container_tallies(open_sources(spark, source), settings))
-    schedule = driver_schedule(spark, source, settings)
-    return observed_capacity(tallies, open_volume(spark, source, settings), schedule, settings)
+    return _observed_capacity(spark, source, settings, driver_schedule(spark, source, settings))
 
 
 def capacity_without_schedule(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Like ``area_capacity`` when the dispatch data is unavailable, so that no area is left out."""
-    tallies = materialize(container_tallies(open_sources(spark, source), settings))
-    return observed_capacity(tallies, open_volume(spark, source, settings), None, settings)
+    return _observed_capacity(spark, source, settings, schedule=None)
+
+
+def _median_paces(history: DataFrame) -> DataFrame:
+    """The median seconds per parcel of every area on all seven weekdays."""
+    pace = F.expr("IF(deliveries_seconds > 0, time_per_delivery, NULL) AS pace")
+    rounds = materialize(history.select("area", "day", pace))
+    medians = exact_quantiles(
+        rounds,
+        "pace",
+        {"predicted_time_per_delivery": 0.5},
+        ["area", "day"],
+        also=[F.count("pace").alias("rounds")],
+    )
+    grid = rounds.select("area").distinct().withColumn("day", F.explode(F.lit(list(WEEKDAYS))))
+    return grid.join(medians, ["area", "day"], "left").fillna(0, ["rounds"])
 
 
 def weekday_capacity_grid(
@@ -144,23 +167,10 @@ def weekday_capacity_grid(
 ) -> DataFrame:
     """Capacity for every area and weekday at the median pace, for planning the week ahead."""
     tallies = materialize(container_tallies(open_sources(spark, source), settings))
-
-    def median_paces() -> DataFrame:
-        pace = F.when(F.col("deliveries_seconds") > 0, F.col("time_per_delivery"))
-        rounds = service_rounds(tallies, settings).select("area", "day", pace.alias("pace"))
-        rounds = materialize(rounds)
-        medians = exact_quantiles(
-            rounds,
-            "pace",
-            {"predicted_time_per_delivery": 0.5},
-            ["area", "day"],
-            also=[F.count("pace").alias("rounds")],
-        )
-        grid = rounds.select("area").distinct().withColumn("day", F.explode(F.lit(list(WEEKDAYS))))
-        return grid.join(medians, ["area", "day"], "left").fillna(0, ["rounds"])
-
     paces, available = run_concurrently(
-        spark, median_paces, lambda: typical_available_time(available_rounds(tallies, settings))
+        spark,
+        lambda: _median_paces(service_rounds(tallies, settings)),
+        lambda: materialize(typical_available_time(available_rounds(tallies, settings))),
     )
     return capacity(paces, available, keep=["rounds"]).select(
         "area",
@@ -170,47 +180,3 @@ def weekday_capacity_grid(
         "available_delivery_time",
         "max_shipping",
     )
-
-
-def open_volume_coverage(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """All of tonight's open parcels by area, with the reason why an area gets no capacity.
-
-    ``blue_missed`` marks an area that a BLUE shift covers but that stays in the report, because
-    dispatch spells it without its underscores.
-    """
-    tallies = materialize(container_tallies(open_sources(spark, source), settings))
-    rollup = roll_up(service_rounds(tallies, settings))
-    known, available, blue = run_concurrently(
-        spark,
-        lambda: materialize(rollup.select("area", "day").distinct()),
-        lambda: typical_available_time(available_rounds(tallies, settings)),
-        lambda: materialize(blue_areas(driver_schedule(spark, source, settings))),
-    )
-
-    def flagged(keys: DataFrame, flag: str) -> DataFrame:
-        return keys.withColumn(flag, F.lit(True))
-
-    verdict = (
-        F.when(F.col("area").isNull(), "no_area")
-        .when(F.col("known_area").isNull(), "unknown_area")
-        .when(F.col("known_day").isNull(), "unknown_day")
-        .when(F.col("blue"), "blue")
-        .when(F.col("timed").isNull(), "no_available_time")
-        .otherwise("planned")
-    )
-    blue_missed = F.col("blue").isNull() & F.col("blue_as_spelled").isNotNull()
-    return (
-        open_volume(spark, source, settings)
-        .groupBy("area", "day")
-        .agg(F.count("*").alias("open_rows"), F.count("uuid").alias("deliveries"))
-        .withColumn("spelled", dispatch_spelling("area"))
-        .join(flagged(known.select("area").distinct(), "known_area"), "area", "left")
-        .join(flagged(known.select("day").distinct(), "known_day"), "day", "left")
-        .join(flagged(blue, "blue"), "area", "left")
-        .join(flagged(blue.toDF("spelled"), "blue_as_spelled"), "spelled", "left")
-        .join(flagged(available.select("area", "day"), "timed"), ["area", "day"], "left")
-        .withColumns({"verdict": verdict, "blue_missed": blue_missed})
-        .select("area", "open_rows", "deliveries", "verdict", "blue_missed")
-    )

@@ -10,11 +10,12 @@ from parcelpace.functions import clock
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources
 
-# Local times of day that delimit an evening round.
+# The local times of day, all inclusive, that delimit an evening round.
 EVENING_START = timedelta(hours=17)
 LAST_SERVICE_DEPARTURE = timedelta(hours=20)
 LAST_AVAILABLE_DEPARTURE = timedelta(hours=21)
 EVENING_END = timedelta(hours=23, minutes=59, seconds=59)
+# A completion before this time of the morning still belongs to an evening.
 NIGHT_END = timedelta(hours=3)
 
 TALLY_KEYS = ("date", "area", "boxed_day", "in_service_hours", "in_available_hours")
@@ -22,23 +23,18 @@ TALLY_KEYS = ("date", "area", "boxed_day", "in_service_hours", "in_available_hou
 
 def is_delivered() -> Column:
     """Whether a scan row left and arrived without a failed attempt."""
-    return (
-        F.col("departed_at").isNotNull()
-        & F.col("completed_at").isNotNull()
-        & F.col("failed_at").isNull()
-    )
+    return F.expr("departed_at IS NOT NULL AND completed_at IS NOT NULL AND failed_at IS NULL")
 
 
 def departed_in_history(settings: Settings) -> Column:
     """Whether a scan row left on one of the dates that the histories cover."""
-    start = clock.local_midnight(settings.history_start)
-    end = clock.local_midnight(settings.run_date + timedelta(days=1))
-    return (F.col("departed_at") >= start) & (F.col("departed_at") < end)
+    return clock.on_local_dates("departed_at", settings.history_start, settings.run_date)
 
 
 def is_own_driver(settings: Settings) -> Column:
     """Whether ``user_id`` names one person, being neither null nor a house account."""
-    return F.col("user_id").isNotNull() & ~F.col("user_id").isin(*settings.house_drivers)
+    user_id = F.col("user_id")
+    return user_id.isNotNull() & ~user_id.isin(*settings.house_drivers)
 
 
 def with_evening_hours(scans: DataFrame) -> DataFrame:
@@ -47,71 +43,76 @@ def with_evening_hours(scans: DataFrame) -> DataFrame:
     The service history wants rounds that left on time, however late they ended. The
     available-time history allows a later start, but no completion after midnight.
     """
-    departure = clock.time_of_day(clock.to_local("departed_at"))
-    completion = clock.time_of_day(clock.to_local("completed_at"))
-
-    def in_evening(time: Column, end: timedelta) -> Column:
-        return time.between(clock.interval(EVENING_START), clock.interval(end))
-
-    by_midnight = in_evening(completion, EVENING_END)
-    by_night = by_midnight | (completion < clock.interval(NIGHT_END))
+    left_on_time = clock.in_local_hours("departed_at", EVENING_START, LAST_SERVICE_DEPARTURE)
+    left_in_evening = clock.in_local_hours("departed_at", EVENING_START, LAST_AVAILABLE_DEPARTURE)
+    by_midnight = clock.in_local_hours("completed_at", EVENING_START, EVENING_END)
+    at_night = clock.in_local_hours("completed_at", timedelta(), NIGHT_END - clock.MICROSECOND)
     return scans.withColumns(
         {
             "date": clock.local_date("departed_at"),
             "boxed_day": clock.weekday_name(clock.local_date("boxed_at")),
-            "in_service_hours": in_evening(departure, LAST_SERVICE_DEPARTURE) & by_night,
-            "in_available_hours": in_evening(departure, LAST_AVAILABLE_DEPARTURE) & by_midnight,
+            "in_service_hours": left_on_time & (by_midnight | at_night),
+            "in_available_hours": left_in_evening & by_midnight,
         }
     )
 
 
+def in_evening(scans: DataFrame) -> DataFrame:
+    """The scan rows that meet the hours of either history."""
+    return with_evening_hours(scans).where("in_service_hours OR in_available_hours")
+
+
+def evening_scans(scans: DataFrame, settings: Settings) -> DataFrame:
+    """The scan rows of cleanly delivered evening parcels on the dates of the histories."""
+    return in_evening(scans.where(is_delivered() & departed_in_history(settings)))
+
+
+def service_scans(scans: DataFrame, settings: Settings) -> DataFrame:
+    """The evening scans that meet the hours of the service history."""
+    return evening_scans(scans, settings).where("in_service_hours")
+
+
 def countable_parcels(sources: Sources) -> DataFrame:
     """Parcels with flags in place of their two identifiers, which keeps text out of shuffles."""
-    return sources.parcels.select(
+    return sources.parcels.selectExpr(
         "parcel_id",
         "sector_id",
         "container_id",
-        F.col("tracking_number").isNotNull().alias("has_tracking_number"),
-        F.col("uuid").isNotNull().alias("has_uuid"),
+        "tracking_number IS NOT NULL AS has_tracking_number",
+        "uuid IS NOT NULL AS has_uuid",
     )
 
 
-def _evening_scans(sources: Sources, settings: Settings) -> DataFrame:
-    scans = with_evening_hours(sources.scans.where(is_delivered() & departed_in_history(settings)))
+def in_served_areas(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``area`` and ``container_id`` to the rows whose parcel goes to a sector in service."""
     sectors = sources.sectors.where("in_service").select("sector_id", "area")
-    return (
-        scans.where(F.col("in_service_hours") | F.col("in_available_hours"))
-        .join(countable_parcels(sources), "parcel_id")
-        .join(sectors, "sector_id")
-    )
+    return rows.join(countable_parcels(sources), "parcel_id").join(sectors, "sector_id")
 
 
 def tally_measures() -> list[Column]:
     """Aggregates of scan rows from which any coarser grouping can be computed."""
     return [
-        F.count("*").alias("parcel_rows"),
-        F.count_if("has_tracking_number").alias("tracking_numbers"),
-        F.count_if("has_uuid").alias("uuids"),
-        F.min("departed_at").alias("first_departure"),
-        F.max("departed_at").alias("last_departure"),
-        F.min("completed_at").alias("first_completion"),
-        F.max("completed_at").alias("last_completion"),
+        F.expr("count(*) AS parcel_rows"),
+        F.expr("count_if(has_tracking_number) AS tracking_numbers"),
+        F.expr("count_if(has_uuid) AS uuids"),
+        F.expr("min(departed_at) AS first_departure"),
+        F.expr("max(departed_at) AS last_departure"),
+        F.expr("min(completed_at) AS first_completion"),
+        F.expr("max(completed_at) AS last_completion"),
     ]
 
 
-def container_tallies(
-    sources: Sources, settings: Settings = DEFAULTS, by: Sequence[str] = ()
-) -> DataFrame:
-    """Evening deliveries counted per container, with its driver: the base of both histories.
+def tally_scans(scans: DataFrame, sources: Sources, by: Sequence[str] = ()) -> DataFrame:
+    """Count evening scans per container, and add the container's driver and class.
 
-    Counting before the container join makes the join of scans and parcels the only shuffle of
-    parcel rows, and shrinks an overfull container to a few rows.
+    Counting before the container join shrinks an overfull container to a few rows, and leaves
+    every later step with rounds in place of parcels.
 
     Args:
-        by: Further columns of the timetable to keep apart.
+        by: Further columns of ``scans`` to keep apart.
     """
     return (
-        _evening_scans(sources, settings)
+        in_served_areas(scans, sources)
         .groupBy("container_id", *TALLY_KEYS, *by)
         .agg(*tally_measures())
         .join(sources.containers, "container_id")
@@ -119,12 +120,18 @@ def container_tallies(
     )
 
 
+def container_tallies(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
+    """The evening deliveries of a run counted per container: the base of both histories."""
+    return tally_scans(evening_scans(sources.scans, settings), sources)
+
+
 def parcel_times(sources: Sources) -> DataFrame:
     """One row per scanned parcel id with its earliest time of each kind and its row count."""
+    earliest = [F.expr(f"min({name}) AS {name}") for name in SCAN_TIMES]
     return (
-        sources.scans.where(F.col("parcel_id").isNotNull())
+        sources.scans.where("parcel_id IS NOT NULL")
         .groupBy("parcel_id")
-        .agg(*(F.min(name).alias(name) for name in SCAN_TIMES), F.count("*").alias("timetable_rows"))
+        .agg(*earliest, F.count("*").alias("timetable_rows"))
     )
 
 
@@ -137,13 +144,23 @@ def departed_parcels(sources: Sources) -> DataFrame:
     """Every parcel that left, once, with its local ``date`` and if it arrived the ``same_day``."""
     date = clock.local_date("departed_at")
     same_day = (clock.local_date("completed_at") <= date).eqNullSafe(True)
-    departed = timed_parcels(sources).where(F.col("departed_at").isNotNull())
+    departed = timed_parcels(sources).where("departed_at IS NOT NULL")
     return departed.withColumns({"date": date, "same_day": same_day})
 
 
 def named_areas(sources: Sources) -> DataFrame:
     """The ``area`` of every sector that has a code, in service or not."""
-    return sources.sectors.where(F.col("code").isNotNull()).select("sector_id", "area")
+    return sources.sectors.where("code IS NOT NULL").select("sector_id", "area")
+
+
+def container_drivers(sources: Sources) -> DataFrame:
+    """The ``user_id`` of every container that has one."""
+    return sources.containers.where("user_id IS NOT NULL").select("container_id", "user_id")
+
+
+def with_round(rows: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``area`` and ``user_id`` to the rows whose parcel has a served sector and a driver."""
+    return in_served_areas(rows, sources).join(container_drivers(sources), "container_id")
 
 
 def evening_deliveries(
@@ -155,7 +172,7 @@ def evening_deliveries(
     """
     sources = open_sources(spark, source)
     return (
-        _evening_scans(sources, settings)
+        in_served_areas(evening_scans(sources.scans, settings), sources)
         .join(sources.containers, "container_id")
         .select(
             "parcel_id",

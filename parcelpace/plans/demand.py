@@ -1,59 +1,75 @@
 """Tonight's workload: the recent parcels that are still undelivered."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.functions.json_fields import asks_for_date
+from parcelpace.functions.json_fields import requested_among, with_delivery_date
+from parcelpace.operators.frames import in_key_range
 from parcelpace.plans.deliveries import named_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
+from parcelpace.storage.scratch import materialize
 
 
 def is_open_scan(settings: Settings) -> Column:
     """Whether a scan row is recent and has no completion."""
-    oldest = clock.moment(settings.run_time - timedelta(days=settings.open_days))
-    return F.col("completed_at").isNull() & (F.col("created_at") >= oldest)
+    oldest = clock.moment(settings.run_time - settings.open_days * clock.DAY)
+    return F.isnull("completed_at") & (F.col("created_at") >= oldest)
 
 
-def planned_orders(sources: Sources, settings: Settings) -> DataFrame:
-    """The orders of existing shops that take part in planning."""
-    shops = sources.shops.where(~F.col("shop_id").isin(*settings.unplanned_shops))
-    return sources.orders.join(shops, "shop_id", "left_semi")
+def dated_orders(sources: Sources) -> DataFrame:
+    """The orders that ask for a readable ``delivery_date``, with their ``shop_id``."""
+    return with_delivery_date(sources.orders).where("delivery_date IS NOT NULL").drop("state")
 
 
-def due_tonight(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    """Add ``uuid`` and ``area`` to rows with a ``parcel_id``, keeping those wanted tonight.
+def of_planned_shops(
+    rows: DataFrame, sources: Sources, settings: Settings, run_dates: Sequence[date]
+) -> DataFrame:
+    """Keep the rows whose parcel comes from an existing shop that takes part in planning.
 
-    A parcel is wanted if its order is planned and doesn't ask for delivery tomorrow.
+    Adds the parcel's ``uuid`` and ``area``. A parcel ordered for the day after one of the
+    ``run_dates`` isn't that run's work, and gets that run date as ``waits_on``.
     """
-    tomorrow = settings.run_date + timedelta(days=1)
-    orders = planned_orders(sources, settings).where(~asks_for_date(F.col("metadata"), tomorrow))
+    parcels = rows.join(sources.around(rows).parcels, "parcel_id")
+    parcels = materialize(parcels.select(*rows.columns, "uuid", "order_id", "sector_id"))
+    requested = requested_among(F.col("metadata"), [day + clock.DAY for day in run_dates])
+    orders = (
+        in_key_range(sources.orders, parcels, "order_id")
+        .where(~F.col("shop_id").isin(*settings.unplanned_shops))
+        .join(sources.shops, "shop_id", "left_semi")
+        .select("order_id", F.date_sub(requested, 1).alias("waits_on"))
+    )
     return (
-        rows.join(sources.parcels, "parcel_id")
-        .join(orders.select("order_id"), "order_id")
+        parcels.join(orders, "order_id")
         .join(named_areas(sources), "sector_id", "left")
-        .select(*rows.columns, "uuid", "area")
+        .drop("order_id", "sector_id")
     )
 
 
+def due_tonight(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """Keep the rows whose parcel is wanted tonight, adding ``uuid``, ``area`` and ``day``."""
+    due = of_planned_shops(rows, sources, settings, [settings.run_date]).where("waits_on IS NULL")
+    return due.select(*rows.columns, "uuid", "area", F.lit(settings.run_day).alias("day"))
+
+
 def open_volume(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Undelivered parcels of the last three days with their area, except those for tomorrow.
 
     A parcel appears once for each of its open timetable rows, and its area may be null.
     """
     sources = open_sources(spark, source)
-    due = due_tonight(sources.scans.where(is_open_scan(settings)), sources, settings)
-    return due.select("uuid", "area", F.lit(settings.run_day).alias("day"))
+    open_scans = sources.scans.where(is_open_scan(settings)).select("parcel_id")
+    return due_tonight(open_scans, sources, settings).drop("parcel_id")
 
 
 def volume_by_area(open_rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count as ``deliveries`` the open rows that have a uuid, per named area and day."""
     return (
-        open_rows.where(F.col("area").isNotNull())
+        open_rows.where("area IS NOT NULL")
         .groupBy(*by, "area", "day")
         .agg(F.count("uuid").alias("deliveries"))
     )

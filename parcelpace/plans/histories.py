@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
+from parcelpace.operators.frames import sums
 from parcelpace.plans.deliveries import container_tallies, is_own_driver
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
@@ -17,6 +18,17 @@ from parcelpace.storage.scratch import materialize
 
 ROUND_KEY = ("date", "area", "user_id", "color")
 ROUND_VALUES = ("day", "deliveries", "deliveries_seconds", "time_per_delivery")
+SERVICE_HISTORY_SCHEMA = (
+    "date date, area string, user_id bigint, color string, day string, deliveries bigint,"
+    " deliveries_seconds bigint, time_per_delivery double"
+)
+ROUND_TOTALS_SCHEMA = (
+    "date date, area string, user_id bigint, color string, parcel_rows bigint,"
+    " tracking_numbers bigint, first_departure timestamp_ntz, last_completion timestamp_ntz"
+)
+
+SERVICE_ORDER = ("area", "date", "user_id")
+AVAILABLE_ORDER = ("date", "available_delivery_time", "area", "user_id")
 
 
 def driver_day(by: Sequence[str] = ()) -> WindowSpec:
@@ -25,7 +37,8 @@ def driver_day(by: Sequence[str] = ()) -> WindowSpec:
 
 
 def _spans_several_areas(by: Sequence[str]) -> Column:
-    return F.min("area").over(driver_day(by)) != F.max("area").over(driver_day(by))
+    evening = driver_day(by)
+    return F.min("area").over(evening) != F.max("area").over(evening)
 
 
 def _has_usual_volume(settings: Settings) -> Column:
@@ -38,8 +51,7 @@ def _has_usual_volume(settings: Settings) -> Column:
 def round_totals(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add tallies up per round. The result is itself a tally, and can be added to later ones."""
     return tallies.groupBy(*by, *ROUND_KEY).agg(
-        F.sum("parcel_rows").alias("parcel_rows"),
-        F.sum("tracking_numbers").alias("tracking_numbers"),
+        *sums("parcel_rows", "tracking_numbers"),
         F.min("first_departure").alias("first_departure"),
         F.max("last_completion").alias("last_completion"),
     )
@@ -87,9 +99,9 @@ def available_rounds(
 ) -> DataFrame:
     """The rows of the available-time history, in no order, from container tallies."""
     departure = F.max("last_departure")
-    departure_second = clock.time_of_day(clock.to_local(departure)).cast("bigint")
+    departure_second = F.floor(clock.micros_since(departure) / (clock.SECOND // clock.MICROSECOND))
     approach = clock.seconds_between(departure, F.min("first_completion"))
-    seconds_left = F.greatest(clock.SECONDS_PER_DAY - departure_second - approach, F.lit(0))
+    seconds_left = F.greatest(clock.DAY // clock.SECOND - departure_second - approach, F.lit(0))
     return (
         tallies.where(F.col("in_available_hours") & F.col("user_id").isNotNull())
         .groupBy(*by, "date", "area", F.col("boxed_day").alias("day"), "user_id")
@@ -125,7 +137,7 @@ def service_history(
     evenings spent in several areas, and rounds of unusual size or implausible slowness.
     """
     tallies = container_tallies(open_sources(spark, source), settings)
-    return service_rounds(tallies, settings).orderBy("area", "date", "user_id")
+    return service_rounds(tallies, settings).orderBy(*SERVICE_ORDER)
 
 
 def available_time_history(
@@ -136,8 +148,7 @@ def available_time_history(
     Rows are per date, area, driver and the weekday of boxing, ordered by date, seconds and area.
     """
     tallies = container_tallies(open_sources(spark, source), settings)
-    rounds = available_rounds(tallies, settings)
-    return rounds.orderBy("date", "available_delivery_time", "area", "user_id")
+    return available_rounds(tallies, settings).orderBy(*AVAILABLE_ORDER)
 
 
 def unrepeated_driver_days(

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.functions.areas import dispatch_spelling
 from parcelpace.functions.json_fields import main_sector_id
+from parcelpace.functions.text import dispatch_spelling
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.functions.areas import dispatch_spelling
+from parcelpace.functions.text import dispatch_spelling
 from parcelpace.operators.frames import attach
 from parcelpace.operators.ordering import shuffled_positions
 from parcelpace.plans.capacity import area_capacity

@@ -1,14 +1,13 @@
 """From the service history to the rows that the duration model learns from."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.operators.concurrency import run_concurrently
-from parcelpace.operators.frames import union_all
+from parcelpace.operators.frames import sums
 from parcelpace.operators.ordering import shuffled_positions
 from parcelpace.operators.quantiles import attach_fence, inside_fence
 from parcelpace.plans.deliveries import container_tallies
@@ -17,58 +16,46 @@ from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize
 
+AREA_DAY_KEY = ("date", "area")
 CATEGORIES = ("area", "day")
+FEATURES = ("area_code", "day_code", "deliveries")
+LABEL = "deliveries_seconds"
 HOLDOUT_ONE_IN = 5
 
 
-class Screening(NamedTuple):
-    """Area-day totals divided into training rows and the rest, with the rule each one broke."""
-
-    kept: DataFrame
-    discarded: DataFrame
-
-
 def roll_up(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up a service history per date and area, leaving out split driver-days."""
     return (
         drop_split_days(history, by)
-        .groupBy(*by, "date", "area", "day")
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("deliveries_seconds").alias("deliveries_seconds"),
-            F.count("*").alias("drivers"),
-        )
+        .groupBy(*by, *AREA_DAY_KEY, "day")
+        .agg(*sums("deliveries", LABEL), F.count("*").alias("drivers"))
+    )
+
+
+def _flaw(reason: str, value: Column, lower_bound: Column, upper_bound: Column) -> Column:
+    return F.struct(F.lit(reason), value, lower_bound, upper_bound).cast(
+        "struct<reason: string, value: double, lower_bound: double, upper_bound: double>"
     )
 
 
-def screen(rollup: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> Screening:
-    """Apply the volume threshold, a fence on seconds per parcel, and a fence on total seconds.
+def screen(rollup: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Add as ``flaw`` the first training rule that an area-day breaks, or null.
 
+    The rules are the volume threshold, a fence on seconds per parcel and a fence on total seconds.
     Each fence spans all areas and is drawn from the rows that passed the rules before it.
     ``rollup`` is read several times and should be stored.
     """
-
-    def explained(rows: DataFrame, reason: str, value: Column) -> DataFrame:
-        return rows.select(
-            *by,
-            "date",
-            "area",
-            F.lit(reason).alias("reason"),
-            value.cast("double").alias("value"),
-            F.col("lower_bound").cast("double"),
-            F.col("upper_bound").cast("double"),
+    deliveries, seconds, flaw = F.col("deliveries"), F.col(LABEL), F.col("flaw")
+    threshold = F.lit(settings.volume_threshold)
+    low_volume = _flaw("low_volume", deliveries, threshold, F.lit(None))
+    screened = rollup.withColumn("flaw", F.when(deliveries <= threshold, low_volume))
+    fenced_values = {"unit_time": F.try_divide(seconds, deliveries), "total_time": seconds}
+    for reason, value in fenced_values.items():
+        outlier = _flaw(reason, value, F.col("lower_bound"), F.col("upper_bound"))
+        screened = attach_fence(screened, F.when(flaw.isNull(), value), by).select(
+            *rollup.columns, F.coalesce(flaw, F.when(~inside_fence(value), outlier)).alias("flaw")
         )
-
-    deliveries, seconds = F.col("deliveries"), F.col("deliveries_seconds")
-    enough = deliveries > settings.volume_threshold
-    bounds = {"lower_bound": F.lit(settings.volume_threshold), "upper_bound": F.lit(None)}
-    discarded = [explained(rollup.where(~enough).withColumns(bounds), "low_volume", deliveries)]
-    kept = rollup.where(enough)
-    for reason, value in (("unit_time", F.try_divide(seconds, deliveries)), ("total_time", seconds)):
-        fenced = attach_fence(kept, value, by)
-        discarded.append(explained(fenced.where(~inside_fence(value)), reason, value))
-        kept = fenced.where(inside_fence(value)).select(*rollup.columns)
-    return Screening(kept, union_all(discarded))
+    return screened
 
 
 def fit_dictionaries(rollup: DataFrame) -> StringIndexerModel:
@@ -92,10 +79,32 @@ def encode(rows: DataFrame, dictionaries: StringIndexerModel) -> DataFrame:
     return dictionaries.transform(rows).select(*rows.columns, *codes)
 
 
+def _screen_and_encode(
+    rollup: DataFrame, settings: Settings
+) -> tuple[DataFrame, StringIndexerModel]:
+    rollup = materialize(rollup)
+    screened, dictionaries = run_concurrently(
+        rollup.sparkSession, lambda: screen(rollup, settings), lambda: fit_dictionaries(rollup)
+    )
+    return encode(screened, dictionaries), dictionaries
+
+
+def training_rows(
+    rollup: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, StringIndexerModel]:
+    """The encoded area-days that pass the screening, and the dictionaries that encoded them.
+
+    The dictionaries come from all area-days, so that a small area can still be scored.
+    """
+    encoded, dictionaries = _screen_and_encode(rollup, settings)
+    rows = encoded.where("flaw IS NULL").select(*AREA_DAY_KEY, "day", *FEATURES, LABEL)
+    return rows, dictionaries
+
+
 def mark_holdout(rows: DataFrame, seed: int) -> DataFrame:
     """Set ``held_out`` on exactly a fifth of the area-days, rounded up, chosen by ``seed``."""
     held_out = (F.col("position") - 1) * HOLDOUT_ONE_IN < F.col("group_size")
-    numbered = shuffled_positions(rows, ["date", "area"], seed)
+    numbered = shuffled_positions(rows, AREA_DAY_KEY, seed)
     return numbered.select(*rows.columns, held_out.alias("held_out"))
 
 
@@ -108,24 +117,17 @@ def area_day_rollup(
 
 
 def training_set(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The model's training rows: area-day totals that pass the screening, with their codes.
-
-    The dictionaries come from all area-days, so that a small area can still be scored.
-    """
-    rollup = materialize(area_day_rollup(spark, source, settings))
-    screening, dictionaries = run_concurrently(
-        spark, lambda: screen(rollup, settings), lambda: fit_dictionaries(rollup)
-    )
-    return encode(screening.kept, dictionaries).select(
-        "date", "area", "day", "area_code", "day_code", "deliveries", "deliveries_seconds"
-    )
+    """The model's training rows: area-day totals above the threshold and inside both fences."""
+    rows, _ = training_rows(area_day_rollup(spark, source, settings), settings)
+    return rows
 
 
 def area_day_outliers(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The area-days that training discards, the first rule each one broke, and its bounds."""
-    return screen(materialize(area_day_rollup(spark, source, settings)), settings).discarded
+    screened = screen(materialize(area_day_rollup(spark, source, settings)), settings)
+    return screened.where("flaw IS NOT NULL").select(*AREA_DAY_KEY, "flaw.*")
 
 
 def category_codes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -133,34 +135,20 @@ def category_codes(spark: SparkSession, source: Source, settings: Settings = DEF
 
     An entry without training rows is one that the model scores without ever having seen it.
     """
-    rollup = materialize(area_day_rollup(spark, source, settings))
-    screening, dictionaries = run_concurrently(
-        spark, lambda: screen(rollup, settings), lambda: fit_dictionaries(rollup)
-    )
-    rows = rollup.withColumn("trained", F.lit(False)).unionByName(
-        screening.kept.withColumn("trained", F.lit(True))
-    )
+    encoded, _ = _screen_and_encode(area_day_rollup(spark, source, settings), settings)
     entries = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(name).alias("value"),
-            F.col(f"{name}_code").alias("code"),
-        )
+        F.expr(f"named_struct('feature', '{name}', 'value', {name}, 'code', {name}_code)")
         for name in CATEGORIES
     ]
     return (
-        encode(rows, dictionaries)
-        .select(F.inline(F.array(*entries)), "trained")
+        encoded.select(F.inline(F.array(*entries)), F.isnull("flaw").alias("trained"))
         .groupBy("feature", "value", "code")
-        .agg(
-            F.count_if(~F.col("trained")).alias("rollup_rows"),
-            F.count_if("trained").alias("training_rows"),
-        )
+        .agg(F.count("*").alias("rollup_rows"), F.count_if("trained").alias("training_rows"))
     )
 
 
 def holdout_split(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The training rows, split repeatably into four fifths for fitting and one for checking."""
-    kept = screen(materialize(area_day_rollup(spark, source, settings)), settings).kept
-    rows = kept.select("date", "area", "deliveries", "deliveries_seconds")
+    screened = screen(materialize(area_day_rollup(spark, source, settings)), settings)
+    rows = screened.where("flaw IS NULL").select(*AREA_DAY_KEY, "deliveries", LABEL)
     return mark_holdout(rows, settings.model.seed)

@@ -3,29 +3,40 @@
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from parcelpace.functions.clock import LOCAL_OFFSET, WEEKDAYS
+from parcelpace.functions.clock import LOCAL_OFFSET, WEEKDAYS, utc_of
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """How the duration model is trained.
 
-    Boosting ends after ``max_rounds``, or as soon as ``patience`` further rounds fail to lower
-    the hold-out RMSE by the share ``min_improvement``.
+    Attributes:
+        learning_rate: The weight of each boosted tree.
+        max_trees: Boosting never goes beyond this many trees.
+        patience: Boosting ends once this many trees in a row bring no improvement.
+        min_improvement: The share by which hold-out RMSE must fall to count as improved.
+        max_leaves: Boosted trees grow to the greatest depth that keeps within this many leaves.
+        min_leaf_rows: The fewest rows in a leaf.
+        max_bins: The most distinct values of a feature that trees tell apart.
+        forest_trees: The size of the alternative model, a random forest.
+        forest_depth: The depth of its trees.
+        seed: For the hold-out split and every other random choice.
     """
 
     learning_rate: float = 0.03
-    max_rounds: int = 3000
+    max_trees: int = 3000
     patience: int = 100
     min_improvement: float = 0.01
     max_leaves: int = 63
     min_leaf_rows: int = 10
+    max_bins: int = 255
     forest_trees: int = 100
+    forest_depth: int = 10
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.max_rounds, self.patience, self.max_leaves, self.min_leaf_rows) < 1:
-            raise ValueError("max_rounds, patience, max_leaves and min_leaf_rows must be positive")
+        if min(self.max_trees, self.patience, self.max_leaves, self.min_leaf_rows) < 1:
+            raise ValueError("max_trees, patience, max_leaves and min_leaf_rows must be positive")
 
 
 @dataclass(frozen=True)
@@ -77,5 +88,10 @@ class Settings:
         """The first date of the histories."""
         return self.run_date - timedelta(days=self.history_days)
 
+    @property
+    def previous_load_time(self) -> datetime:
+        """When weekly merged tables were last loaded, in UTC: 21:00 local a week before the run."""
+        return utc_of(self.run_date - timedelta(weeks=1), timedelta(hours=21))
+
 
 DEFAULTS = Settings()

@@ -50,6 +50,23 @@ COLUMNS = {
     PROFILES: {"user_id": "bigint", "fullname": "string"},
 }
 
+# Which table's id each referring column points to. A sector list refers by its first element.
+LINKS = {
+    PARCELS: {
+        "order_id": ORDERS,
+        "shipping_container_id": CONTAINERS,
+        "designated_sector_id": SECTORS,
+        "address_id": ADDRESSES,
+        "pickup_batch_id": PICKUP_BATCHES,
+    },
+    TIMETABLE: {"shipping_item_id": PARCELS},
+    CONTAINERS: {"user_id": ACCOUNTS},
+    ORDERS: {"shop_id": SHOPS},
+    DISPATCHES: {"schedule_id": SCHEDULES, "sector_list": SECTORS},
+    SCHEDULES: {"rider_id": ACCOUNTS},
+    PROFILES: {"user_id": ACCOUNTS},
+}
+
 
 def schema_of(table: str) -> str:
     """A table's schema in DDL form."""

@@ -1,15 +1,20 @@
 """Access to the operational tables under the names that the rest of the library joins on."""
 
-from collections.abc import Callable, Iterable, Mapping
+import logging
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.functions.areas import CANCELLED_CODE, area_of
+from parcelpace.errors import SourceError
+from parcelpace.functions.text import CANCELLED_CODE, area_of
 from parcelpace.operators.concurrency import map_concurrently
+from parcelpace.operators.frames import in_key_range, summary_frame
 from parcelpace.sources import schemas
 
+log = logging.getLogger(__name__)
+
 SCAN_NAMES = {
     "shipping_item_id": "parcel_id",
     "timestamp_created": "created_at",
@@ -21,15 +26,16 @@ SCAN_NAMES = {
 SCAN_TIMES = ("created_at", "boxed_at", "departed_at", "completed_at", "failed_at")
 
 
-class SourceError(RuntimeError):
-    """A source table is missing, unreadable or not shaped as declared."""
-
-
 def as_scans(timetable: DataFrame) -> DataFrame:
     """Timetable rows under their short column names."""
     return timetable.withColumnsRenamed(SCAN_NAMES)
 
 
+def as_timetable(scans: DataFrame) -> DataFrame:
+    """Scan rows under the column names of the stored timetable."""
+    return scans.withColumnsRenamed({short: stored for stored, short in SCAN_NAMES.items()})
+
+
 class Sources:
     """The operational tables, wherever they come from.
 
@@ -43,8 +49,18 @@ class Sources:
         self.table = table
 
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Sources":
-        """The same sources with some tables exchanged, such as for a micro-batch."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        """The same sources with some tables exchanged."""
+
+        def table(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return Sources(self.spark, table)
+
+    def around(self, rows: DataFrame) -> "Sources":
+        """The same sources with only the range of parcels that ``rows`` name as ``parcel_id``."""
+        ids = rows.select(F.col("parcel_id").alias("id"))
+        parcels = in_key_range(self.table(schemas.PARCELS), ids, "id")
+        return self.replacing({schemas.PARCELS: parcels})
 
     @property
     def parcels(self) -> DataFrame:
@@ -116,32 +132,45 @@ def open_sources(spark: SparkSession, source: Source) -> Sources:
     return Sources(spark, read)
 
 
+def _schema_problems(spark: SparkSession, source: Source, table: str) -> list[str]:
+    try:
+        if isinstance(source, Sources):
+            stored = dict(source.table(table).dtypes)
+        else:
+            stored = dict(spark.read.parquet(f"{source}/{table}.parquet").dtypes)
+    except AnalysisException:
+        return [f"table {table} is missing"]
+    except SourceError as error:
+        return [str(error)]
+    return [
+        f"column {table}.{column} is {stored.get(column, 'missing')}, expected {kind}"
+        for column, kind in schemas.COLUMNS[table].items()
+        if stored.get(column) != kind
+    ]
+
+
 def open_checked_sources(
-    spark: SparkSession, source: Source, tables: Iterable[str] = tuple(schemas.COLUMNS)
+    spark: SparkSession,
+    source: Source,
+    required: Collection[str] = tuple(schemas.COLUMNS),
+    optional: Collection[str] = (),
 ) -> Sources:
     """Like ``open_sources``, after comparing the stored schemas with the declared ones.
 
     A declared schema alone would read a missing column as nulls and plan on nothing.
 
+    Args:
+        optional: Tables that are read as empty, with a warning, if they fail the check.
+
     Raises:
-        SourceError: Naming every missing table, missing column and wrong type.
+        SourceError: Naming every missing table, missing column and wrong type in ``required``.
     """
-
-    def problems_of(name: str) -> list[str]:
-        try:
-            if isinstance(source, Sources):
-                stored = dict(source.table(name).dtypes)
-            else:
-                stored = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
-        except AnalysisException:
-            return [f"table {name} is missing"]
-        return [
-            f"column {name}.{column} is {stored.get(column, 'missing')}, expected {kind}"
-            for column, kind in schemas.COLUMNS[name].items()
-            if stored.get(column) != kind
-        ]
-
-    problems = [text for found in map_concurrently(spark, problems_of, tables) for text in found]
-    if problems:
-        raise SourceError("; ".join(problems))
-    return open_sources(spark, source)
+    tables = [*required, *optional]
+    found = map_concurrently(spark, lambda table: _schema_problems(spark, source, table), tables)
+    problems = {table: "; ".join(texts) for table, texts in zip(tables, found) if texts}
+    if fatal := [text for table, text in problems.items() if table not in optional]:
+        raise SourceError("; ".join(fatal))
+    for table, text in problems.items():
+        log.warning("Reading %s as empty: %s", table, text)
+    stand_ins = {table: summary_frame(spark, [], schemas.schema_of(table)) for table in problems}
+    return open_sources(spark, source).replacing(stand_ins)

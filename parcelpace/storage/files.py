@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,18 +38,25 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing; it must not exist yet."""
-        draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = SharedPath(self._spark, f"{self._text}.{uuid4().hex}.draft")
+        stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"{self} was written by another job")
+        draft.rename(self)
+
+    def rename(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{target} was written by another job")
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
 
     def temporary_subfolder(self, prefix: str) -> "SharedPath":
         """Make a new, uniquely named folder in this one, removed when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
-        folder._files.mkdirs(folder._path)
+        folder.make_folder()
         folder._files.deleteOnExit(folder._path)
         return folder

@@ -39,13 +39,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_own_folders[key]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored copy.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage. Its size on disk also
     tells the planner whether it is small enough to broadcast.
+
+    Args:
+        spark: The session to read the copy in, if not that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

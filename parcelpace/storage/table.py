@@ -1,26 +1,44 @@
 """Output tables that change in one step, so that no reader sees a half-finished write."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parcelpace.operators.frames import summary_frame
 from parcelpace.storage.files import SharedPath
 
-PartitionValue = date | int | None
+Dates = Collection[date | None]
 
+# The folder name that Spark gives to a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-@dataclass(frozen=True)
-class _Version:
+
+class FileFormat(NamedTuple):
+    """A Spark data source with the options that make its reader undo its writer."""
+
+    name: str
+    write_options: Mapping[str, str]
+    read_options: Mapping[str, str]
+
+
+PARQUET = FileFormat("parquet", {}, {})
+
+
+class _Version(NamedTuple):
     number: int
-    schema: dict
+    schema: str | None
     folders: list[str]
-    batch: int | None
+    batch: int
+
+
+def _date_of(folder: str) -> date | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
 class Table:
@@ -35,7 +53,8 @@ class Table:
     makes the retry of a micro-batch harmless.
 
     Args:
-        partition_by: A date or integer column that divides the files.
+        partition_by: A date column that divides the files.
+        schema: Lets the table be read, as empty, before its first write.
     """
 
     def __init__(
@@ -43,71 +62,62 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        schema: str | None = None,
+        file_format: FileFormat = PARQUET,
     ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._notes = self._root / "_versions"
         self._partition_by = partition_by
         self._format = file_format
-        self._options = dict(options or {})
+        self._seen = _Version(number=0, schema=schema, folders=[], batch=-1)
+        notes = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
+        if notes:
+            self._load(self._root / f"_versions/{notes[-1]}")
 
     def exists(self) -> bool:
-        return self._current() is not None
-
-    def holds_batch(self, batch: int | None) -> bool:
-        """Whether this batch, or a later one, has been written."""
-        current = self._current() if batch is not None else None
-        return current is not None and current.batch is not None and current.batch >= batch
+        """Whether any write has finished."""
+        return self._current().number > 0
 
-    def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes don't affect the result."""
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The current rows, or those of some dates. Later writes don't affect the result."""
         current = self._current()
-        if current is None:
+        if current.schema is None:
             raise FileNotFoundError(f"No finished table at {self._root}")
-        schema = StructType.fromJson(current.schema)
-        folders = current.folders if partitions is None else self._holding(current, partitions)
-        if not folders:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(*blanks)
-        reader = self._spark.read.format(self._format).schema(schema).options(**self._options)
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return reader.option("basePath", str(self._root)).load(paths).select(*schema.names)
+        schema = StructType.fromDDL(current.schema)
+        paths = [
+            f"{self._root}/{folder}"
+            for folder in current.folders
+            if dates is None or _date_of(folder) in dates
+        ]
+        if not paths:
+            return summary_frame(self._spark, [], schema)
+        options = {**self._format.read_options, "basePath": str(self._root)}
+        rows = self._spark.read.load(paths, self._format.name, schema, **options)
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, lambda current: current.folders, batch)
+        self._write(rows, batch, keep=lambda folder: False)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, lambda current: [], batch)
+        self._write(rows, batch, keep=lambda folder: True)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Sequence[PartitionValue], batch: int | None = None
-    ) -> None:
-        """Make ``rows`` the contents of ``partitions``; one without rows ends up empty."""
-        self._write(rows, lambda current: self._holding(current, partitions), batch)
+    def replace_dates(self, rows: DataFrame, dates: Dates, batch: int | None = None) -> None:
+        """Put ``rows`` in place of the stored rows of ``dates``; other dates aren't rewritten."""
+        self._write(rows, batch, keep=lambda folder: _date_of(folder) not in dates)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows."""
-        touched = self.partitions_of(rows) if self._partition_by else None
-        merged = combine(self.read(touched).unionByName(rows) if self.exists() else rows)
-        if touched is None:
-            self.replace(merged, batch)
-        else:
-            self.replace_partitions(merged, touched, batch)
-
-    def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
-        """The partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self._partition_by).distinct().collect()]
+    def dates(self) -> set[date | None]:
+        """The dates that hold rows."""
+        return {_date_of(folder) for folder in self._current().folders}
+
+    def dates_of(self, rows: DataFrame) -> set[date | None]:
+        """The dates that ``rows`` belong to."""
+        return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
 
     def current_folders(self) -> list[str]:
         """Where the current files are, for readers that don't use this class."""
-        current = self._current()
-        return [f"{self._root}/{folder}" for folder in current.folders] if current else []
+        return [f"{self._root}/{folder}" for folder in self._current().folders]
 
     def stale_folders(self) -> list[str]:
         """The folders of superseded or unfinished writes."""
@@ -115,16 +125,16 @@ class Table:
         folders = {f"{self._root}/{leaf}" for write in writes for leaf in self._leaves(write)}
         return sorted(folders - set(self.current_folders()))
 
-    def _current(self) -> _Version | None:
-        notes = [name for name in self._notes.names() if name.endswith(".json")]
-        return _Version(**json.loads((self._notes / notes[-1]).read_text())) if notes else None
+    def _note_after(self, version: _Version) -> SharedPath:
+        return self._root / f"_versions/{version.number + 1:012d}.json"
+
+    def _load(self, note: SharedPath) -> None:
+        self._seen = _Version(**json.loads(note.read_text()))
 
-    def _holding(self, version: _Version, partitions: Iterable[PartitionValue]) -> list[str]:
-        names = {
-            f"{self._partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-            for value in partitions
-        }
-        return [folder for folder in version.folders if folder.rpartition("/")[2] in names]
+    def _current(self) -> _Version:
+        while (note := self._note_after(self._seen)).exists():
+            self._load(note)
+        return self._seen
 
     def _leaves(self, write: str) -> list[str]:
         if not self._partition_by:
@@ -132,25 +142,24 @@ class Table:
         names = (self._root / write).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]
 
-    def _write(
-        self, rows: DataFrame, superseded: Callable[[_Version], list[str]], batch: int | None
-    ) -> None:
-        if self.holds_batch(batch):
+    def _write(self, rows: DataFrame, batch: int | None, keep: Callable[[str], bool]) -> None:
+        current = self._current()
+        if batch is not None and batch <= current.batch:
             return
-        current = self._current() or _Version(0, {}, [], None)
         write = f"write=w{uuid4().hex}"
-        writer = rows.write
         if self._partition_by:
-            # Rebalancing gives each partition few files, yet splits one that is very large.
-            writer = rows.hint("rebalance", self._partition_by).write
-            writer = writer.partitionBy(self._partition_by)
-        writer.format(self._format).options(**self._options).save(f"{self._root}/{write}")
-
-        kept = sorted(set(current.folders) - set(superseded(current)))
+            # Rebalancing gives each date few files, yet splits one that is very large.
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.save(
+            f"{self._root}/{write}",
+            self._format.name,
+            partitionBy=self._partition_by,
+            **self._format.write_options,
+        )
         version = _Version(
             number=current.number + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + self._leaves(write),
+            schema=rows.schema.toNullable().toDDL(),
+            folders=[*filter(keep, current.folders), *self._leaves(write)],
             batch=current.batch if batch is None else batch,
         )
-        (self._notes / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        self._note_after(current).create_text(json.dumps(version._asdict()))
