@@ -68,8 +68,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def micros_since(utc: Column | str, time_of_day: timedelta = timedelta()) -> Column:
     """The microseconds since the local clock last showed ``time_of_day``, by default midnight."""
-    elapsed = steps_between(moment(utc_of(EPOCH, time_of_day)), utc, MICROSECOND)
-    return F.pmod(elapsed, DAY // MICROSECOND)
+    elapsed = steps_between(moment(utc_of(EPOCH)), utc, MICROSECOND)
+    return F.pmod(elapsed - time_of_day // MICROSECOND, DAY // MICROSECOND)
 
 
 def in_local_hours(utc: Column | str, first: timedelta, last: timedelta) -> Column:

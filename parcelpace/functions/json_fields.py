@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _METADATA = "struct<delivery_date: string>"
-_COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
 def _parse(text: Column, schema: str) -> Column:
@@ -52,7 +52,8 @@ def with_delivery_date(orders: DataFrame) -> DataFrame:
     """
     metadata, parsed = F.col("metadata"), F.col("parsed")
     text = _value(parsed)["delivery_date"]
-    dashed = F.when(text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3"))
+    parts = [text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)]
+    dashed = F.when(text.rlike(_COMPACT_DATE), F.concat_ws("-", *parts))
     state = (
         F.when(metadata.isNull(), "no_metadata")
         .when(~_is_valid(parsed) & ~_is_valid(_parse(metadata, "string")), "invalid_json")

@@ -148,6 +148,12 @@ def departed_parcels(sources: Sources) -> DataFrame:
     return departed.withColumns({"date": date, "same_day": same_day})
 
 
+def local_completions(scans: DataFrame) -> DataFrame:
+    """The ``parcel_id`` and ``completed_local`` time of every scan row that has both."""
+    completed = scans.where("parcel_id IS NOT NULL AND completed_at IS NOT NULL")
+    return completed.select("parcel_id", clock.to_local("completed_at").alias("completed_local"))
+
+
 def named_areas(sources: Sources) -> DataFrame:
     """The ``area`` of every sector that has a code, in service or not."""
     return sources.sectors.where("code IS NOT NULL").select("sector_id", "area")

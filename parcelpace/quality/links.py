@@ -5,57 +5,51 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.json_fields import main_sector_id
 from parcelpace.functions.text import ascii_upper
-from parcelpace.operators.frames import summary_frame, union_all
+from parcelpace.operators.frames import union_all
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize
 
 
 def _key(column: str) -> Column:
-    return main_sector_id(F.col(column)).alias(column) if column == "sector_list" else F.col(column)
+    return main_sector_id(F.col(column)) if column == "sector_list" else F.col(column)
 
 
-def _used_keys(sources: Sources) -> DataFrame:
-    """The number of ``uses`` of each ``id`` by each referring column."""
-    stacked = union_all(
-        sources.table(table)
-        .select(F.lit(table).alias("table_name"), *map(_key, links))
-        .unpivot("table_name", list(links), "column_name", "id")
-        for table, links in schemas.LINKS.items()
+def _audit_links_to(sources: Sources, target: str) -> DataFrame:
+    """A row for each column that refers to ``target``."""
+    links = [
+        (table, column)
+        for table, columns in schemas.LINKS.items()
+        for column, referred in columns.items()
+        if referred == target
+    ]
+    # The target's own ids are mention 0, so one grouping replaces a join for every link.
+    mentions = union_all(
+        sources.table(table).select(_key(column).alias("id"), F.lit(index).alias("mention"))
+        for index, (table, column) in enumerate([(target, "id"), *links])
     )
-    return stacked.groupBy("table_name", "column_name", "id").agg(F.count("*").alias("uses"))
+    uses = [F.expr(f"count_if(mention = {index}) AS uses_{index}") for index in range(len(links) + 1)]
 
+    def line(index: int, table: str, column: str) -> Column:
+        used, dangles = f"uses_{index}", f"id IS NOT NULL AND uses_0 = 0 AND uses_{index} > 0"
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.expr(f"sum({used}) AS row_count"),
+            F.expr(f"sum({used}) FILTER (WHERE id IS NULL) AS null_rows"),
+            F.expr(f"sum({used}) FILTER (WHERE {dangles}) AS dangling_rows"),
+            F.expr(f"count_if({dangles}) AS dangling_ids"),
+        )
 
-def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Null and dangling keys per referring column, which the extracts' joins silently drop.
+    lines = F.array(*(line(index, *link) for index, link in enumerate(links, start=1)))
+    return mentions.groupBy("id").agg(*uses).agg(lines.alias("lines")).select(F.inline("lines"))
 
-    Keys are counted before they are looked up, so a much-used one costs a single lookup.
-    """
+
+def source_link_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Null and dangling keys per referring column, which the extracts' joins silently drop."""
     sources = open_sources(spark, source)
-    declared = [
-        (table, column, target)
-        for table, links in schemas.LINKS.items()
-        for column, target in links.items()
-    ]
-    existing = union_all(
-        sources.table(target).select(F.lit(target).alias("target"), "id", F.lit(1).alias("found"))
-        for target in sorted({target for _, _, target in declared})
-    )
-    dangling = "id IS NOT NULL AND found IS NULL"
-    links = summary_frame(spark, declared, "table_name string, column_name string, target string")
-    counts = (
-        _used_keys(sources)
-        .join(links, ["table_name", "column_name"])
-        .join(existing, ["target", "id"], "left")
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(uses) AS row_count"),
-            F.expr("sum(uses) FILTER (WHERE id IS NULL) AS null_rows"),
-            F.expr(f"sum(uses) FILTER (WHERE {dangling}) AS dangling_rows"),
-            F.expr(f"count_if({dangling}) AS dangling_ids"),
-        )
-    )
-    return links.drop("target").join(counts, ["table_name", "column_name"], "left").fillna(0)
+    targets = sorted({target for columns in schemas.LINKS.values() for target in columns.values()})
+    return union_all(_audit_links_to(sources, target) for target in targets).fillna(0)
 
 
 def reused_tracking_numbers(spark: SparkSession, source: Source) -> DataFrame:

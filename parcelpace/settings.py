@@ -31,7 +31,7 @@ class ModelSettings:
     min_leaf_rows: int = 10
     max_bins: int = 255
     forest_trees: int = 100
-    forest_depth: int = 10
+    forest_depth: int = 8
     seed: int = 42
 
     def __post_init__(self) -> None:

@@ -39,6 +39,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         return f"{_own_folders[key]}/{label}-{uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and order."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored copy.
 

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.operators.frames import in_key_range
-from parcelpace.plans.deliveries import is_own_driver
+from parcelpace.operators.frames import in_key_range, missing_from
+from parcelpace.plans.deliveries import is_own_driver, local_completions
 from parcelpace.plans.demand import dated_orders
 from parcelpace.plans.histories import driver_day
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import Source, as_scans, open_sources
-from parcelpace.storage.scratch import scratch_path
+from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
-from parcelpace.streaming.live import LiveTable, new_completions
+from parcelpace.streaming.live import LiveTable
 from parcelpace.streaming.replay import replay
 
+_COMPLETION = "parcel_id bigint, completed_local timestamp_ntz"
+_REQUEST = "shop_id bigint, delivery_date date"
+
 
 def overloads(departures: DataFrame, limit: int) -> DataFrame:
     """The driver-days with at least ``limit`` parcels, and when the last of those left.
@@ -75,30 +78,51 @@ class LiveOverloadAlerts(LiveTable):
 class LiveLateParcels(LiveTable):
     """Deliveries made after the date that their order asked for, each appended once.
 
-    Parcels and scans are separate streams, and either may come first by any delay.
+    Parcels and scans are separate streams, and either may come first by any delay. Parcels are
+    logged with what their order asks for. A scan is kept only while its parcel is missing.
     """
 
     inputs = (schemas.PARCELS, schemas.TIMETABLE)
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        return materialize(dated_orders(self.sources))
+
+    @cached_property
+    def parcels(self) -> Table:
+        return self._table("parcels", f"parcel_id bigint, {_REQUEST}")
+
+    @cached_property
+    def waiting(self) -> Table:
+        return self._table("waiting_scans", _COMPLETION)
+
     @cached_property
     def late(self) -> Table:
-        key = "parcel_id bigint, completed_local timestamp_ntz"
-        return self._table("late_parcels", f"{key}, shop_id bigint, delivery_date date, days_late int")
+        return self._table("late_parcels", f"{_COMPLETION}, {_REQUEST}, days_late int")
 
     def changes(self, parcels: DataFrame, timetable: DataFrame) -> DataFrame:
-        ordered = parcels.selectExpr("id AS parcel_id", "order_id").dropna()
-        return new_completions(timetable).join(ordered, "parcel_id")
+        arrived = parcels.selectExpr("id AS parcel_id", "order_id")
+        return arrived.unionByName(local_completions(as_scans(timetable)), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        orders = in_key_range(dated_orders(self.sources), changes, "order_id")
-        deliveries = changes.join(orders, "order_id").select(
-            "parcel_id",
-            clock.to_local("completed_at").alias("completed_local"),
-            "shop_id",
-            "delivery_date",
-            F.datediff(clock.local_date("completed_at"), "delivery_date").alias("days_late"),
+        arrived = changes.where("completed_local IS NULL")
+        ordered = arrived.join(in_key_range(self.orders, arrived, "order_id"), "order_id", "left")
+        self.parcels.append(ordered.select("parcel_id", "shop_id", "delivery_date"), batch)
+
+        scans = changes.where("completed_local IS NOT NULL").drop("order_id")
+        scans = scans.unionByName(self.waiting.read())
+        known = in_key_range(self.parcels.read(), scans, "parcel_id")
+        days_late = F.datediff(F.col("completed_local").cast("date"), "delivery_date")
+        unsettled = materialize(
+            scans.join(known.withColumn("matched", F.lit(True)), "parcel_id", "left")
+            .withColumn("days_late", days_late)
+            .where("days_late > 0 OR matched IS NULL")
         )
-        self.late.append(deliveries.where("days_late > 0"), batch)
+        late = unsettled.where("matched").drop("matched")
+        listed = in_key_range(self.late.read(), late, "parcel_id")
+        self.late.append(missing_from(late, listed), batch)
+        # This write comes last, so that a repeated batch still finds the scans it has to match.
+        self.waiting.replace(unsettled.where("matched IS NULL").select(*scans.columns), batch)
 
     def read(self) -> DataFrame:
         return self.late.read()

@@ -1,5 +1,6 @@
 """How fast deliveries are being completed, per area and per driver."""
 
+from abc import abstractmethod
 from datetime import timedelta
 from functools import cached_property
 
@@ -7,43 +8,65 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.operators.frames import sums
-from parcelpace.plans.deliveries import container_drivers, named_areas
-from parcelpace.sources.tables import Source, open_sources
+from parcelpace.operators.frames import missing_from, sums
+from parcelpace.plans.deliveries import container_drivers, local_completions, named_areas
+from parcelpace.sources.tables import Source, as_scans, open_sources
 from parcelpace.storage.scratch import scratch_path
-from parcelpace.storage.table import Table
-from parcelpace.streaming.live import LiveTable, new_completions
+from parcelpace.storage.table import Dates, Table
+from parcelpace.streaming.live import LiveTable
 from parcelpace.streaming.replay import replay
 
 WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "30 minutes"
 SESSION_GAP = timedelta(minutes=30)
 
 
-class LiveAreaCompletions(LiveTable):
-    """Completions per area in sliding windows of local time."""
+class _FromCompletions(LiveTable):
+    """A live table that sees each pair of parcel and completion time once."""
 
     @cached_property
-    def counts(self) -> Table:
-        schema = "area string, window_start timestamp_ntz, date date, completions bigint"
-        return self._table("area_completions", schema, partition_by="date")
+    def seen(self) -> Table:
+        schema = "parcel_id bigint, completed_local timestamp_ntz, date date, batch bigint"
+        return self._table("completions", schema, partition_by="date")
+
+    @abstractmethod
+    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+        """Take in new completions, with their parcels' columns, that fall on the local ``dates``."""
 
     def changes(self, timetable: DataFrame) -> DataFrame:
-        return new_completions(timetable)
+        rows = local_completions(as_scans(timetable))
+        return rows.withColumn("date", F.col("completed_local").cast("date"))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        def in_windows(rows: DataFrame) -> DataFrame:
-            window = F.window(clock.to_local("completed_at"), WINDOW_LENGTH, WINDOW_SLIDE)
-            windowed = rows.withColumn("window_start", window["start"])
-            return windowed.withColumn("date", F.col("window_start").cast("date"))
-
-        dates = self.counts.dates_of(in_windows(changes))
-        located = changes.join(self.sources.around(changes).parcels, "parcel_id").join(
-            named_areas(self.sources), "sector_id", "left"
+        dates = self.seen.dates_of(changes)
+        unseen = missing_from(changes, self.seen.read(dates).drop("batch"))
+        self.seen.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+        new = self.seen.read(dates).where(F.col("batch") == batch)
+        self.add(new.join(self.sources.around(changes).parcels, "parcel_id"), dates, batch)
+
+
+class LiveAreaCompletions(_FromCompletions):
+    """Completions per area in sliding windows of local time."""
+
+    @cached_property
+    def counts(self) -> Table:
+        schema = "area string, window_start timestamp_ntz, completions bigint, date date"
+        return self._table("area_completions", schema, partition_by="date")
+
+    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+        window = F.window("completed_local", WINDOW_LENGTH, WINDOW_SLIDE)
+        arrived = completions.join(named_areas(self.sources), "sector_id", "left").select(
+            "area", window["start"].alias("window_start"), F.lit(1).alias("completions")
         )
-        key = ["area", "window_start", "date"]
-        arrived = in_windows(located).select(*key, F.lit(1).alias("completions"))
-        together = self.counts.read(dates).unionByName(arrived)
-        self.counts.replace_dates(together.groupBy(*key).agg(*sums("completions")), dates, batch)
+        touched = {*dates, *(date - clock.DAY for date in dates)}
+        merged = (
+            self.counts.read(touched)
+            .drop("date")
+            .unionByName(arrived)
+            .groupBy("area", "window_start")
+            .agg(*sums("completions"))
+            .withColumn("date", F.col("window_start").cast("date"))
+        )
+        self.counts.replace_dates(merged, touched, batch)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("date")
@@ -74,7 +97,7 @@ def merge_sessions(stretches: DataFrame) -> DataFrame:
     )
 
 
-class LiveDeliverySessions(LiveTable):
+class LiveDeliverySessions(_FromCompletions):
     """Each driver's stretches of uninterrupted delivering, the unfinished one included.
 
     Sessions are stored by the date they end on. One that ended well before a batch's earliest
@@ -87,28 +110,19 @@ class LiveDeliverySessions(LiveTable):
         schema = f"user_id bigint, {times}, completions bigint, date date"
         return self._table("delivery_sessions", schema, partition_by="date")
 
-    def changes(self, timetable: DataFrame) -> DataFrame:
-        return new_completions(timetable)
-
-    def apply(self, changes: DataFrame, batch: int) -> None:
-        completed = clock.to_local("completed_at")
-        (earliest,) = changes.agg(F.min(completed - clock.interval(SESSION_GAP))).first()
-        if earliest is None:
+    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+        if not dates:
             return
-        dates = {date for date in self.sessions.dates() if date >= earliest.date()}
-        arrived = (
-            changes.join(self.sources.around(changes).parcels, "parcel_id")
-            .join(container_drivers(self.sources), "container_id")
-            .select(
-                "user_id",
-                completed.alias("session_start"),
-                completed.alias("session_end"),
-                F.lit(1).alias("completions"),
-            )
+        arrived = completions.join(container_drivers(self.sources), "container_id").selectExpr(
+            "user_id",
+            "completed_local AS session_start",
+            "completed_local AS session_end",
+            "1 AS completions",
         )
-        merged = merge_sessions(self.sessions.read(dates).drop("date").unionByName(arrived))
+        touched = {date for date in self.sessions.dates() if date >= min(dates) - clock.DAY}
+        merged = merge_sessions(self.sessions.read(touched).drop("date").unionByName(arrived))
         dated = merged.withColumn("date", F.col("session_end").cast("date"))
-        self.sessions.replace_dates(dated, dates, batch)
+        self.sessions.replace_dates(dated, touched, batch)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("date")
