@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelpace.functions.clock import seconds_between
+from parcelpace.operators.lookup import lookup
 from parcelpace.operators.quantiles import histogram_quantile
 from parcelpace.plans.deliveries import named_areas, timed_parcels
 from parcelpace.sources.tables import Source, open_sources
@@ -67,10 +68,9 @@ def approx_delivery_quantiles(
     seconds = seconds_between(*STAGES["to_door"]).cast("double").alias("seconds")
     sketch = F.percentile_approx("seconds", list(DOOR_QUANTILES.values()), round(1 / rank_error))
     quantiles = [F.get("found", index).alias(name) for index, name in enumerate(DOOR_QUANTILES)]
+    trips = sources.scans.where("completed_at >= departed_at").select("parcel_id", seconds)
     return (
-        sources.scans.where("completed_at >= departed_at")
-        .select("parcel_id", seconds)
-        .join(sources.parcels, "parcel_id")
+        lookup(trips, sources.parcels, "parcel_id")
         .join(named_areas(sources), "sector_id")
         .rollup("area")
         .agg(F.count("*").alias("n"), sketch.alias("found"))

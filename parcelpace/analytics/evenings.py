@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.plans.deliveries import EVENING_START, NIGHT_END, service_scans, with_round
+from parcelpace.plans.deliveries import EVENING_START, NIGHT_END, driven_parcels
 from parcelpace.plans.histories import driver_day
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
@@ -22,9 +22,8 @@ def stop_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS
     Parcels completed at the same instant are one stop. Stops within one second of the clock are
     folded together, with gaps of 0, so a shared account sorts seconds and not parcels.
     """
-    sources = open_sources(spark, source)
     seconds = (
-        with_round(service_scans(sources.scans, settings), sources)
+        driven_parcels(open_sources(spark, source), settings)
         .groupBy("date", "user_id", clock.slot_of("completed_at", clock.SECOND).alias("second"))
         .agg(
             F.count_distinct("completed_at").alias("stops"),
@@ -69,17 +68,13 @@ def evening_progress_curve(
     A parcel's time on board is one bit per mark. That merges its differing scan rows, and lets
     parcels with the same bits be counted before they are spread over the marks.
     """
-    sources = open_sources(spark, source)
     on_board = _marks_before("completed_at").bitwiseAND(F.bitwise_not(_marks_before("departed_at")))
-    parcels = (
-        service_scans(sources.scans, settings)
-        .groupBy("parcel_id", "date")
-        .agg(F.bit_or(on_board).alias("bits"))
-    )
     round_key = ["date", "area", "user_id"]
     mark = _first_mark() + F.col("step") * clock.interval(MARK_STEP)
     return (
-        with_round(parcels, sources)
+        driven_parcels(open_sources(spark, source), settings)
+        .groupBy(*round_key, "parcel_id")
+        .agg(F.bit_or(on_board).alias("bits"))
         .groupBy(*round_key, "bits")
         .agg(F.count("*").alias("parcels"))
         .repartition(*round_key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import sums
-from parcelpace.plans.deliveries import departed_parcels, is_own_driver, parcel_times
+from parcelpace.plans.deliveries import departed_parcels, is_own_driver, parcel_times, served_areas
 from parcelpace.plans.demand import dated_orders
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
@@ -19,7 +19,7 @@ def same_day_rate_by_week(spark: SparkSession, source: Source) -> DataFrame:
     by_week = Window.partitionBy("area").orderBy(F.unix_date("week_start"))
     return (
         departed_parcels(sources)
-        .join(sources.sectors.where("in_service"), "sector_id")
+        .join(served_areas(sources), "sector_id")
         .groupBy("area", clock.week_start("date").alias("week_start"))
         .agg(
             F.expr("count(*) AS parcels"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import attach, each_of_range, sums
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.deliveries import departed_parcels, named_areas, timed_parcels
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
@@ -89,10 +90,9 @@ def approx_distinct_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = open_sources(spark, source)
     week = clock.week_start(clock.local_date("completed_at")).alias("week_start")
+    completed = sources.scans.where("completed_at IS NOT NULL").select("parcel_id", week)
     weekly = (
-        sources.scans.where("completed_at IS NOT NULL")
-        .select("parcel_id", week)
-        .join(sources.parcels.where("address_id IS NOT NULL"), "parcel_id")
+        lookup(completed, sources.parcels.where("address_id IS NOT NULL"), "parcel_id")
         .join(named_areas(sources), "sector_id")
         .groupBy("area", "week_start")
         .agg(

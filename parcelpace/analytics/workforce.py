@@ -9,13 +9,13 @@ from parcelpace.functions.text import dispatch_spelling
 from parcelpace.operators.components import connected_components
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import attach
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.capacity import weekday_capacity_grid
 from parcelpace.plans.deliveries import (
     container_drivers,
     container_tallies,
+    driven_parcels,
     is_own_driver,
-    service_scans,
-    with_round,
 )
 from parcelpace.plans.histories import service_rounds
 from parcelpace.plans.schedule import standing_dispatches
@@ -52,11 +52,10 @@ def dispatch_attendance(
         .where(F.col("requested_date") < settings.run_date)
         .selectExpr("requested_date AS date", "user_id", "true AS confirmed", "false AS drove")
     )
+    before_today = F.col("departed_at") < clock.moment(clock.utc_of(settings.run_date))
     drove = (
-        sources.scans.where(F.col("departed_at") < clock.moment(clock.utc_of(settings.run_date)))
-        .select("parcel_id", clock.local_date("departed_at").alias("date"))
-        .join(sources.parcels, "parcel_id")
-        .select("container_id", "date")
+        lookup(sources.scans.where(before_today), sources.parcels, "parcel_id")
+        .select("container_id", clock.local_date("departed_at").alias("date"))
         .distinct()
         .join(container_drivers(sources), "container_id")
         .selectExpr("date", "user_id", "false AS confirmed", "true AS drove")
@@ -77,13 +76,8 @@ def dispatch_attendance(
 
 def _round_loads(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct parcels of every evening round, however small or large."""
-    parcels = service_scans(sources.scans, settings).select("parcel_id", "date").distinct()
-    return (
-        with_round(parcels, sources)
-        .where(is_own_driver(settings))
-        .groupBy("date", "area", "user_id")
-        .agg(F.count("*").alias("load"))
-    )
+    rounds = driven_parcels(sources, settings).where(is_own_driver(settings))
+    return rounds.groupBy("date", "area", "user_id").agg(F.count_distinct("parcel_id").alias("load"))
 
 
 def driver_load_vs_capacity(

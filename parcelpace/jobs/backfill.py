@@ -14,7 +14,7 @@ from parcelpace.functions import clock
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import each_of_range
 from parcelpace.plans.capacity import capacity_at_observed_pace
-from parcelpace.plans.deliveries import in_evening, tally_scans
+from parcelpace.plans.deliveries import tally_scans
 from parcelpace.plans.demand import of_planned_shops, volume_by_area
 from parcelpace.plans.schedule import scheduled_riders
 from parcelpace.settings import DEFAULTS, Settings
@@ -54,7 +54,7 @@ def _tallies_by_run(sources: Sources, settings: Settings, runs: _Runs) -> DataFr
         "failed": runs.first_after("failed_at"),
         "boxed": runs.first_after("boxed_at"),
     }
-    tallies = materialize(tally_scans(in_evening(scans).withColumns(ticks), sources, list(ticks)))
+    tallies = materialize(tally_scans(scans.withColumns(ticks), sources, list(ticks)))
     expired = F.datediff("date", F.lit(first_date)) + 1
     by_run = runs.spread(tallies, F.col("delivered"), F.least("failed", expired))
     return by_run.withColumn("boxed_day", F.expr("IF(run >= boxed, boxed_day, NULL)"))

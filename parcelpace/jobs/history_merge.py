@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.plans.deliveries import service_scans, tally_scans
+from parcelpace.plans.deliveries import history_scans, tally_scans
 from parcelpace.plans.histories import (
     ROUND_KEY,
     ROUND_VALUES,
@@ -28,7 +28,7 @@ def history_table(spark: SparkSession, path: str) -> Table:
 def load_history(table: Table, sources: Sources, settings: Settings, until: datetime) -> None:
     """Store the service history of the scans that were completed before ``until``, in UTC."""
     scans = sources.scans.where(F.col("completed_at") < clock.moment(until))
-    table.replace(service_rounds(tally_scans(service_scans(scans, settings), sources), settings))
+    table.replace(service_rounds(tally_scans(history_scans(scans, settings), sources), settings))
 
 
 def merge_history(table: Table, sources: Sources, settings: Settings, since: datetime) -> None:
@@ -38,7 +38,8 @@ def merge_history(table: Table, sources: Sources, settings: Settings, since: dat
     left the window are dropped. It is one write, and repeating it gives the same table.
     """
     window = set(clock.dates_from(settings.history_start, settings.run_date))
-    scans = service_scans(sources.scans, settings)
+    scans = history_scans(sources.scans, settings)
+    scans = scans.withColumn("date", clock.local_date("departed_at"))
     late = table.dates_of(scans.where(F.col("completed_at") >= clock.moment(since)))
     stale = late | (window - table.dates())
     first_stale = min(stale, default=settings.run_date)

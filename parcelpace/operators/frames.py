@@ -43,16 +43,6 @@ def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataF
     return rows.withColumns(constants)
 
 
-def in_key_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of ``table`` whose key lies between the smallest and the largest one in ``rows``.
-
-    A join with ``rows`` needs no more than that. The bounds reach the file scan, so where ids rise
-    with time, a few recent rows read a few recent files and not the whole table.
-    """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(low, high))
-
-
 def missing_from(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct rows that equal no row of ``known``, with null equal to null.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
+from parcelpace.operators.lookup import lookup
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources
 
@@ -62,14 +63,9 @@ def in_evening(scans: DataFrame) -> DataFrame:
     return with_evening_hours(scans).where("in_service_hours OR in_available_hours")
 
 
-def evening_scans(scans: DataFrame, settings: Settings) -> DataFrame:
-    """The scan rows of cleanly delivered evening parcels on the dates of the histories."""
-    return in_evening(scans.where(is_delivered() & departed_in_history(settings)))
-
-
-def service_scans(scans: DataFrame, settings: Settings) -> DataFrame:
-    """The evening scans that meet the hours of the service history."""
-    return evening_scans(scans, settings).where("in_service_hours")
+def history_scans(scans: DataFrame, settings: Settings) -> DataFrame:
+    """The scan rows of cleanly delivered parcels on the dates of the histories."""
+    return scans.where(is_delivered() & departed_in_history(settings))
 
 
 def countable_parcels(sources: Sources) -> DataFrame:
@@ -83,10 +79,9 @@ def countable_parcels(sources: Sources) -> DataFrame:
     )
 
 
-def in_served_areas(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add ``area`` and ``container_id`` to the rows whose parcel goes to a sector in service."""
-    sectors = sources.sectors.where("in_service").select("sector_id", "area")
-    return rows.join(countable_parcels(sources), "parcel_id").join(sectors, "sector_id")
+def served_areas(sources: Sources) -> DataFrame:
+    """The ``area`` of every sector that is in service."""
+    return sources.sectors.where("in_service").select("sector_id", "area")
 
 
 def tally_measures() -> list[Column]:
@@ -103,7 +98,7 @@ def tally_measures() -> list[Column]:
 
 
 def tally_scans(scans: DataFrame, sources: Sources, by: Sequence[str] = ()) -> DataFrame:
-    """Count evening scans per container, and add the container's driver and class.
+    """Count the evening rows of ``scans`` per container, and add the container's driver and class.
 
     Counting before the container join shrinks an overfull container to a few rows, and leaves
     every later step with rounds in place of parcels.
@@ -112,7 +107,8 @@ def tally_scans(scans: DataFrame, sources: Sources, by: Sequence[str] = ()) -> D
         by: Further columns of ``scans`` to keep apart.
     """
     return (
-        in_served_areas(scans, sources)
+        in_evening(lookup(scans, countable_parcels(sources), "parcel_id"))
+        .join(served_areas(sources), "sector_id")
         .groupBy("container_id", *TALLY_KEYS, *by)
         .agg(*tally_measures())
         .join(sources.containers, "container_id")
@@ -122,7 +118,7 @@ def tally_scans(scans: DataFrame, sources: Sources, by: Sequence[str] = ()) -> D
 
 def container_tallies(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
     """The evening deliveries of a run counted per container: the base of both histories."""
-    return tally_scans(evening_scans(sources.scans, settings), sources)
+    return tally_scans(history_scans(sources.scans, settings), sources)
 
 
 def parcel_times(sources: Sources) -> DataFrame:
@@ -164,9 +160,16 @@ def container_drivers(sources: Sources) -> DataFrame:
     return sources.containers.where("user_id IS NOT NULL").select("container_id", "user_id")
 
 
-def with_round(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add ``area`` and ``user_id`` to the rows whose parcel has a served sector and a driver."""
-    return in_served_areas(rows, sources).join(container_drivers(sources), "container_id")
+def evening_parcels(sources: Sources, settings: Settings) -> DataFrame:
+    """The scan rows behind the histories, each with its ``area`` and ``user_id``."""
+    parcels = sources.parcels.join(sources.containers, "container_id")
+    scans = lookup(history_scans(sources.scans, settings), parcels, "parcel_id")
+    return in_evening(scans).join(served_areas(sources), "sector_id")
+
+
+def driven_parcels(sources: Sources, settings: Settings) -> DataFrame:
+    """The evening parcels that meet the hours of the service history and have a driver."""
+    return evening_parcels(sources, settings).where("in_service_hours AND user_id IS NOT NULL")
 
 
 def evening_deliveries(
@@ -176,21 +179,16 @@ def evening_deliveries(
 
     A parcel appears once for each of its timetable rows.
     """
-    sources = open_sources(spark, source)
-    return (
-        in_served_areas(evening_scans(sources.scans, settings), sources)
-        .join(sources.containers, "container_id")
-        .select(
-            "parcel_id",
-            "date",
-            clock.weekday_name("date").alias("day"),
-            "boxed_day",
-            "area",
-            "user_id",
-            clock.to_local("departed_at").alias("departed_local"),
-            clock.to_local("completed_at").alias("completed_local"),
-            clock.seconds_between("departed_at", "completed_at").alias("seconds"),
-            "in_service_hours",
-            "in_available_hours",
-        )
+    return evening_parcels(open_sources(spark, source), settings).select(
+        "parcel_id",
+        "date",
+        clock.weekday_name("date").alias("day"),
+        "boxed_day",
+        "area",
+        "user_id",
+        clock.to_local("departed_at").alias("departed_local"),
+        clock.to_local("completed_at").alias("completed_local"),
+        clock.seconds_between("departed_at", "completed_at").alias("seconds"),
+        "in_service_hours",
+        "in_available_hours",
     )

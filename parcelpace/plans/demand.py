@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.functions.json_fields import requested_among, with_delivery_date
-from parcelpace.operators.frames import in_key_range
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.deliveries import named_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
@@ -34,20 +34,16 @@ def of_planned_shops(
     Adds the parcel's ``uuid`` and ``area``. A parcel ordered for the day after one of the
     ``run_dates`` isn't that run's work, and gets that run date as ``waits_on``.
     """
-    parcels = rows.join(sources.around(rows).parcels, "parcel_id")
+    parcels = lookup(rows, sources.parcels, "parcel_id")
     parcels = materialize(parcels.select(*rows.columns, "uuid", "order_id", "sector_id"))
     requested = requested_among(F.col("metadata"), [day + clock.DAY for day in run_dates])
     orders = (
-        in_key_range(sources.orders, parcels, "order_id")
-        .where(~F.col("shop_id").isin(*settings.unplanned_shops))
+        sources.orders.where(~F.col("shop_id").isin(*settings.unplanned_shops))
         .join(sources.shops, "shop_id", "left_semi")
         .select("order_id", F.date_sub(requested, 1).alias("waits_on"))
     )
-    return (
-        parcels.join(orders, "order_id")
-        .join(named_areas(sources), "sector_id", "left")
-        .drop("order_id", "sector_id")
-    )
+    located = lookup(parcels, orders, "order_id").join(named_areas(sources), "sector_id", "left")
+    return located.drop("order_id", "sector_id")
 
 
 def due_tonight(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans import deliveries, histories
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
@@ -24,29 +25,30 @@ RULES = (
 )
 
 
+def _unscanned_parcels(sources: Sources) -> DataFrame:
+    unscanned = sources.parcels.join(deliveries.parcel_times(sources), "parcel_id", "left_anti")
+    return unscanned.selectExpr("'no_timetable' AS rule", "1L AS parcel_rows")
+
+
 def _tallies_by_rule(sources: Sources, settings: Settings) -> DataFrame:
     """All pairs of parcel and scan, counted per container and the first row ``rule`` broken."""
     row_rule = (
-        F.when(F.isnull("scanned"), "no_timetable")
-        .when(F.isnull("in_service"), "no_sector_or_container")
+        F.when(F.isnull("in_service"), "no_sector_or_container")
         .when(~F.col("in_service"), "unusable_sector")
         .when(~deliveries.is_delivered(), "not_delivered")
         .when(~deliveries.departed_in_history(settings), "outside_dates")
         .when(~F.col("in_service_hours"), "outside_hours")
     )
     container_rule = (
-        F.when(F.col("scanned") & F.isnull("boxed"), "no_sector_or_container")
+        F.when(F.isnull("boxed"), "no_sector_or_container")
         .when(F.isnotnull("rule"), F.col("rule"))
         .when(~deliveries.is_own_driver(settings), "excluded_driver")
     )
-    pairs = (
-        deliveries.countable_parcels(sources)
-        .join(sources.scans.withColumn("scanned", F.lit(True)), "parcel_id", "left")
-        .join(sources.sectors, "sector_id", "left")
-    )
+    pairs = lookup(sources.scans, deliveries.countable_parcels(sources), "parcel_id")
     return (
         deliveries.with_evening_hours(pairs)
-        .groupBy("container_id", "date", "area", "scanned", row_rule.alias("rule"))
+        .join(sources.sectors, "sector_id", "left")
+        .groupBy("container_id", "date", "area", row_rule.alias("rule"))
         .agg(*deliveries.tally_measures())
         .join(sources.containers.withColumn("boxed", F.lit(True)), "container_id", "left")
         .withColumn("rule", container_rule)
@@ -58,14 +60,17 @@ def history_filter_funnel(
 ) -> DataFrame:
     """How many parcel rows each cleaning rule removes, and how many remain after it.
 
-    A row counts against the first rule it breaks. The tables are read once.
+    A parcel has a row for each of its scans, or one without any. Each counts against the first
+    rule that it breaks.
     """
-    tallies = _tallies_by_rule(open_sources(spark, source), settings)
+    sources = open_sources(spark, source)
+    tallies = _tallies_by_rule(sources, settings)
     rounds = histories.judge_rounds(histories.round_totals(tallies, ["rule"]), settings, ["rule"])
     sound_rounds = F.count_if(F.isnull("flaw")).over(histories.driver_day(["rule"]))
     last_rule = F.when(sound_rounds > 1, "split_driver_day").otherwise("kept")
     totals = (
         rounds.select(F.coalesce("rule", "flaw", last_rule).alias("rule"), "parcel_rows")
+        .unionByName(_unscanned_parcels(sources))
         .groupBy()
         .pivot("rule", list(RULES))
         .sum("parcel_rows")

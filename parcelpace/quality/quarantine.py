@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.concurrency import run_concurrently
-from parcelpace.operators.frames import attach
+from parcelpace.operators.lookup import lookup
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, as_timetable, open_sources
-from parcelpace.storage.scratch import scratch_path
+from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def with_reason(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
         .when(_is_out_of_order(), "out_of_order")
         .when(F.col("is_repeated"), "repeated_parcel")
     )
-    scans = attach(sources.scans, _suspect_ids(sources), ["parcel_id"])
+    scans = lookup(sources.scans, materialize(_suspect_ids(sources)), "parcel_id", "left")
     return as_timetable(scans.select("parcel_id", *SCAN_TIMES, reason.alias("reason")))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.operators.frames import in_key_range, missing_from
+from parcelpace.operators.frames import missing_from
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.deliveries import is_own_driver, local_completions
 from parcelpace.plans.demand import dated_orders
 from parcelpace.plans.histories import driver_day
@@ -61,9 +62,9 @@ class LiveOverloadAlerts(LiveTable):
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         arrived = (
-            changes.groupBy("parcel_id", "date")
+            lookup(changes, self.sources.parcels, "parcel_id")
+            .groupBy("parcel_id", "container_id", "date")
             .agg(F.min("departed_at").alias("departed_at"))
-            .join(self.sources.around(changes).parcels, "parcel_id")
             .join(self.sources.containers.where(is_own_driver(self.settings)), "container_id")
         )
         self.departures.append(arrived.select("user_id", "date", "parcel_id", "departed_at"), batch)
@@ -105,22 +106,20 @@ class LiveLateParcels(LiveTable):
         return arrived.unionByName(local_completions(as_scans(timetable)), allowMissingColumns=True)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        arrived = changes.where("completed_local IS NULL")
-        ordered = arrived.join(in_key_range(self.orders, arrived, "order_id"), "order_id", "left")
+        ordered = lookup(changes.where("completed_local IS NULL"), self.orders, "order_id", "left")
         self.parcels.append(ordered.select("parcel_id", "shop_id", "delivery_date"), batch)
 
         scans = changes.where("completed_local IS NOT NULL").drop("order_id")
         scans = scans.unionByName(self.waiting.read())
-        known = in_key_range(self.parcels.read(), scans, "parcel_id")
+        known = self.parcels.read().withColumn("matched", F.lit(True))
         days_late = F.datediff(F.col("completed_local").cast("date"), "delivery_date")
         unsettled = materialize(
-            scans.join(known.withColumn("matched", F.lit(True)), "parcel_id", "left")
+            lookup(scans, known, "parcel_id", "left")
             .withColumn("days_late", days_late)
             .where("days_late > 0 OR matched IS NULL")
         )
         late = unsettled.where("matched").drop("matched")
-        listed = in_key_range(self.late.read(), late, "parcel_id")
-        self.late.append(missing_from(late, listed), batch)
+        self.late.append(missing_from(late, self.late.read()), batch)
         # This write comes last, so that a repeated batch still finds the scans it has to match.
         self.waiting.replace(unsettled.where("matched IS NULL").select(*scans.columns), batch)
 

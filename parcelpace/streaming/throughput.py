@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import missing_from, sums
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.deliveries import container_drivers, local_completions, named_areas
 from parcelpace.sources.tables import Source, as_scans, open_sources
 from parcelpace.storage.scratch import scratch_path
@@ -41,7 +42,7 @@ class _FromCompletions(LiveTable):
         unseen = missing_from(changes, self.seen.read(dates).drop("batch"))
         self.seen.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         new = self.seen.read(dates).where(F.col("batch") == batch)
-        self.add(new.join(self.sources.around(changes).parcels, "parcel_id"), dates, batch)
+        self.add(lookup(new, self.sources.parcels, "parcel_id"), dates, batch)
 
 
 class LiveAreaCompletions(_FromCompletions):
