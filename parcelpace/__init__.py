@@ -1,5 +1,8 @@
 """Delivery capacity planning on Spark: how many parcels one driver can finish tonight."""
 
+from parcelpace.jobs.daily import run_daily
+from parcelpace.jobs.report import Report
+from parcelpace.session import session_builder
 from parcelpace.settings import ModelSettings, Settings
 
-__all__ = ["ModelSettings", "Settings"]
+__all__ = ["ModelSettings", "Report", "Settings", "run_daily", "session_builder"]

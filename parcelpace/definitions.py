@@ -31,6 +31,11 @@ def self_contained(sql: str) -> str:
     return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{sql}\n)" if steps else sql
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The self-contained statement of a query."""
     return self_contained(_text(name))

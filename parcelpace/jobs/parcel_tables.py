@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.concurrency import run_concurrently
-from parcelpace.plans.deliveries import named_areas, parcel_times
+from parcelpace.plans.deliveries import named_areas, parcel_status, parcel_times
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources
@@ -17,7 +17,7 @@ from parcelpace.storage.table import Table
 # Of a parcel's rows, the one that is greatest in this order is current.
 _RECENCY = ("last_event", "completed_at", "failed_at", "departed_at", "boxed_at", "created_at")
 _STATUS_SCHEMA = ", ".join(
-    ["parcel_id bigint", *(f"{name} timestamp_ntz" for name in _RECENCY), "status string, week date"]
+    ["parcel_id bigint", *(f"{t} timestamp_ntz" for t in _RECENCY), "status string", "week date"]
 )
 
 
@@ -32,20 +32,14 @@ def _last_event() -> Column:
 
 def current_status(scans: DataFrame) -> DataFrame:
     """The most recent scan row of each parcel id, with the ``status`` that it shows."""
-    status = (
-        F.when(F.isnotnull("completed_at"), "delivered")
-        .when(F.isnotnull("failed_at"), "failed")
-        .when(F.isnotnull("departed_at"), "out")
-        .when(F.isnotnull("boxed_at"), "boxed")
-        .otherwise("created")
-    )
     return (
         scans.where("parcel_id IS NOT NULL")
         .withColumn("last_event", _last_event())
         .groupBy("parcel_id")
         .agg(F.max(F.struct(*_RECENCY)).alias("latest"))
         .select("parcel_id", "latest.*")
-        .withColumns({"status": status, "week": clock.week_start(clock.local_date("last_event"))})
+        .withColumn("status", parcel_status())
+        .withColumn("week", clock.week_start(clock.local_date("last_event")))
     )
 
 

@@ -36,7 +36,7 @@ def _measure(rows: DataFrame, key: str, rows_per_salt: int) -> _Keys:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 50_000
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 10_000
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` in which the integer ``key`` is unique.
 

@@ -9,11 +9,11 @@ from parcelpace.functions.clock import WEEKDAYS
 from parcelpace.functions.text import ascii_lower
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.quantiles import exact_quantiles
-from parcelpace.plans.available_time import typical_available_time
+from parcelpace.plans.available_time import SECONDS, typical_available_time
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.demand import open_volume, volume_by_area
 from parcelpace.plans.histories import available_rounds, service_rounds
-from parcelpace.plans.schedule import blue_areas, driver_schedule
+from parcelpace.plans.schedule import blue_areas, blue_name, driver_schedule
 from parcelpace.plans.training import roll_up, screen
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
@@ -34,54 +34,56 @@ def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def _read_number(rows: DataFrame, name: str, kind: str = "double") -> Column:
-    """A column as a finite number; null where it is junk or the column is missing."""
-    column = F.col(name) if name in rows.columns else F.lit(None)
-    return _finite(column.try_cast(kind))
+def _read(rows: DataFrame, name: str, kind: str) -> Column:
+    """A column as the given type; null where it is junk or the column is missing."""
+    return (F.col(name) if name in map(str.lower, rows.columns) else F.lit(None)).try_cast(kind)
+
+
+def _area_and_day(rows: DataFrame) -> list[Column]:
+    area, day = _read(rows, "area", "string"), _read(rows, "day", "string")
+    return [area.alias("area"), ascii_lower(day).alias("day")]
 
 
 def capacity(
-    predictions: DataFrame,
+    predictions: DataFrame | None,
     available: DataFrame,
     schedule: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
     by: Sequence[str] = (),
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Work out ``max_shipping``, the parcels that one driver can finish, for each prediction.
 
-    Inputs may come from outside as text: numbers are read leniently and weekdays in any case.
-    Where either time is unknown the capacity is 0, never an error.
+    Inputs may come from outside as text: numbers are read leniently, and weekdays and column
+    names in any case. Where either time is unknown the capacity is 0, never an error.
 
     Args:
         predictions: ``area``, ``day``, ``deliveries`` and ``predicted_time_per_delivery``.
         available: ``available_delivery_time`` per ``area`` and ``day``.
-        schedule: A driver schedule whose BLUE areas are left out. Names are compared exactly, so
-            an area with an underscore stays; ``open_volume_coverage`` points those out.
+        schedule: A driver schedule, whose BLUE areas are left out.
         by: Columns of all inputs that tell separate runs apart.
         keep: Further columns of ``predictions`` to pass through.
     """
-    pace = F.nullif(_read_number(predictions, "predicted_time_per_delivery"), F.lit(0.0))
+    if predictions is None:
+        predictions = available.where(F.lit(False))
+    pace = F.nullif(_read(predictions, "predicted_time_per_delivery", "double"), F.lit(0.0))
     rows = predictions.select(
         *by,
         *keep,
-        "area",
-        ascii_lower("day").alias("day"),
-        _read_number(predictions, "deliveries", "bigint").alias("deliveries"),
-        pace.alias("predicted_time_per_delivery"),
+        *_area_and_day(predictions),
+        _read(predictions, "deliveries", "bigint").alias("deliveries"),
+        _finite(pace).alias("predicted_time_per_delivery"),
     )
     if schedule is not None and schedule.columns:
-        rows = rows.join(blue_areas(schedule, by), [*by, "area"], "left_anti")
-    times = available.select(
-        *by,
-        "area",
-        ascii_lower("day").alias("day"),
-        _read_number(available, "available_delivery_time").alias("available_delivery_time"),
-    )
-    parcels = _finite(F.col("available_delivery_time") / F.col("predicted_time_per_delivery"))
+        rows = rows.withColumn("blue_name", blue_name("area", settings))
+        rows = rows.join(blue_areas(schedule, by), [*by, "blue_name"], "left_anti")
+    seconds = _finite(_read(available, SECONDS, "double"))
+    times = available.select(*by, *_area_and_day(available), seconds.alias(SECONDS))
+    parcels = _finite(F.col(SECONDS) / F.col("predicted_time_per_delivery"))
     return (
         rows.join(times, [*by, "area", "day"], "left")
         .withColumn("max_shipping", F.floor(parcels))
-        .fillna(0, ["available_delivery_time", "max_shipping"])
+        .fillna(0, [SECONDS, "max_shipping"])
         .select(*by, *keep, *CAPACITY_COLUMNS)
     )
 
@@ -132,7 +134,7 @@ def capacity_at_observed_pace(
         lambda: observed_paces(service_rounds(tallies, settings, by), settings, by),
         lambda: materialize(typical_available_time(available_rounds(tallies, settings, by), by)),
     )
-    return capacity(volume.join(paces, [*by, "area", "day"]), available, schedule, by)
+    return capacity(volume.join(paces, [*by, "area", "day"]), available, schedule, settings, by)
 
 
 def area_capacity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -32,6 +32,17 @@ def departed_in_history(settings: Settings) -> Column:
     return clock.on_local_dates("departed_at", settings.history_start, settings.run_date)
 
 
+def parcel_status() -> Column:
+    """The furthest stage that a parcel's times show."""
+    return (
+        F.when(F.isnotnull("completed_at"), "delivered")
+        .when(F.isnotnull("failed_at"), "failed")
+        .when(F.isnotnull("departed_at"), "out")
+        .when(F.isnotnull("boxed_at"), "boxed")
+        .otherwise("created")
+    )
+
+
 def is_own_driver(settings: Settings) -> Column:
     """Whether ``user_id`` names one person, being neither null nor a house account."""
     user_id = F.col("user_id")
@@ -145,9 +156,12 @@ def departed_parcels(sources: Sources) -> DataFrame:
 
 
 def local_completions(scans: DataFrame) -> DataFrame:
-    """The ``parcel_id`` and ``completed_local`` time of every scan row that has both."""
-    completed = scans.where("parcel_id IS NOT NULL AND completed_at IS NOT NULL")
-    return completed.select("parcel_id", clock.to_local("completed_at").alias("completed_local"))
+    """The ``parcel_id``, ``completed_local`` time and its ``date`` of every completed scan row."""
+    return scans.where("parcel_id IS NOT NULL AND completed_at IS NOT NULL").select(
+        "parcel_id",
+        clock.to_local("completed_at").alias("completed_local"),
+        clock.local_date("completed_at").alias("date"),
+    )
 
 
 def named_areas(sources: Sources) -> DataFrame:

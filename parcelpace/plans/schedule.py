@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions.json_fields import main_sector_id
@@ -47,8 +47,14 @@ def scheduled_riders(sources: Sources, first_date: date, last_date: date) -> Dat
 
 
 def blue_areas(schedule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct areas, in dispatch spelling, that a BLUE shift covers."""
-    return schedule.where(F.col("type") == BLUE_SHIFT).select(*by, "area").distinct()
+    """The distinct areas that a BLUE shift covers, as ``blue_name``."""
+    blue = schedule.where(F.col("type") == BLUE_SHIFT)
+    return blue.select(*by, F.col("area").alias("blue_name")).distinct()
+
+
+def blue_name(area: str, settings: Settings) -> Column:
+    """The name under which an area is looked for among the BLUE areas."""
+    return dispatch_spelling(area) if settings.blue_ignores_underscores else F.col(area)
 
 
 def driver_schedule(

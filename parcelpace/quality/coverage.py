@@ -9,7 +9,7 @@ from parcelpace.plans.available_time import typical_available_time
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.demand import open_volume
 from parcelpace.plans.histories import available_rounds, drop_split_days, service_rounds
-from parcelpace.plans.schedule import blue_areas, driver_schedule
+from parcelpace.plans.schedule import blue_areas, blue_name, driver_schedule
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize
@@ -48,10 +48,11 @@ def open_volume_coverage(
         open_volume(spark, source, settings)
         .groupBy("area", "day")
         .agg(F.count("*").alias("open_rows"), F.count("uuid").alias("deliveries"))
+        .withColumn("blue_name", blue_name("area", settings))
         .withColumn("spelled", dispatch_spelling("area"))
         .join(_flagged(known.select("area").distinct(), "known_area"), "area", "left")
         .join(_flagged(known.select("day").distinct(), "known_day"), "day", "left")
-        .join(_flagged(blue, "blue"), "area", "left")
+        .join(_flagged(blue, "blue"), "blue_name", "left")
         .join(_flagged(blue.toDF("spelled"), "blue_as_spelled"), "spelled", "left")
         .join(_flagged(available.select("area", "day"), "timed"), ["area", "day"], "left")
         .withColumns({"verdict": verdict, "blue_missed": blue_missed})

@@ -1,7 +1,9 @@
 """The run time and the business rules of a planning run."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from typing import Any
 
 from parcelpace.functions.clock import LOCAL_OFFSET, WEEKDAYS, utc_of
 
@@ -26,7 +28,7 @@ class ModelSettings:
     learning_rate: float = 0.03
     max_trees: int = 3000
     patience: int = 100
-    min_improvement: float = 0.01
+    min_improvement: float = 0.03
     max_leaves: int = 63
     min_leaf_rows: int = 10
     max_bins: int = 255
@@ -56,6 +58,8 @@ class Settings:
         volume_threshold: An area-day needs more deliveries than this to be trained on.
         house_drivers: Accounts that many people drive under.
         unplanned_shops: Shops whose parcels are left out of planning.
+        blue_ignores_underscores: Dispatch spells areas without underscores, so by default a BLUE
+            shift misses an area that has one. Set this to take such an area out of planning too.
     """
 
     run_time: datetime = datetime(2024, 6, 14, 3, 10)
@@ -67,12 +71,19 @@ class Settings:
     volume_threshold: int = 50
     house_drivers: tuple[int, ...] = (464,)
     unplanned_shops: tuple[int, ...] = (1, 3)
+    blue_ignores_underscores: bool = False
     model: ModelSettings = ModelSettings()
 
     def __post_init__(self) -> None:
         if self.run_time.tzinfo is not None:
             object.__setattr__(self, "run_time", self.run_time.astimezone(UTC).replace(tzinfo=None))
 
+    @classmethod
+    def from_rules(cls, run_time: datetime, rules: Mapping[str, Any]) -> "Settings":
+        """Settings from a parsed file of overrides, in which ``model`` is a nested table."""
+        values = {name: tuple(v) if isinstance(v, list) else v for name, v in rules.items()}
+        return cls(run_time, **{**values, "model": ModelSettings(**rules.get("model", {}))})
+
     @property
     def run_date(self) -> date:
         """The local date of the run, which is also the last date of the histories."""

@@ -19,7 +19,7 @@ from parcelpace.storage.table import Table
 from parcelpace.streaming.live import LiveTable
 from parcelpace.streaming.replay import replay
 
-_COMPLETION = "parcel_id bigint, completed_local timestamp_ntz"
+_COMPLETION = "parcel_id bigint, completed_local timestamp_ntz, date date"
 _REQUEST = "shop_id bigint, delivery_date date"
 
 
@@ -99,7 +99,8 @@ class LiveLateParcels(LiveTable):
 
     @cached_property
     def late(self) -> Table:
-        return self._table("late_parcels", f"{_COMPLETION}, {_REQUEST}, days_late int")
+        schema = f"{_COMPLETION}, {_REQUEST}, days_late int"
+        return self._table("late_parcels", schema, partition_by="date")
 
     def changes(self, parcels: DataFrame, timetable: DataFrame) -> DataFrame:
         arrived = parcels.selectExpr("id AS parcel_id", "order_id")
@@ -112,19 +113,18 @@ class LiveLateParcels(LiveTable):
         scans = changes.where("completed_local IS NOT NULL").drop("order_id")
         scans = scans.unionByName(self.waiting.read())
         known = self.parcels.read().withColumn("matched", F.lit(True))
-        days_late = F.datediff(F.col("completed_local").cast("date"), "delivery_date")
         unsettled = materialize(
             lookup(scans, known, "parcel_id", "left")
-            .withColumn("days_late", days_late)
+            .withColumn("days_late", F.datediff("date", "delivery_date"))
             .where("days_late > 0 OR matched IS NULL")
         )
         late = unsettled.where("matched").drop("matched")
-        self.late.append(missing_from(late, self.late.read()), batch)
+        self.late.append(missing_from(late, self.late.read(self.late.dates_of(late))), batch)
         # This write comes last, so that a repeated batch still finds the scans it has to match.
         self.waiting.replace(unsettled.where("matched IS NULL").select(*scans.columns), batch)
 
     def read(self) -> DataFrame:
-        return self.late.read()
+        return self.late.read().drop("date")
 
 
 def stream_overload_alerts(

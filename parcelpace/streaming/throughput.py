@@ -34,8 +34,7 @@ class _FromCompletions(LiveTable):
         """Take in new completions, with their parcels' columns, that fall on the local ``dates``."""
 
     def changes(self, timetable: DataFrame) -> DataFrame:
-        rows = local_completions(as_scans(timetable))
-        return rows.withColumn("date", F.col("completed_local").cast("date"))
+        return local_completions(as_scans(timetable))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         dates = self.seen.dates_of(changes)
