@@ -27,6 +27,8 @@ from parcelpace.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 PREDICTION = "predicted_seconds"
+# A resample of fewer rows can come out empty, and its tree would then predict 0.
+_MIN_ROWS_TO_RESAMPLE = 25
 
 # Takes the rows to fit and the held-out rows, as ``features`` and ``label``.
 Learner = Callable[[DataFrame, DataFrame, ModelSettings], Model]
@@ -40,6 +42,7 @@ def grow_forest(fitted: DataFrame, held_out: DataFrame, settings: ModelSettings)
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
+        bootstrap=fitted.count() >= _MIN_ROWS_TO_RESAMPLE,
         seed=settings.seed,
     ).fit(fitted)
 

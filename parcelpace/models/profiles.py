@@ -30,7 +30,9 @@ def cluster_drivers(drivers: DataFrame, profiles: int, seed: int, starts: int =
     points = scaler.fit(points).transform(points)
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=profiles, maxIter=100, tol=1e-3, seed=seed + start).fit(points)
+        # The block solver fails when there are fewer distinct points than clusters.
+        learner = KMeans(k=profiles, maxIter=100, tol=1e-3, solver="row", seed=seed + start)
+        return learner.fit(points)
 
     models = map_concurrently(drivers.sparkSession, fit, range(starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
