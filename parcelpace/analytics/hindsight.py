@@ -54,24 +54,18 @@ def capacity_changes(
     The two effects divide the unrounded change, in parcels, between a different available time
     and a different pace. They are null unless the area had a pace in both reports.
     """
-    week_ago = settings.run_date - 7 * clock.DAY
-    dates = clock.dates_from(week_ago, settings.run_date)
+    dates = [settings.run_date - 7 * clock.DAY, settings.run_date]
     reports = past_capacity(open_sources(spark, source), dates, settings)
 
     def then_and_now(name: str) -> list[Column]:
-        run_date = F.col("run_date")
-        return [F.max(F.when(run_date == day, F.col(name))) for day in (dates[0], dates[-1])]
+        return [F.max(F.when(F.col("run_date") == day, F.col(name))) for day in dates]
 
     old_capacity, new_capacity = then_and_now("max_shipping")
     old_time, new_time = then_and_now("available_delivery_time")
     old_pace, new_pace = then_and_now("predicted_time_per_delivery")
-    return (
-        reports.where(F.col("day") == settings.run_day)
-        .groupBy("area")
-        .agg(
-            old_capacity.alias("previous_max_shipping"),
-            new_capacity.alias("max_shipping"),
-            ((new_time - old_time) * (1 / new_pace + 1 / old_pace) / 2).alias("time_effect"),
-            ((new_time + old_time) * (1 / new_pace - 1 / old_pace) / 2).alias("pace_effect"),
-        )
+    return reports.groupBy("area").agg(
+        old_capacity.alias("previous_max_shipping"),
+        new_capacity.alias("max_shipping"),
+        ((new_time - old_time) * (1 / new_pace + 1 / old_pace) / 2).alias("time_effect"),
+        ((new_time + old_time) * (1 / new_pace - 1 / old_pace) / 2).alias("pace_effect"),
     )

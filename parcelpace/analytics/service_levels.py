@@ -42,7 +42,9 @@ def same_day_rate_by_load(
     driver_days = (
         departed_parcels(sources)
         .groupBy("container_id", "date")
-        .agg(F.count("*").alias("parcels"), F.count_if("same_day").alias("same_day"), first_departure)
+        .agg(
+            F.count("*").alias("parcels"), F.count_if("same_day").alias("same_day"), first_departure
+        )
         .join(sources.containers.where(is_own_driver(settings)), "container_id")
         .groupBy("user_id", "date")
         .agg(*sums("parcels", "same_day"), first_departure)

@@ -76,8 +76,12 @@ def dispatch_attendance(
 
 def _round_loads(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct parcels of every evening round, however small or large."""
-    rounds = driven_parcels(sources, settings).where(is_own_driver(settings))
-    return rounds.groupBy("date", "area", "user_id").agg(F.count_distinct("parcel_id").alias("load"))
+    return (
+        driven_parcels(sources, settings)
+        .where(is_own_driver(settings))
+        .groupBy("date", "area", "user_id")
+        .agg(F.count_distinct("parcel_id").alias("load"))
+    )
 
 
 def driver_load_vs_capacity(

@@ -1 +1 @@
-"""Column expressions for local time, area names, display text and JSON stored in text columns."""
+"""Column expressions for local time, text, stored JSON and repeatable random draws."""

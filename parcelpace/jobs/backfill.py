@@ -5,7 +5,7 @@ run from the first one at or after its time.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,22 +27,24 @@ _BY_RUN = ["run_date"]
 
 
 class _Runs:
-    """Daily runs on consecutive dates, at the time of day of ``settings.run_time``."""
+    """Runs on evenly spaced dates, at the time of day of ``settings.run_time``."""
 
     def __init__(self, dates: Sequence[date], settings: Settings) -> None:
         self.dates = dates
-        self.first_time: datetime = settings.run_time + (dates[0] - settings.run_date)
-        self.last_time: datetime = settings.run_time + (dates[-1] - settings.run_date)
+        self.step = dates[1] - dates[0] if len(dates) > 1 else clock.DAY
+        self.first_time = settings.run_time + (dates[0] - settings.run_date)
+        self.last_time = settings.run_time + (dates[-1] - settings.run_date)
 
     def first_after(self, scan: str, age: timedelta = timedelta()) -> Column:
         """The first run by which a scan has reached ``age``; one past the last if none has."""
-        run = clock.first_tick_from(scan, clock.moment(self.first_time - age), clock.DAY)
+        run = clock.first_tick_from(scan, clock.moment(self.first_time - age), self.step)
         return F.greatest(F.least(run, F.lit(len(self.dates))), F.lit(0))
 
     def spread(self, rows: DataFrame, first: Column, end: Column) -> DataFrame:
         """Repeat each row for every ``run`` from ``first`` until ``end``, with its ``run_date``."""
         repeated = rows.withColumn("run", each_of_range(first, end))
-        return repeated.withColumn("run_date", F.date_add(F.lit(self.dates[0]), "run"))
+        run_date = F.date_add(F.lit(self.dates[0]), F.col("run") * self.step.days)
+        return repeated.withColumn("run_date", run_date)
 
 
 def _tallies_by_run(sources: Sources, settings: Settings, runs: _Runs) -> DataFrame:
@@ -55,7 +57,7 @@ def _tallies_by_run(sources: Sources, settings: Settings, runs: _Runs) -> DataFr
         "boxed": runs.first_after("boxed_at"),
     }
     tallies = materialize(tally_scans(scans.withColumns(ticks), sources, list(ticks)))
-    expired = F.datediff("date", F.lit(first_date)) + 1
+    expired = (F.datediff("date", F.lit(first_date)) / runs.step.days).cast("int") + 1
     by_run = runs.spread(tallies, F.col("delivered"), F.least("failed", expired))
     return by_run.withColumn("boxed_day", F.expr("IF(run >= boxed, boxed_day, NULL)"))
 
@@ -84,7 +86,7 @@ def _volume_by_run(sources: Sources, settings: Settings, runs: _Runs) -> DataFra
 
 
 def past_capacity(sources: Sources, dates: Sequence[date], settings: Settings) -> DataFrame:
-    """The capacity report at the observed pace for each of some consecutive run dates."""
+    """The capacity report at the observed pace for each of some evenly spaced run dates."""
     runs = _Runs(dates, settings)
     tallies, volume = run_concurrently(
         sources.spark,

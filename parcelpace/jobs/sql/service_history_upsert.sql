@@ -17,9 +17,11 @@ SELECT a.*,
        END AS change
 FROM service_history a
 LEFT JOIN stored b
-    ON (a.date, a.area, a.user_id, a.color) IS NOT DISTINCT FROM (b.date, b.area, b.user_id, b.color)
+    ON (a.date, a.area, a.user_id, a.color)
+       IS NOT DISTINCT FROM (b.date, b.area, b.user_id, b.color)
 UNION ALL
 SELECT b.*, 'deleted'
 FROM stored b
 ANTI JOIN service_history a
-    ON (a.date, a.area, a.user_id, a.color) IS NOT DISTINCT FROM (b.date, b.area, b.user_id, b.color)
+    ON (a.date, a.area, a.user_id, a.color)
+       IS NOT DISTINCT FROM (b.date, b.area, b.user_id, b.color)

@@ -95,7 +95,7 @@ def fit_effects(rounds: DataFrame, penalty: float = 10.0, tolerance: float = 1e-
         )
 
     def sum_over_rounds(per_driver: Column, per_link: str = "rounds") -> np.ndarray:
-        spread = drivers.select(per_driver.alias("value"), "areas").select("value", F.inline("areas"))
+        spread = drivers.withColumn("value", per_driver).select("value", F.inline("areas"))
         totals = spread.groupBy("index").agg(F.sum(F.col("value") * F.expr(per_link)))
         return np.array([total for _, total in sorted(totals.collect())])
 

@@ -5,15 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_ROWS_PER_TASK = 5_000
+_FEWEST_ROWS_PER_TASK = 5_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 def for_learning(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     """Lay out ``count`` rows so that a fit doesn't depend on how they happened to be stored.
 
     A learner makes hundreds of short passes, and each pays for every task. So tasks are added as
-    the rows grow, up to one wave across the cluster.
+    the rows grow, and beyond one wave across the cluster only to keep each of them small.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(math.ceil(count / _ROWS_PER_TASK), 1), cores)
+    one_wave = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores)
+    tasks = max(one_wave, count // _MOST_ROWS_PER_TASK + 1)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)

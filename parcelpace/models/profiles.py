@@ -12,7 +12,7 @@ from parcelpace.operators.quantiles import exact_quantiles
 from parcelpace.plans.histories import paced_rounds
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source
-from parcelpace.storage.scratch import materialize
+from parcelpace.storage.scratch import checkpointed, materialize
 
 
 def cluster_drivers(drivers: DataFrame, profiles: int, seed: int, starts: int = 6) -> DataFrame:
@@ -25,14 +25,15 @@ def cluster_drivers(drivers: DataFrame, profiles: int, seed: int, starts: int =
     if count == 0:
         return drivers.withColumn("cluster", F.lit(0))
     habits = array_to_vector(F.array(F.log("rounds"), "mean_load", "median_pace"))
-    points = for_learning(drivers, count, ["user_id"]).withColumn("habits", habits)
+    points = drivers.withColumn("habits", habits)
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
+    features = checkpointed(for_learning(points, count, ["user_id"]).select("features"))
 
     def fit(start: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct points than clusters.
         learner = KMeans(k=profiles, maxIter=100, tol=1e-3, solver="row", seed=seed + start)
-        return learner.fit(points)
+        return learner.fit(features)
 
     models = map_concurrently(drivers.sparkSession, fit, range(starts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)

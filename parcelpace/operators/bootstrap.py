@@ -13,30 +13,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.functions.draws import uniform
 from parcelpace.operators.frames import each_of_range
 from parcelpace.operators.ordering import running_totals
 from parcelpace.operators.quantiles import histogram_quantile
 from parcelpace.storage.scratch import materialize
 
-_MANTISSA_BITS = 52
-
 
 def _middle_ranks(sizes: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
     """For each group and ``resample``, two rows with the ``rank`` of its middle values."""
 
-    def uniform(purpose: str) -> Column:
-        drawn = F.xxhash64(F.lit(seed), F.lit(purpose), "resample", *by)
-        return (F.shiftrightunsigned(drawn, 64 - _MANTISSA_BITS) + 0.5) / 2.0**_MANTISSA_BITS
+    def draw(purpose: str) -> Column:
+        return uniform(seed, purpose, "resample", *by)
 
     size, middle = F.col("size"), F.col("middle")
     half = F.ceil(size / 2)
-    radius = F.sqrt(1 - F.pow(uniform("radius"), 2 / (2 * half - 1)))
-    beta = (1 + radius * F.cos(2 * math.pi * uniform("angle"))) / 2
+    radius = F.sqrt(1 - F.pow(draw("radius"), 2 / (2 * half - 1)))
+    beta = (1 + radius * F.cos(2 * math.pi * draw("angle"))) / 2
     # In an even resample, the last draw joins one side, whose nearest draw is the other middle.
-    nearest = F.pow(uniform("nearest"), 1 / half)
+    nearest = F.pow(draw("nearest"), 1 / half)
     other_middle = (
         F.when(size % 2 == 1, middle)
-        .when(uniform("side") < middle, middle * nearest)
+        .when(draw("side") < middle, middle * nearest)
         .otherwise(1 - (1 - middle) * nearest)
     )
     ranks = [F.greatest(F.ceil(position * size), F.lit(1)) for position in (middle, other_middle)]
@@ -57,8 +55,7 @@ def median_interval(
 ) -> DataFrame:
     """Each group's ``size`` and exact ``median``, and a ``low`` and ``high`` bound for the median.
 
-    Draws come from hashes of the seed and the group, so a retried task repeats them. Neither the
-    value nor the grouping columns may be null.
+    The same rows and seed give the same bounds. Neither value nor grouping columns may be null.
     """
     histogram = materialize(rows.groupBy(*by, value).agg(F.count("*").alias("n")))
     ranked = materialize(running_totals(histogram, value, ["n"], by))

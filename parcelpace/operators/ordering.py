@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelpace.functions.draws import uniform
 from parcelpace.operators.frames import sums
 
 _BUCKETS_PER_LOG_UNIT = 512
-_HASH_BUCKET_BITS = 10
+_DRAW_BUCKETS = 4096
 
 
 def _accumulate(
@@ -59,15 +60,14 @@ def running_totals(
 
 
 def shuffled_positions(
-    rows: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()
+    rows: DataFrame, key: Sequence[str], seed: int, by: Sequence[str]
 ) -> DataFrame:
     """Number each group's rows from 1 in a pseudo-random order, as ``position`` of ``group_size``.
 
-    The order is that of a hash of ``key``, which must be unique within a group. It therefore
-    doesn't depend on how the rows are stored, and a retried task repeats it.
+    The order follows from the seed and ``key``, which must be unique within a group.
     """
-    drawn = rows.withColumns({"_draw": F.xxhash64(F.lit(seed), *key), "_row": F.lit(1)})
-    bucket = F.shiftright("_draw", 64 - _HASH_BUCKET_BITS)
+    drawn = rows.withColumns({"_draw": uniform(seed, "position", *key), "_row": F.lit(1)})
+    bucket = F.floor(F.col("_draw") * _DRAW_BUCKETS)
     return _accumulate(drawn, bucket, ["_draw", *key], ["_row"], by).select(
         *rows.columns,
         F.col("_row_so_far").alias("position"),

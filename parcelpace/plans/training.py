@@ -6,10 +6,10 @@ from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelpace.functions.draws import uniform
 from parcelpace.operators.concurrency import run_concurrently
-from parcelpace.operators.frames import sums
-from parcelpace.operators.ordering import shuffled_positions
-from parcelpace.operators.quantiles import attach_fence, inside_fence
+from parcelpace.operators.frames import attach, sums
+from parcelpace.operators.quantiles import attach_fence, exact_quantiles, inside_fence
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.histories import drop_split_days, service_rounds
 from parcelpace.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ AREA_DAY_KEY = ("date", "area")
 CATEGORIES = ("area", "day")
 FEATURES = ("area_code", "day_code", "deliveries")
 LABEL = "deliveries_seconds"
-HOLDOUT_ONE_IN = 5
+HOLDOUT_SHARE = 0.2
 
 
 def roll_up(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,10 +102,13 @@ def training_rows(
 
 
 def mark_holdout(rows: DataFrame, seed: int) -> DataFrame:
-    """Set ``held_out`` on exactly a fifth of the area-days, rounded up, chosen by ``seed``."""
-    held_out = (F.col("position") - 1) * HOLDOUT_ONE_IN < F.col("group_size")
-    numbered = shuffled_positions(rows, AREA_DAY_KEY, seed)
-    return numbered.select(*rows.columns, held_out.alias("held_out"))
+    """Set ``held_out`` on a fifth of the area-days, rounded up, chosen by ``seed``.
+
+    That is exactly how many distinct draws lie at or below their own 20% quantile.
+    """
+    draw = uniform(seed, "holdout", *AREA_DAY_KEY)
+    cut = exact_quantiles(rows, draw, {"cut": HOLDOUT_SHARE})
+    return attach(rows, cut).select(*rows.columns, (draw <= F.col("cut")).alias("held_out"))
 
 
 def area_day_rollup(

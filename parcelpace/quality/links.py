@@ -24,11 +24,12 @@ def _audit_links_to(sources: Sources, target: str) -> DataFrame:
         if referred == target
     ]
     # The target's own ids are mention 0, so one grouping replaces a join for every link.
+    mentioning = list(enumerate([(target, "id"), *links]))
     mentions = union_all(
         sources.table(table).select(_key(column).alias("id"), F.lit(index).alias("mention"))
-        for index, (table, column) in enumerate([(target, "id"), *links])
+        for index, (table, column) in mentioning
     )
-    uses = [F.expr(f"count_if(mention = {index}) AS uses_{index}") for index in range(len(links) + 1)]
+    uses = [F.expr(f"count_if(mention = {index}) AS uses_{index}") for index, _ in mentioning]
 
     def line(index: int, table: str, column: str) -> Column:
         used, dangles = f"uses_{index}", f"id IS NOT NULL AND uses_0 = 0 AND uses_{index} > 0"
@@ -41,7 +42,7 @@ def _audit_links_to(sources: Sources, target: str) -> DataFrame:
             F.expr(f"count_if({dangles}) AS dangling_ids"),
         )
 
-    lines = F.array(*(line(index, *link) for index, link in enumerate(links, start=1)))
+    lines = F.array(*(line(index, *link) for index, link in mentioning[1:]))
     return mentions.groupBy("id").agg(*uses).agg(lines.alias("lines")).select(F.inline("lines"))
 
 

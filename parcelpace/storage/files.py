@@ -54,9 +54,16 @@ class SharedPath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def temporary_subfolder(self, prefix: str) -> "SharedPath":
-        """Make a new, uniquely named folder in this one, removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        folder._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder inside ``parent``: the only thing the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelpace.storage.files import SharedPath
+from parcelpace.storage.files import TemporaryFolder
 
 _lock = Lock()
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -18,25 +22,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     Without that setting a temporary folder stands in, but only when Spark runs on one machine.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelpace-"))
-        return context.getCheckpointDir()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    with _lock:
+        if context.getCheckpointDir() is None:
+            if not root and not context.master.startswith("local"):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="parcelpace-"))
+    return root or context.getCheckpointDir()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = checkpoint_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    with _lock:
+        if key not in _application_folders:
+            _application_folders[key] = TemporaryFolder(spark, root, "parcelpace")
+            _application_folders[key].remove_at_exit()
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage whose contents last until the application ends."""
-    with _lock:
-        root = checkpoint_root(spark)
-        key = (spark.sparkContext.applicationId, root)
-        if key not in _own_folders:
-            _own_folders[key] = str(SharedPath(spark, root).temporary_subfolder("parcelpace"))
-        return f"{_own_folders[key]}/{label}-{uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block as it ends, so that a stream piles up none."""
+    folder = TemporaryFolder(spark, str(_application_folder(spark)), "block")
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from parcelpace.plans.demand import dated_orders
 from parcelpace.plans.histories import driver_day
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
-from parcelpace.sources.tables import Source, as_scans, open_sources
+from parcelpace.sources.tables import Source, Sources, as_scans, open_sources
 from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
 from parcelpace.streaming.live import LiveTable
@@ -80,14 +80,15 @@ class LiveLateParcels(LiveTable):
     """Deliveries made after the date that their order asked for, each appended once.
 
     Parcels and scans are separate streams, and either may come first by any delay. Parcels are
-    logged with what their order asks for. A scan is kept only while its parcel is missing.
+    logged with what their order asks for. A scan is kept only while its parcel is missing. Orders
+    are read once, when the job is created.
     """
 
     inputs = (schemas.PARCELS, schemas.TIMETABLE)
 
-    @cached_property
-    def orders(self) -> DataFrame:
-        return materialize(dated_orders(self.sources))
+    def __init__(self, sources: Sources, target: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(sources, target, settings)
+        self.orders = materialize(dated_orders(sources))
 
     @cached_property
     def parcels(self) -> Table:

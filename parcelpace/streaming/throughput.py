@@ -31,7 +31,7 @@ class _FromCompletions(LiveTable):
 
     @abstractmethod
     def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
-        """Take in new completions, with their parcels' columns, that fall on the local ``dates``."""
+        """Take in new completions of the local ``dates``, joined to their parcels."""
 
     def changes(self, timetable: DataFrame) -> DataFrame:
         return local_completions(as_scans(timetable))

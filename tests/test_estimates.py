@@ -37,7 +37,8 @@ def test_few_addresses_are_counted_exactly(spark, messy):
 
 
 def test_many_addresses_are_estimated_and_merged_across_weeks(spark, depot):
-    for day, addresses in {"2024-06-03": range(30_000), "2024-06-10": range(20_000, 40_000)}.items():
+    served = {"2024-06-03": range(30_000), "2024-06-10": range(20_000, 40_000)}
+    for day, addresses in served.items():
         for address in addresses:
             depot.scan(depot.parcel(address_id=address), completed=f"{day} 19:00")
     rows = approx_distinct_addresses(spark, depot.write()).collect()

@@ -60,8 +60,9 @@ def test_the_window_moves_with_the_run_time_and_rows_are_ordered(spark, depot):
 
 def test_the_run_date_is_local_however_the_run_time_is_given():
     in_seoul = datetime(2024, 6, 15, 0, 30, tzinfo=timezone(timedelta(hours=9)))
-    assert Settings(in_seoul) == Settings(in_seoul.astimezone(UTC).replace(tzinfo=None))
-    assert (Settings(in_seoul).run_date, Settings(in_seoul).run_day) == (in_seoul.date(), "saturday")
+    settings = Settings(in_seoul)
+    assert settings == Settings(in_seoul.astimezone(UTC).replace(tzinfo=None))
+    assert (settings.run_date, settings.run_day) == (in_seoul.date(), "saturday")
 
 
 def test_available_time_runs_from_the_first_delivery_under_the_boxing_weekday(spark, depot):

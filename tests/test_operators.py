@@ -65,11 +65,12 @@ def test_running_totals_follow_the_value_across_buckets(spark, groups):
 
 
 def test_shuffled_positions_depend_on_the_seed_and_not_on_the_layout(spark):
-    rows = spark.range(5000)
-    first = sorted_rows(shuffled_positions(rows, ["id"], seed=1))
-    assert sorted(position for _, position, _ in first) == list(range(1, 5001))
-    assert first == sorted_rows(shuffled_positions(rows.repartition(3), ["id"], seed=1))
-    assert first != sorted_rows(shuffled_positions(rows, ["id"], seed=2))
+    rows = spark.range(5001).selectExpr("id = 0 AS alone", "id")
+    first = sorted_rows(shuffled_positions(rows, ["id"], 1, ["alone"]))
+    assert first[-1] == (True, 0, 1, 1)
+    assert sorted(row[2:] for row in first[:-1]) == [(n, 5000) for n in range(1, 5001)]
+    assert first == sorted_rows(shuffled_positions(rows.repartition(3), ["id"], 1, ["alone"]))
+    assert first != sorted_rows(shuffled_positions(rows, ["id"], 2, ["alone"]))
 
 
 def test_missing_rows_are_distinct_and_null_equals_null(spark):

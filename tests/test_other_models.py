@@ -79,14 +79,16 @@ def test_every_recent_parcel_is_scored_without_its_outcome(spark, messy):
     sql = """
         SELECT parcel_id, departed::DATE AS date, coalesce(completed::DATE > date, true)
         FROM earliest_times
-        WHERE code IS NOT NULL AND user_id IS NOT NULL AND date BETWEEN '2024-05-31' AND '2024-06-13'
+        WHERE code IS NOT NULL AND user_id IS NOT NULL
+          AND date BETWEEN '2024-05-31' AND '2024-06-13'
     """
     assert_same_rows(honest.drop("risk"), select(messy, sql, "earliest_times"))
     assert all(0 < row.risk < 1 for row in honest.collect())
 
     scans = sources.scans.join(honest.select("parcel_id", "late"), "parcel_id", "left")
     scans = scans.withColumn("completed_at", F.when(F.isnull("late"), F.col("completed_at")))
-    blind = late_parcel_risk(spark, sources.replacing({TIMETABLE: as_timetable(scans.drop("late"))}))
+    without_outcomes = sources.replacing({TIMETABLE: as_timetable(scans.drop("late"))})
+    blind = late_parcel_risk(spark, without_outcomes)
     assert_same_rows(blind.drop("late"), honest.drop("late"))
 
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpace.errors import SPARK_ERRORS
+from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import summary_frame
 from parcelpace.storage.files import SharedPath
-from parcelpace.storage.scratch import checkpoint_root, materialize
+from parcelpace.storage.scratch import checkpoint_root, materialize, short_lived_scratch
 from parcelpace.storage.table import Table
 from tests.compare import assert_same_rows
 
@@ -74,6 +75,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(root in Path(file.removeprefix("file://")).parents for file in files)
 
 
+def test_a_block_removes_its_own_intermediate_results_only(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (brief,) = run_concurrently(spark, lambda: materialize(lasting))
+        files = [Path(file.removeprefix("file://")) for file in brief.inputFiles()]
+        assert files[0].exists()
+    assert not files[0].exists()
+    assert materialize(lasting).count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
