@@ -38,8 +38,10 @@ def _middle_ranks(sizes: DataFrame, by: Sequence[str], resamples: int, seed: int
         .otherwise(1 - (1 - middle) * nearest)
     )
     ranks = [F.greatest(F.ceil(position * size), F.lit(1)) for position in (middle, other_middle)]
+    # Spark would put the few groups in one task, not knowing how much each is about to grow.
     return (
-        sizes.withColumn("resample", each_of_range(F.lit(0), F.lit(resamples)))
+        sizes.repartition(sizes.sparkSession.sparkContext.defaultParallelism, *by)
+        .withColumn("resample", each_of_range(F.lit(0), F.lit(resamples)))
         .withColumn("middle", beta)
         .select(*sizes.columns, "resample", F.explode(F.array(*ranks)).alias("rank"))
     )

@@ -1,11 +1,14 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from parcelpace import session_builder
+from parcelpace.catalog import QUERIES
 from tests.depot import Depot
 from tests.messy import messy_depot
 
@@ -53,3 +56,27 @@ def empty(tmp_path_factory) -> str:
 def depot(tmp_path_factory) -> Depot:
     """Tables for a test to fill by hand."""
     return Depot(tmp_path_factory.mktemp("depot"))
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, request) -> Iterator[Callable[[str, str], list[Row]]]:
+    """The rows of the query ``name`` on the fixture ``tables``, for tests with those parameters.
+
+    A small query leaves most cores idle, so all that a module will ask for are started together.
+    """
+
+    def run(name: str, folder: str) -> list[Row]:
+        return QUERIES[name](spark, folder).collect()
+
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["tables"])
+        for test in request.session.items
+        if test.module is request.module and "result_of" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    results = {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    yield lambda name, tables: results[name, tables].result()
+    pool.shutdown(cancel_futures=True)

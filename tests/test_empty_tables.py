@@ -5,35 +5,37 @@ import pytest
 from parcelpace.catalog import QUERIES
 from parcelpace.errors import EmptyTrainingSetError
 
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "approx_delivery_quantiles",
-        "approx_heavy_shop_sectors",
-        "area_volume_forecast",
-        "capacity_backfill",
-        "category_codes",
-        "converged_outlier_trim",
-        "driver_area_effects",
-        "driver_area_pools",
-        "driver_profile_clusters",
-        "duration_model_backtest",
-        "fixed_flex_allocation",
-        "late_parcel_risk",
-        "pace_confidence_intervals",
-        "parcel_fact_table",
-        "parcel_status_upsert",
-        "service_history_upsert",
-        "stream_delivery_sessions",
-        "timetable_quarantine",
-        "volume_subtotals",
-    ],
-)
-def test_result_has_columns_but_no_rows(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    assert result.columns
-    assert result.collect() == []
+NEED_A_MODEL = [
+    "capacity_volume_curve",
+    "daily_capacity_job",
+    "duration_feature_importance",
+    "duration_forest_fit",
+    "duration_model_fit",
+    "duration_model_metrics",
+    "score_open_volume",
+    "stream_capacity_refresh",
+]
+FIXED_SIZES = {
+    "duration_model_tuning": 4,
+    "history_filter_funnel": 12,
+    "run_payload": 4,
+    "run_summary": 1,
+    "source_link_audit": 12,
+    "source_snapshot": 37,
+}
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_MODEL])
+def test_only_fixed_lines_remain(result_of, name, tables):
+    assert len(result_of(name, tables)) == FIXED_SIZES.get(name, 0)
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", NEED_A_MODEL)
+def test_training_stops_with_a_clear_error(result_of, name, tables):
+    with pytest.raises(EmptyTrainingSetError, match="No row is left to fit"):
+        result_of(name, tables)
 
 
 @pytest.mark.parametrize("name", ["source_link_audit", "history_filter_funnel"])
@@ -49,11 +51,6 @@ def test_run_at_observed_pace_succeeds_with_zero_counts(spark, empty):
     assert summary[5:] == (0, 0, 0, 0, 0)
 
 
-def test_training_stops_with_a_clear_error(spark, empty):
-    with pytest.raises(EmptyTrainingSetError, match="No row is left to fit"):
-        QUERIES["daily_capacity_job"](spark, empty)
-
-
 def test_tuning_scores_nothing_and_prefers_the_first_candidate(spark, empty):
     rows = QUERIES["duration_model_tuning"](spark, empty).collect()
     assert [(row.scored_rows, row.rmse, row.baseline_rmse) for row in rows] == [(0, None, None)] * 4
