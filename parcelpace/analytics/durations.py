@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions.clock import seconds_between
 from parcelpace.operators.lookup import lookup
 from parcelpace.operators.quantiles import histogram_quantile
-from parcelpace.plans.deliveries import named_areas, timed_parcels
+from parcelpace.plans.parcels import named_areas, timed_parcels
 from parcelpace.sources.tables import Source, open_sources
 
 STAGES = {

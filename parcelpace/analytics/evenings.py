@@ -71,13 +71,16 @@ def evening_progress_curve(
     on_board = _marks_before("completed_at").bitwiseAND(F.bitwise_not(_marks_before("departed_at")))
     round_key = ["date", "area", "user_id"]
     mark = _first_mark() + F.col("step") * clock.interval(MARK_STEP)
-    return (
+    spans = (
         driven_parcels(open_sources(spark, source), settings)
         .groupBy(*round_key, "parcel_id")
         .agg(F.bit_or(on_board).alias("bits"))
         .groupBy(*round_key, "bits")
         .agg(F.count("*").alias("parcels"))
-        .repartition(*round_key)
+    )
+    # With a round's few spans in one task, its marks are added up before the next shuffle.
+    return (
+        spans.repartition(*round_key)
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(MARKS - 1))))
         .where("getbit(bits, step) = 1")
         .groupBy("date", "area", "step")

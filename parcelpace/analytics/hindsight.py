@@ -7,7 +7,7 @@ from parcelpace.functions import clock
 from parcelpace.jobs.backfill import BACKFILL_DAYS, past_capacity
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import sums
-from parcelpace.plans.deliveries import departed_parcels, is_own_driver, served_areas
+from parcelpace.plans.parcels import departed_parcels, is_own_driver, served_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import sums
-from parcelpace.plans.deliveries import departed_parcels, is_own_driver, parcel_times, served_areas
 from parcelpace.plans.demand import dated_orders
+from parcelpace.plans.parcels import departed_parcels, is_own_driver, parcel_times, served_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 

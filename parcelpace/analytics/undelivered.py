@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.plans.deliveries import parcel_status, served_areas, timed_parcels
+from parcelpace.plans.parcels import parcel_status, served_areas, timed_parcels
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 

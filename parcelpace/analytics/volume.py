@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions import clock
 from parcelpace.operators.frames import attach, each_of_range, sums
 from parcelpace.operators.lookup import lookup
-from parcelpace.plans.deliveries import departed_parcels, named_areas, timed_parcels
+from parcelpace.plans.parcels import departed_parcels, named_areas, timed_parcels
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize

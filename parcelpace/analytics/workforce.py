@@ -11,13 +11,9 @@ from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import attach
 from parcelpace.operators.lookup import lookup
 from parcelpace.plans.capacity import weekday_capacity_grid
-from parcelpace.plans.deliveries import (
-    container_drivers,
-    container_tallies,
-    driven_parcels,
-    is_own_driver,
-)
+from parcelpace.plans.deliveries import container_tallies, driven_parcels
 from parcelpace.plans.histories import service_rounds
+from parcelpace.plans.parcels import container_drivers, is_own_driver
 from parcelpace.plans.schedule import standing_dispatches
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from parcelpace.catalog import QUERIES
-from parcelpace.errors import EmptyTrainingSetError, PublishError, SourceError
+from parcelpace.errors import EmptyTrainingSetError, PublishError, SourceError, failure_reason
 from parcelpace.jobs.answer import SAMPLE_SIZE, RunResult
 from parcelpace.jobs.backfill import capacity_backfill
 from parcelpace.jobs.daily import LOCAL_ENV, run_daily
@@ -153,7 +154,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:29}{query.__doc__.splitlines()[0]}")
@@ -161,11 +163,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelpace").setLevel(logging.DEBUG if args.debug else logging.INFO)
-    rules = tomllib.loads(args.rules.read_text(encoding="utf-8")) if args.rules else {}
-    settings = Settings.from_rules(args.run_time or datetime.now(UTC), rules)
+    try:
+        rules = tomllib.loads(args.rules.read_text(encoding="utf-8")) if args.rules else {}
+        settings = Settings.from_rules(args.run_time or datetime.now(UTC), rules)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(f"can't use {args.rules}: {error}")
     spark = session_builder(f"parcelpace {args.command}").getOrCreate()
     try:
         return 0 if args.action(spark, args, settings) else 1
-    except (SourceError, EmptyTrainingSetError, PublishError) as error:
-        log.error("%s", error)
+    except (SourceError, EmptyTrainingSetError, PublishError, AnalysisException) as error:
+        log.error("%s", failure_reason(error), exc_info=args.debug)
         return 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.concurrency import run_concurrently
-from parcelpace.plans.deliveries import named_areas, parcel_status, parcel_times
+from parcelpace.plans.parcels import named_areas, parcel_status, parcel_times
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import attach
-from parcelpace.plans.deliveries import named_areas, timed_parcels
+from parcelpace.plans.parcels import named_areas, timed_parcels
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize

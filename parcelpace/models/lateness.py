@@ -11,7 +11,7 @@ from parcelpace.functions import clock
 from parcelpace.models.layout import for_learning
 from parcelpace.operators.concurrency import map_concurrently
 from parcelpace.operators.frames import attach
-from parcelpace.plans.deliveries import container_drivers, departed_parcels, named_areas
+from parcelpace.plans.parcels import container_drivers, departed_parcels, named_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize

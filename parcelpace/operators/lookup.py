@@ -61,4 +61,5 @@ def lookup(
     salts = F.coalesce(F.try_element_at(known, _bucket(key)), F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    # The hint keeps the copies from being broadcast on the strength of their small files.
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""The parcel-level facts that the histories and most reports are built on."""
+"""Cleanly delivered evening parcels, and their counts per container: the base of the histories."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.lookup import lookup
+from parcelpace.plans.parcels import served_areas
 from parcelpace.settings import DEFAULTS, Settings
-from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources
+from parcelpace.sources.tables import Source, Sources, open_sources
 
 # The local times of day, all inclusive, that delimit an evening round.
 EVENING_START = timedelta(hours=17)
@@ -32,23 +33,6 @@ def departed_in_history(settings: Settings) -> Column:
     return clock.on_local_dates("departed_at", settings.history_start, settings.run_date)
 
 
-def parcel_status() -> Column:
-    """The furthest stage that a parcel's times show."""
-    return (
-        F.when(F.isnotnull("completed_at"), "delivered")
-        .when(F.isnotnull("failed_at"), "failed")
-        .when(F.isnotnull("departed_at"), "out")
-        .when(F.isnotnull("boxed_at"), "boxed")
-        .otherwise("created")
-    )
-
-
-def is_own_driver(settings: Settings) -> Column:
-    """Whether ``user_id`` names one person, being neither null nor a house account."""
-    user_id = F.col("user_id")
-    return user_id.isNotNull() & ~user_id.isin(*settings.house_drivers)
-
-
 def with_evening_hours(scans: DataFrame) -> DataFrame:
     """Add the local departure ``date``, the ``boxed_day`` and which hours a scan row meets.
 
@@ -90,11 +74,6 @@ def countable_parcels(sources: Sources) -> DataFrame:
     )
 
 
-def served_areas(sources: Sources) -> DataFrame:
-    """The ``area`` of every sector that is in service."""
-    return sources.sectors.where("in_service").select("sector_id", "area")
-
-
 def tally_measures() -> list[Column]:
     """Aggregates of scan rows from which any coarser grouping can be computed."""
     return [
@@ -128,52 +107,10 @@ def tally_scans(scans: DataFrame, sources: Sources, by: Sequence[str] = ()) -> D
 
 
 def container_tallies(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
-    """The evening deliveries of a run counted per container: the base of both histories."""
+    """The evening deliveries within a run's history window, counted per container."""
     return tally_scans(history_scans(sources.scans, settings), sources)
 
 
-def parcel_times(sources: Sources) -> DataFrame:
-    """One row per scanned parcel id with its earliest time of each kind and its row count."""
-    earliest = [F.expr(f"min({name}) AS {name}") for name in SCAN_TIMES]
-    return (
-        sources.scans.where("parcel_id IS NOT NULL")
-        .groupBy("parcel_id")
-        .agg(*earliest, F.count("*").alias("timetable_rows"))
-    )
-
-
-def timed_parcels(sources: Sources) -> DataFrame:
-    """Every parcel that has been scanned, once, with its earliest time of each kind."""
-    return sources.parcels.join(parcel_times(sources), "parcel_id")
-
-
-def departed_parcels(sources: Sources) -> DataFrame:
-    """Every parcel that left, once, with its local ``date`` and if it arrived the ``same_day``."""
-    date = clock.local_date("departed_at")
-    same_day = (clock.local_date("completed_at") <= date).eqNullSafe(True)
-    departed = timed_parcels(sources).where("departed_at IS NOT NULL")
-    return departed.withColumns({"date": date, "same_day": same_day})
-
-
-def local_completions(scans: DataFrame) -> DataFrame:
-    """The ``parcel_id``, ``completed_local`` time and its ``date`` of every completed scan row."""
-    return scans.where("parcel_id IS NOT NULL AND completed_at IS NOT NULL").select(
-        "parcel_id",
-        clock.to_local("completed_at").alias("completed_local"),
-        clock.local_date("completed_at").alias("date"),
-    )
-
-
-def named_areas(sources: Sources) -> DataFrame:
-    """The ``area`` of every sector that has a code, in service or not."""
-    return sources.sectors.where("code IS NOT NULL").select("sector_id", "area")
-
-
-def container_drivers(sources: Sources) -> DataFrame:
-    """The ``user_id`` of every container that has one."""
-    return sources.containers.where("user_id IS NOT NULL").select("container_id", "user_id")
-
-
 def evening_parcels(sources: Sources, settings: Settings) -> DataFrame:
     """The scan rows behind the histories, each with its ``area`` and ``user_id``."""
     parcels = sources.parcels.join(sources.containers, "container_id")

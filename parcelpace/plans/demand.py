@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions import clock
 from parcelpace.functions.json_fields import requested_among, with_delivery_date
 from parcelpace.operators.lookup import lookup
-from parcelpace.plans.deliveries import named_areas
+from parcelpace.plans.parcels import named_areas
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize

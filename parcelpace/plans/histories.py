@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.frames import sums
-from parcelpace.plans.deliveries import container_tallies, is_own_driver
+from parcelpace.plans.deliveries import container_tallies
+from parcelpace.plans.parcels import is_own_driver
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize

@@ -14,6 +14,7 @@ from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize
 
+# The tables have no flag for fixed drivers, so the regular shift stands for them.
 FIXED_SHIFTS = ("WHITE",)
 
 

@@ -34,11 +34,12 @@ def open_volume_coverage(
     )
     whole_days = drop_split_days(service_rounds(tallies, settings))
     known = materialize(whole_days.select("area", "day").distinct())
+    is_unknown_day = known.where(F.col("day") == settings.run_day).isEmpty()
     available = typical_available_time(available_rounds(tallies, settings))
     verdict = (
         F.when(F.isnull("area"), "no_area")
         .when(F.isnull("known_area"), "unknown_area")
-        .when(F.isnull("known_day"), "unknown_day")
+        .when(F.lit(is_unknown_day), "unknown_day")
         .when(F.col("blue"), "blue")
         .when(F.isnull("timed"), "no_available_time")
         .otherwise("planned")
@@ -51,7 +52,6 @@ def open_volume_coverage(
         .withColumn("blue_name", blue_name("area", settings))
         .withColumn("spelled", dispatch_spelling("area"))
         .join(_flagged(known.select("area").distinct(), "known_area"), "area", "left")
-        .join(_flagged(known.select("day").distinct(), "known_day"), "day", "left")
         .join(_flagged(blue, "blue"), "blue_name", "left")
         .join(_flagged(blue.toDF("spelled"), "blue_as_spelled"), "spelled", "left")
         .join(_flagged(available.select("area", "day"), "timed"), ["area", "day"], "left")

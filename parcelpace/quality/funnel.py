@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.operators.lookup import lookup
 from parcelpace.plans import deliveries, histories
+from parcelpace.plans.parcels import is_own_driver, parcel_times
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
 
@@ -26,7 +27,7 @@ RULES = (
 
 
 def _unscanned_parcels(sources: Sources) -> DataFrame:
-    unscanned = sources.parcels.join(deliveries.parcel_times(sources), "parcel_id", "left_anti")
+    unscanned = sources.parcels.join(parcel_times(sources), "parcel_id", "left_anti")
     return unscanned.selectExpr("'no_timetable' AS rule", "1L AS parcel_rows")
 
 
@@ -42,7 +43,7 @@ def _tallies_by_rule(sources: Sources, settings: Settings) -> DataFrame:
     container_rule = (
         F.when(F.isnull("boxed"), "no_sector_or_container")
         .when(F.isnotnull("rule"), F.col("rule"))
-        .when(~deliveries.is_own_driver(settings), "excluded_driver")
+        .when(~is_own_driver(settings), "excluded_driver")
     )
     pairs = lookup(sources.scans, deliveries.countable_parcels(sources), "parcel_id")
     return (

@@ -49,8 +49,8 @@ class Table:
     in ``_versions``. Nothing is ever deleted; ``stale_folders`` lists what retention may remove.
     One job at a time may write.
 
-    Writes accept a rising ``batch`` number and skip a batch that the table already holds, which
-    makes the retry of a micro-batch harmless.
+    Writes accept a rising ``batch`` number and skip a repeat of the latest one, which makes the
+    retry of a micro-batch harmless.
 
     Args:
         partition_by: A date column that divides the files.
@@ -144,8 +144,10 @@ class Table:
 
     def _write(self, rows: DataFrame, batch: int | None, keep: Callable[[str], bool]) -> None:
         current = self._current()
-        if batch is not None and batch <= current.batch:
+        if batch == current.batch:
             return
+        if batch is not None and batch < current.batch:
+            raise ValueError(f"{self._root} is past batch {batch}; was its checkpoint lost?")
         write = f"write=w{uuid4().hex}"
         if self._partition_by:
             # Rebalancing gives each date few files, yet splits one that is very large.

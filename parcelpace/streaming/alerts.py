@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from parcelpace.functions import clock
 from parcelpace.operators.frames import missing_from
 from parcelpace.operators.lookup import lookup
-from parcelpace.plans.deliveries import is_own_driver, local_completions
 from parcelpace.plans.demand import dated_orders
 from parcelpace.plans.histories import driver_day
+from parcelpace.plans.parcels import is_own_driver, local_completions
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import Source, Sources, as_scans, open_sources

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelpace.functions import clock
 from parcelpace.operators.frames import missing_from, sums
 from parcelpace.operators.lookup import lookup
-from parcelpace.plans.deliveries import container_drivers, local_completions, named_areas
+from parcelpace.plans.parcels import container_drivers, local_completions, named_areas
 from parcelpace.sources.tables import Source, as_scans, open_sources
 from parcelpace.storage.scratch import scratch_path
 from parcelpace.storage.table import Dates, Table

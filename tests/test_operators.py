@@ -83,7 +83,7 @@ def test_missing_rows_are_distinct_and_null_equals_null(spark):
 def test_lookup_equals_the_plain_join_and_spreads_copies(spark, how):
     key = "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE id END AS key"
     rows = materialize(spark.range(9000).selectExpr(key))
-    table = spark.range(-100, 6000).selectExpr("id AS key", "id * 2 AS value").hint("merge")
+    table = spark.range(-100, 6000).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup(rows, table, "key", how, rows_per_salt=50)
     assert_same_rows(joined, rows.join(table, "key", how))
 

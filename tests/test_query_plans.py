@@ -45,6 +45,7 @@ def test_open_volume_reads_only_the_orders_in_range(plan_of):
         "history_filter_funnel",
         "median_available_time",
         "open_volume_by_run_day",
+        "open_volume_coverage",
         "parcel_stage_durations",
         "shop_service_levels",
         "stop_gaps",

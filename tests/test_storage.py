@@ -46,9 +46,11 @@ def test_replacing_dates_leaves_other_files_and_earlier_readers_alone(spark, tab
     assert len(table.stale_folders()) == 2
 
 
-def test_a_repeated_batch_is_skipped(spark, table):
-    for batch, value in [(0, 1), (0, 1), (1, 2), (0, 1), (1, 2)]:
+def test_a_repeated_batch_is_skipped_and_an_older_one_refused(spark, table):
+    for batch, value in [(0, 1), (0, 1), (1, 2), (1, 2)]:
         table.append(rows_of(spark, (FIRST, value)), batch)
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.append(rows_of(spark, (FIRST, 3)), 0)
     assert_same_rows(table.read(), [(FIRST, 1), (FIRST, 2)])
 
 
