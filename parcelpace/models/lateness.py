@@ -22,6 +22,13 @@ DEPARTURE_SLOT = timedelta(minutes=10)
 # An area's or driver's own record counts as much as the overall rate at this many parcels.
 PRIOR_PARCELS = 300
 
+_GROUPINGS = {
+    "area": ["area"],
+    "area_day": ["area", "date"],
+    "driver": ["user_id"],
+    "driver_day": ["user_id", "date"],
+}
+
 
 def _past_log_odds(owner: str, overall_rate: float) -> Column:
     """The shrunken late odds of an area or driver, without the outcomes being learned from."""
@@ -31,23 +38,21 @@ def _past_log_odds(owner: str, overall_rate: float) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def _with_features(cells: DataFrame, overall_rate: float) -> DataFrame:
-    groupings = {
-        "area": ["area"],
-        "area_day": ["area", "date"],
-        "driver": ["user_id"],
-        "driver_day": ["user_id", "date"],
-    }
+def _with_totals(cells: DataFrame) -> DataFrame:
+    """Add the counts of each cell's area and driver, over all dates and on the cell's own."""
 
     def totals(name: str) -> DataFrame:
         counts = [F.sum(count).alias(f"{name}_{count}") for count in ("parcels", "known", "late")]
-        return materialize(cells.groupBy(*groupings[name]).agg(*counts))
+        return materialize(cells.groupBy(*_GROUPINGS[name]).agg(*counts))
 
+    stored = map_concurrently(cells.sparkSession, totals, _GROUPINGS)
     joined = cells
-    for keys, total in zip(
-        groupings.values(), map_concurrently(cells.sparkSession, totals, groupings)
-    ):
+    for keys, total in zip(_GROUPINGS.values(), stored):
         joined = joined.join(total, keys)
+    return joined
+
+
+def _with_features(cells: DataFrame, overall_rate: float) -> DataFrame:
     features = F.array(
         F.col("departure_slot"),
         F.pow("departure_slot", 2),
@@ -56,17 +61,18 @@ def _with_features(cells: DataFrame, overall_rate: float) -> DataFrame:
         _past_log_odds("driver", overall_rate),
         *((F.weekday("date") == weekday).cast("double") for weekday in range(1, 7)),
     )
-    return materialize(joined.select(*cells.columns, array_to_vector(features).alias("features")))
+    return _with_totals(cells).select(*cells.columns, array_to_vector(features).alias("features"))
 
 
-def _cell_risks(parcels: DataFrame, cutoff: date) -> DataFrame:
+def _cell_risks(counts: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of every cell, learned from the outcomes of the dates before ``cutoff``."""
     is_past = F.col("date") < cutoff
+    past_parcels = F.when(is_past, F.col("parcels")).otherwise(0)
     cells = materialize(
-        parcels.groupBy(*CELL_KEY).agg(
-            F.count("*").alias("parcels"),
-            F.count_if(is_past).alias("known"),
-            F.count_if(is_past & F.col("late")).alias("late"),
+        counts.groupBy(*CELL_KEY).agg(
+            F.sum("parcels").alias("parcels"),
+            F.sum(past_parcels).alias("known"),
+            F.sum(past_parcels * F.col("late").cast("int")).alias("late"),
         )
     )
     count, known, late = cells.agg(F.count("*"), F.sum("known"), F.sum("late")).fillna(0).first()
@@ -74,7 +80,7 @@ def _cell_risks(parcels: DataFrame, cutoff: date) -> DataFrame:
     if late in (0, known):
         return cells.select(*CELL_KEY, F.lit(overall_rate).alias("risk"))
 
-    cells = _with_features(cells, overall_rate)
+    cells = materialize(_with_features(cells, overall_rate))
     outcomes = for_learning(cells.where(is_past), count, CELL_KEY).selectExpr(
         "features", "stack(2, 1D, late, 0D, known - late) AS (label, weight)"
     )
@@ -95,13 +101,16 @@ def late_parcel_risk(
     sources = open_sources(spark, source)
     cutoff = settings.run_date - scored_days * clock.DAY
     slot = F.floor(clock.micros_since("departed_at") / (DEPARTURE_SLOT // clock.MICROSECOND))
-    parcels = materialize(
+    # Only scored parcels keep their id, so earlier ones are folded together straight away.
+    scored_id = F.when(F.col("date") >= cutoff, F.col("parcel_id"))
+    counts = materialize(
         departed_parcels(sources)
         .where(F.col("date") < settings.run_date)
         .join(named_areas(sources), "sector_id")
+        .withColumns({"parcel_id": scored_id, "departure_slot": slot, "late": ~F.col("same_day")})
+        .groupBy("parcel_id", "date", "container_id", "area", "departure_slot", "late")
+        .agg(F.count("*").alias("parcels"))
         .join(container_drivers(sources), "container_id")
-        .withColumns({"departure_slot": slot, "late": ~F.col("same_day")})
-        .select("parcel_id", *CELL_KEY, "late")
     )
-    scored = attach(parcels.where(F.col("date") >= cutoff), _cell_risks(parcels, cutoff), CELL_KEY)
+    scored = attach(counts.where("parcel_id IS NOT NULL"), _cell_risks(counts, cutoff), CELL_KEY)
     return scored.select("parcel_id", "date", "late", "risk")
