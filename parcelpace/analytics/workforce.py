@@ -26,7 +26,7 @@ def dispatch_sector_coverage(spark: SparkSession, source: Source) -> DataFrame:
     named = F.posexplode(sector_ids(F.col("sector_list"))).alias("position", "sector_id")
     area = dispatch_spelling("area").alias("area")
     return (
-        standing_dispatches(sources)
+        standing_dispatches(sources.dispatches.distinct(), sources)
         .select("requested_date", "user_id", named)
         .groupBy("requested_date", "sector_id", "user_id")
         .agg(F.expr("min(position) = 0 AS is_main"))
@@ -43,7 +43,7 @@ def dispatch_attendance(
     """Per past day, the confirmed riders who drove or didn't, and those who drove unplanned."""
     sources = open_sources(spark, source)
     confirmed = (
-        standing_dispatches(sources)
+        standing_dispatches(sources.dispatches.distinct(), sources)
         .where("dispatch_status = 'CONFIRMED'")
         .where(F.col("requested_date") < settings.run_date)
         .selectExpr("requested_date AS date", "user_id", "true AS confirmed", "false AS drove")

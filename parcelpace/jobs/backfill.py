@@ -93,7 +93,7 @@ def past_capacity(sources: Sources, dates: Sequence[date], settings: Settings) -
         lambda: _tallies_by_run(sources, settings, runs),
         lambda: _volume_by_run(sources, settings, runs),
     )
-    schedule = scheduled_riders(sources, dates[0], dates[-1]).withColumnRenamed("date", "run_date")
+    schedule = scheduled_riders(sources, dates).withColumnRenamed("date", "run_date")
     return capacity_at_observed_pace(tallies, volume, schedule, settings, _BY_RUN)
 
 

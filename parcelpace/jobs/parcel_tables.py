@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
 from parcelpace.operators.concurrency import run_concurrently
+from parcelpace.operators.lookup import lookup
 from parcelpace.plans.parcels import named_areas, parcel_status, parcel_times
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
@@ -55,7 +56,7 @@ def merge_status(table: Table, scans: DataFrame) -> None:
     entered, left = run_concurrently(
         scans.sparkSession,
         lambda: table.dates_of(arrived),
-        lambda: table.dates_of(table.read().join(arrived, "parcel_id", "left_semi")),
+        lambda: table.dates_of(lookup(arrived.select("parcel_id"), table.read(), "parcel_id")),
     )
     stored = table.read(entered | left)
     untouched = stored.join(arrived, "parcel_id", "left_anti")

@@ -13,10 +13,10 @@ from parcelpace.plans.available_time import SECONDS, typical_available_time
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.demand import open_volume, volume_by_area
 from parcelpace.plans.histories import available_rounds, service_rounds
-from parcelpace.plans.schedule import blue_areas, blue_name, driver_schedule
+from parcelpace.plans.schedule import blue_areas, blue_name, scheduled_riders
 from parcelpace.plans.training import roll_up, screen
 from parcelpace.settings import DEFAULTS, Settings
-from parcelpace.sources.tables import Source, open_sources
+from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize
 
 CAPACITY_COLUMNS = (
@@ -110,17 +110,6 @@ def observed_paces(
     )
 
 
-def _observed_capacity(
-    spark: SparkSession, source: Source, settings: Settings, schedule: DataFrame | None
-) -> DataFrame:
-    tallies, volume = run_concurrently(
-        spark,
-        lambda: materialize(container_tallies(open_sources(spark, source), settings)),
-        lambda: materialize(volume_by_area(open_volume(spark, source, settings))),
-    )
-    return capacity_at_observed_pace(tallies, volume, schedule, settings)
-
-
 def capacity_at_observed_pace(
     tallies: DataFrame,
     volume: DataFrame,
@@ -137,16 +126,31 @@ def capacity_at_observed_pace(
     return capacity(volume.join(paces, [*by, "area", "day"]), available, schedule, settings, by)
 
 
+def _tallies_and_volume(sources: Sources, settings: Settings) -> list[DataFrame]:
+    return run_concurrently(
+        sources.spark,
+        lambda: materialize(container_tallies(sources, settings)),
+        lambda: materialize(volume_by_area(open_volume(sources.spark, sources, settings))),
+    )
+
+
 def area_capacity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Tonight's capacity per area, with each area's observed pace in place of the model."""
-    return _observed_capacity(spark, source, settings, driver_schedule(spark, source, settings))
+    sources = open_sources(spark, source)
+    (tallies, volume), schedule = run_concurrently(
+        spark,
+        lambda: _tallies_and_volume(sources, settings),
+        lambda: materialize(scheduled_riders(sources, [settings.run_date])),
+    )
+    return capacity_at_observed_pace(tallies, volume, schedule, settings)
 
 
 def capacity_without_schedule(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Like ``area_capacity`` when the dispatch data is unavailable, so that no area is left out."""
-    return _observed_capacity(spark, source, settings, schedule=None)
+    tallies, volume = _tallies_and_volume(open_sources(spark, source), settings)
+    return capacity_at_observed_pace(tallies, volume, None, settings)
 
 
 def _median_paces(history: DataFrame) -> DataFrame:

@@ -20,32 +20,35 @@ BLUE_SHIFT = "BLUE"
 SCHEDULE_COLUMNS = ("date", "type", "code", "dispatch_status", "fullname", "area")
 
 
-def standing_dispatches(sources: Sources) -> DataFrame:
+def standing_dispatches(dispatches: DataFrame, sources: Sources) -> DataFrame:
     """Standing dispatches of delivering shifts, with the rider's ``user_id`` and shift ``type``."""
-    shifts = sources.schedules.where(
-        (F.col("type") != OFFROAD_SHIFT) & F.col("user_id").isNotNull()
-    )
-    standing = sources.dispatches.where(
-        F.col("dispatch_status").isin(*STANDING_STATUSES) & F.col("requested_date").isNotNull()
-    )
-    return standing.join(shifts, "schedule_id")
+    shifts = sources.schedules.where((F.col("type") != OFFROAD_SHIFT) & F.isnotnull("user_id"))
+    is_standing = F.col("dispatch_status").isin(*STANDING_STATUSES) & F.isnotnull("requested_date")
+    return dispatches.where(is_standing).join(shifts, "schedule_id")
 
 
-def scheduled_riders(sources: Sources, first_date: date, last_date: date) -> DataFrame:
-    """The driver schedules of a range of dates, with the ``user_id`` behind each row."""
+def _in_main_sector(dispatches: DataFrame, sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """The standing dispatches of known accounts on some dates, with their main sector."""
     sectors = sources.sectors.select("sector_id", "code", dispatch_spelling("area").alias("area"))
     return (
-        standing_dispatches(sources)
-        .where(F.col("requested_date").between(first_date, last_date))
+        standing_dispatches(dispatches.where(F.col("requested_date").isin(*dates)), sources)
         .withColumnRenamed("requested_date", "date")
         .withColumn("sector_id", main_sector_id(F.col("sector_list")))
         .join(sectors, "sector_id")
         .join(sources.accounts.select("user_id"), "user_id")
-        .join(sources.profiles, "user_id")
-        .select(*SCHEDULE_COLUMNS, "user_id")
     )
 
 
+def scheduled_riders(sources: Sources, dates: Sequence[date]) -> DataFrame:
+    """The riders behind the driver schedules of some dates, by ``user_id`` in place of a name.
+
+    Repeated dispatches and profiles are folded before they can multiply each other.
+    """
+    riders = _in_main_sector(sources.dispatches.distinct(), sources, dates)
+    riders = riders.select("date", "type", "dispatch_status", "area", "user_id").distinct()
+    return riders.join(sources.profiles.select("user_id").distinct(), "user_id")
+
+
 def blue_areas(schedule: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct areas that a BLUE shift covers, as ``blue_name``."""
     blue = schedule.where(F.col("type") == BLUE_SHIFT)
@@ -64,5 +67,10 @@ def driver_schedule(
 
     There is one row per dispatch row and profile row, so repeats in either table show.
     """
-    riders = scheduled_riders(open_sources(spark, source), settings.run_date, settings.run_date)
-    return riders.orderBy("dispatch_status", "user_id").select(*SCHEDULE_COLUMNS)
+    sources = open_sources(spark, source)
+    return (
+        _in_main_sector(sources.dispatches, sources, [settings.run_date])
+        .join(sources.profiles, "user_id")
+        .orderBy("dispatch_status", "schedule_id")
+        .select(*SCHEDULE_COLUMNS)
+    )

@@ -19,7 +19,7 @@ FIXED_SHIFTS = ("WHITE",)
 
 
 def _expected_riders(sources: Sources, settings: Settings) -> DataFrame:
-    riders = scheduled_riders(sources, settings.run_date, settings.run_date)
+    riders = scheduled_riders(sources, [settings.run_date])
     return riders.where(F.col("dispatch_status") != "REFUSED").select("user_id", "type", "area")
 
 

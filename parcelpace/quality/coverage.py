@@ -9,7 +9,7 @@ from parcelpace.plans.available_time import typical_available_time
 from parcelpace.plans.deliveries import container_tallies
 from parcelpace.plans.demand import open_volume
 from parcelpace.plans.histories import available_rounds, drop_split_days, service_rounds
-from parcelpace.plans.schedule import blue_areas, blue_name, driver_schedule
+from parcelpace.plans.schedule import blue_areas, blue_name, scheduled_riders
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.storage.scratch import materialize
@@ -27,10 +27,11 @@ def open_volume_coverage(
     ``blue_missed`` marks an area that a BLUE shift covers but that stays in the report, because
     dispatch spells it without its underscores.
     """
+    sources = open_sources(spark, source)
     tallies, blue = run_concurrently(
         spark,
-        lambda: materialize(container_tallies(open_sources(spark, source), settings)),
-        lambda: materialize(blue_areas(driver_schedule(spark, source, settings))),
+        lambda: materialize(container_tallies(sources, settings)),
+        lambda: materialize(blue_areas(scheduled_riders(sources, [settings.run_date]))),
     )
     whole_days = drop_split_days(service_rounds(tallies, settings))
     known = materialize(whole_days.select("area", "day").distinct())

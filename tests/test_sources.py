@@ -79,7 +79,7 @@ def database_url(spark, tmp_path_factory) -> str:
 
 
 def test_database_slices_hold_every_row_once(spark, database_url):
-    database = Database(database_url, slice_rows=7, max_connections=4)
+    database = Database(database_url, slice_ids=7, max_connections=4)
     rows = read_table(spark, database, schemas.TIMETABLE)
     created = datetime(2024, 6, 1, 2, 30, 0, 1)
     keys = [*range(1, 41), 7, 7, None, -5, 9_000_000_000]
