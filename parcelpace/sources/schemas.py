@@ -13,7 +13,7 @@ SCHEDULES = "dispatch_schedule"
 ACCOUNTS = "auth_user"
 PROFILES = "user_profile_rider"
 
-# Only a column named id is unique and never null. Any reference may point to no row.
+# Only a column named id is unique and never null. Any other key may point to no row.
 COLUMNS = {
     PARCELS: {
         "id": "bigint",
