@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,11 +41,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing; it must not exist yet."""
         draft = SharedPath(self._spark, f"{self._text}.{uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)
