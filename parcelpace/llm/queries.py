@@ -1,16 +1,50 @@
 """The corpus operators with their production settings, applied to the tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelpace.llm.corpus import read_table
+from parcelpace.llm.decontamination import find_contamination
+from parcelpace.llm.licenses import scan_licenses
+from parcelpace.llm.piece_encoding import encode_pieces
+from parcelpace.llm.quality_rules import judge_quality
 from parcelpace.llm.simhash import near_duplicate_groups
 from parcelpace.llm.token_counts import count_tokens
 from parcelpace.llm.token_files import TokenFiles
+from parcelpace.llm.toxicity import score_toxicity, train_toxicity
+from parcelpace.llm.window_model import WindowModel
 from parcelpace.llm.workers import tokenizer_path
 from parcelpace.storage.scratch import scratch_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
+FOLDS = 5
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> WindowModel:
+    """Train on a folder's labelled documents, holding a fifth out so that it can be judged."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was ``held_out`` of training."""
+    scores = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality counts and verdict, with cutoffs chosen per language."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    verdicts = judge_quality(docs, labels)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +52,23 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def piece_segmentations(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's best SentencePiece segmentations, and whether it decodes to itself."""
+    docs = read_table(spark, folder, "documents")
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL_FILE, tokenizers))
+
+
 def packed_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as packed token ids, and read each one's place and checksum back."""
     files = TokenFiles(spark, scratch_path(spark, "tokens"))
