@@ -4,13 +4,16 @@ The network is trained on a bounded sample of labelled documents, which also bou
 then broadcast, and scoring needs no shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.llm.corpus import agreed_labels, text_of
+from parcelpace.llm.simhash import fingerprint
 from parcelpace.llm.window_model import NetworkSettings, WindowModel
 from parcelpace.llm.workers import map_texts
 from parcelpace.operators.frames import summary_frame, union_all
@@ -18,6 +21,8 @@ from parcelpace.storage.scratch import materialize
 
 THRESHOLD = 0.5
 
+_ALIKE_BITS = 14
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -32,6 +37,18 @@ class SampleBound:
     total_bytes: int = 16 << 20
 
 
+def _fitting(sketches: list[Row], bound: SampleBound) -> Iterator[int]:
+    """The draws of the texts that fit in the sample and resemble none that is already in it.
+
+    Every rare word of a much-copied toxic text would otherwise look like an insult.
+    """
+    room, taken = bound.total_bytes, np.empty(0, np.int64)
+    for draw, size, simhash in sketches:
+        if size <= room and (np.bitwise_count((taken ^ simhash).view(np.uint64)) > _ALIKE_BITS).all():
+            room, taken = room - size, np.append(taken, simhash)
+            yield draw
+
+
 def _sample(texts: DataFrame, labelled: DataFrame, bound: SampleBound) -> pa.Table:
     """Distinct texts with their labels, in an order that doesn't depend on how they were stored."""
     drawn = union_all(
@@ -42,12 +59,8 @@ def _sample(texts: DataFrame, labelled: DataFrame, bound: SampleBound) -> pa.Tab
     )
     fetched = texts.join(F.broadcast(drawn), "id")
     rows = materialize(fetched.select(F.xxhash64("text").alias("draw"), "text", "label"))
-    sizes = rows.select("draw", F.octet_length("text")).distinct().orderBy("draw")
-    room, fitting = bound.total_bytes, []
-    for draw, size in sizes.take(2 * bound.documents_per_class):
-        if size <= room:
-            room -= size
-            fitting.append([draw])
+    sketches = rows.select("draw", F.octet_length("text"), fingerprint("text")).distinct()
+    fitting = zip(_fitting(sketches.orderBy("draw").take(2 * bound.documents_per_class), bound))
     chosen = rows.join(F.broadcast(summary_frame(rows.sparkSession, fitting, "draw long")), "draw")
     distinct = chosen.groupBy("draw", "text").agg((F.max("label") == 1).alias("toxic"))
     return distinct.toArrow().sort_by("draw")
@@ -64,7 +77,7 @@ def train_toxicity(
 ) -> WindowModel:
     """Train the network on the texts of labelled documents; nothing else is an input.
 
-    Labels that are null, conflict or name no document teach nothing, and copies of a text count
+    Labels that are null, conflict or name no document teach nothing, and near copies count
     once. Unless both classes have an example there is nothing to learn, and every score is 0.
     """
     labelled = materialize(agreed_labels(labels, id_column, label_column))

@@ -19,12 +19,13 @@ from parcelpace.llm.segments import Segments, offsets_of, plain_words, ranges, r
 _WINDOWS_PER_PASS = 512
 _GRAM_CHARACTERS = 7
 _GRAM_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-# Only what is this many standard deviations commoner in positive texts is suspected at all.
-_TELLING_DEVIATIONS = 3.5
+# Only what is commoner in positive texts, by this log likelihood ratio, is suspected at all.
+_TELLING_EVIDENCE = 6.0
 # The chance that a text is positive for no reason that its words give.
 _UNEXPLAINED = 1e-3
-_SUSPICION_PASSES = 40
+_SUSPICION_PASSES = 12
 _SUSPICION_SCALE = 4.0
+_GUIDED_STEPS = 40
 # Every word is treated as if this many more clean texts held it, so rare words earn no suspicion.
 _IMAGINED_CLEAN_TEXTS = 4.0
 
@@ -140,9 +141,10 @@ def _suspicion(
     holders = per_feature(np.bincount(words, minlength=n_words))
     usual = labels[texts].mean()
     texts, words = texts[labels[texts]], words[labels[texts]]
-    excess = per_feature(np.bincount(words, minlength=n_words)) - usual * holders
-    telling = excess > _TELLING_DEVIATIONS * np.sqrt(usual * (1 - usual) * holders)
-    chance = telling * excess / (holders + _IMAGINED_CLEAN_TEXTS)
+    share = per_feature(np.bincount(words, minlength=n_words)) / np.maximum(holders, 1)
+    share = share.clip(usual, 1 - _UNEXPLAINED)
+    surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+    chance = (holders * surprise > _TELLING_EVIDENCE) * (share - usual)
     for _ in range(_SUSPICION_PASSES):
         of_words, of_grams = np.split(np.log1p(-chance), [n_words])
         harmless = of_words + spellings.sums(of_grams)
@@ -202,12 +204,13 @@ class WindowModel:
         of_words, of_grams = _suspicion(holder, word, labels, spellings, len(grams) + 1)
         model.word_vectors[:-1, 0] = _SUSPICION_SCALE * of_words[common]
         model.gram_vectors[0, :-1] = _SUSPICION_SCALE * of_grams[:-1]
-        for _ in range(settings.steps):
+        for step in range(settings.steps):
             batch = np.concatenate([random.choice(rows, settings.batch_texts) for rows in classes])
             sizes = words.sizes()[batch]
             used = pa.array(words.codes[ranges(words.bounds[batch], sizes)]).dictionary_encode()
             windows = _windows(used.indices.to_numpy(), offsets_of(sizes), settings)
-            model._learn(spellings.take(used.dictionary.to_numpy()), windows, labels[batch], adam)
+            spelled = spellings.take(used.dictionary.to_numpy())
+            model._learn(spelled, windows, labels[batch], adam, guided=step < _GUIDED_STEPS)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -233,10 +236,22 @@ class WindowModel:
             logits[span], _ = window_logits(self.weights, part.inputs(vectors), part.present)
         return logits
 
-    def _learn(self, words: _Spellings, windows: _Windows, labels: np.ndarray, adam: Adam) -> None:
-        """Take one step against the mean logistic loss of the texts' worst windows."""
+    def _learn(
+        self, words: _Spellings, windows: _Windows, labels: np.ndarray, adam: Adam, guided: bool
+    ) -> None:
+        """Take one step against the mean logistic loss of the texts' worst windows.
+
+        Args:
+            guided: Take the most suspicious windows instead. An untrained network that happens to
+                score those low would never pick them, and so never learn better.
+        """
         vectors = self._vectors(words)
-        rising = np.lexsort((self._logits(vectors, windows), windows.texts))
+        if guided:
+            suspicion = vectors[:, 0] + vectors[:, self.settings.word_size]
+            severity = suspicion[windows.words].max(axis=0)
+        else:
+            severity = self._logits(vectors, windows)
+        rising = np.lexsort((severity, windows.texts))
         worst = windows.take(rising[np.cumsum(np.bincount(windows.texts)) - 1])
         logits, backward = window_logits(self.weights, worst.inputs(vectors), worst.present, True)
         gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
