@@ -108,8 +108,8 @@ def assemble(segments: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
 def audit(examples: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
     """Read examples back, as digests that can be compared with those of the source rows.
 
-    ``turns_sha256`` covers a line of role and a line of text for each turn parsed from the formatted
-    text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
+    ``turns_sha256`` covers a line of role and a line of text for each turn that is parsed from the
+    formatted text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask.
     """
 
     def listed(turn: Column) -> Column:

@@ -78,7 +78,7 @@ class ChatTemplate:
         return F.array(*(F.struct(part.alias("text"), loss.alias("loss")) for part, loss in parts))
 
     def parse(self, formatted: Column) -> Column:
-        """The ``role`` and ``text`` of each turn in a formatted conversation, as they were given."""
+        """The original ``role`` and ``text`` of each turn in a formatted conversation."""
         start, middle, end = map(re.escape, (self.turn_start, self.role_end, self.turn_end))
         turn, opener = F.lit(f"(?s){start}(.*?){middle}(.*?){end}"), self.role_end[0]
 

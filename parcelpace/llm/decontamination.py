@@ -53,7 +53,8 @@ def _telling_seeds(items: DataFrame, settings: TilingSettings) -> DataFrame:
     shared = attach(seeds, seeds.groupBy("seed").count(), ["seed"])
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "seed"))
     could_suffice = rank * settings.min_match / F.col("size") >= settings.min_coverage
-    return shared.withColumn("stays", could_suffice).where("stays").select("item", "seed").distinct()
+    telling = shared.withColumn("stays", could_suffice).where("stays")
+    return telling.select("item", "seed").distinct()
 
 
 def _tiles(min_match: int) -> Column:

@@ -17,7 +17,7 @@ class Pieces:
     """The scored pieces of a vocabulary, and what stands for a character that has none.
 
     Args:
-        byte_ids: The piece of each byte value, or nothing if such a character becomes ``unknown_id``.
+        byte_ids: The piece of each byte value; without them such a character is ``unknown_id``.
         fallback_score: The score of such a character.
     """
 

@@ -23,7 +23,11 @@ from parcelpace.llm.corpus import text_of
 # No signature may match more words than this.
 MAX_SIGNATURE_WORDS = 40
 # Phrases that are reported wherever they stand, whatever the signatures make of them.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 NO_LABEL = "-"
 TOP_PRIORITY = 100
 

@@ -107,8 +107,8 @@ def encode_pieces(
     * ``alternatives``: the next best by falling ``score``, fewer if the text has no more. Each has
       ``edits`` that replace ``length`` ids from ``start`` on; ``apply_edits`` spells one out. Equal
       scores are ranked the same way in every run.
-    * ``round_trip``: whether ``ids`` decode to the text. They don't where the model normalizes it or
-      lacks a character, or where it holds U+2581, which SentencePiece reads as a space.
+    * ``round_trip``: whether ``ids`` decode to the text. They don't where the model normalizes it
+      or lacks a character, or where it holds U+2581, which SentencePiece reads as a space.
 
     With a BPE model the pieces are the model's, but the best path needn't be the one that its merge
     order gives. A null or empty text has no ids and scores 0. Every row gives one row, also with a

@@ -78,4 +78,5 @@ class PieceModel:
         joined = pc.binary_join(surfaces, pa.scalar(b""))
         if not self._adds_space:
             return joined
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+        shortened = pc.binary_replace_slice(joined, 0, 1, b"")
+        return pc.if_else(pc.starts_with(joined, " "), shortened, joined)

@@ -63,7 +63,9 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(read_table(spark, folder, "documents"))
 
 
-def piece_segmentations(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def piece_segmentations(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Every document's best SentencePiece segmentations, and whether it decodes to itself."""
     docs = read_table(spark, folder, "documents")
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL_FILE, tokenizers))

@@ -79,7 +79,7 @@ def _excerpts(texts: pa.Array, seed_words: int, known: SeedFilter | None) -> pa.
 
 
 def excerpt(text: str | Column, seed_words: int, known: SeedFilter | None = None) -> Column:
-    """A text's ``seeds`` that pass a filter, with the ``words`` that they cover and their ``places``.
+    """A text's ``seeds`` that pass a filter, the ``words`` that they cover, and their ``places``.
 
     Words are 64-bit hashes, and places count from 0. Without a filter every seed passes.
     """

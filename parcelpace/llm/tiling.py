@@ -29,7 +29,8 @@ class _Tokens:
         self.tokens = tokens
         self.stretches = stretches
         self._marked = bytearray(len(tokens))
-        self._prefixes = list(accumulate(tokens, lambda h, t: (h * _BASE + t) % _MODULUS, initial=0))
+        running = accumulate(tokens, lambda so_far, token: (so_far * _BASE + token) % _MODULUS)
+        self._prefixes = [0, *running]
 
     def longest_stretch(self) -> int:
         return max((stop - start for start, stop in self.stretches), default=0)
@@ -92,7 +93,7 @@ def greedy_tiles(
     min_match: int,
     text_stretches: list[tuple[int, int]] | None = None,
 ) -> list[Tile]:
-    """Tiles of at least ``min_match`` tokens, longest first; ties go by pattern, then text position.
+    """Tiles of at least ``min_match`` tokens, longest first, and of those the earliest first.
 
     Args:
         text_stretches: The ranges of ``text`` that a tile must lie within; by default all of it.

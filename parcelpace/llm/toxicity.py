@@ -44,7 +44,8 @@ def _fitting(sketches: list[Row], bound: SampleBound) -> Iterator[int]:
     """
     room, taken = bound.total_bytes, np.empty(0, np.int64)
     for draw, size, simhash in sketches:
-        if size <= room and (np.bitwise_count((taken ^ simhash).view(np.uint64)) > _ALIKE_BITS).all():
+        distances = np.bitwise_count((taken ^ simhash).view(np.uint64))
+        if size <= room and (distances > _ALIKE_BITS).all():
             room, taken = room - size, np.append(taken, simhash)
             yield draw
 
@@ -89,7 +90,7 @@ def train_toxicity(
 
 
 def toxicity(text: str | Column, model: WindowModel) -> Column:
-    """A whole text's score from 0 to 1: that of its worst window, or 0 if it is null or wordless."""
+    """A whole text's score from 0 to 1: that of its worst window, or 0 if it has no word."""
     shared = SparkSession.active().sparkContext.broadcast(model)
     return map_texts(text, lambda texts: pa.array(shared.value.scores(texts)), "double")
 

@@ -50,7 +50,7 @@ def _covering_entries(url: Column, most_labels: int, most_segments: int) -> Colu
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
-    """When each ``entry`` of each list had an ``action``: from ``valid_from`` to before ``valid_to``.
+    """Each list's ``action`` on each ``entry``, from ``valid_from`` until before ``valid_to``.
 
     A change holds until the entry's next one on the same list, and a null ``valid_to`` means still
     today. Repeats and changes that change nothing are folded. A change without a host, a date or a
@@ -58,7 +58,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
 
     Args:
         changes: Rows of ``list_name``, ``pattern``, ``action`` and the UTC date ``changed_on``. A
-            pattern is a domain, which covers its subdomains, and may go on with whole path segments.
+            pattern is a domain, which covers its subdomains, perhaps with whole path segments.
     """
     pattern = F.col("pattern")
     read = changes.where(_host(pattern) != "").select(
@@ -74,7 +74,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     return (
         states.withColumn("same", F.col("action").eqNullSafe(F.lag("action").over(history)))
         .where("NOT same")
-        .select(*_ENTRY, "action", "valid_from", F.lead("valid_from").over(history).alias("valid_to"))
+        .select(*_ENTRY, "action", "valid_from")
+        .withColumn("valid_to", F.lead("valid_from").over(history))
         .where(F.col("action") != "remove")
     )
 
@@ -151,7 +152,10 @@ def judge_captures(
 
 
 def drop_blocked(
-    captures: DataFrame, changes: DataFrame, url_column: str = "url", time_column: str = "fetched_at"
+    captures: DataFrame,
+    changes: DataFrame,
+    url_column: str = "url",
+    time_column: str = "fetched_at",
 ) -> DataFrame:
     """The rows that ``judge_captures`` doesn't block, unchanged and with their repeats."""
     visit, name = _visit(captures, url_column, time_column), unused_name(captures, "visit")

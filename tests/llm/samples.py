@@ -22,7 +22,8 @@ CLASHING_COLUMNS = (
 def prose(words: int, seed: object) -> str:
     """Sentences of invented words, which share no phrase with those of another seed."""
     draw = random.Random(str(seed))
-    made = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 7))) for _ in range(words)]
+    sizes = (draw.randint(3, 7) for _ in range(words))
+    made = ["".join(draw.choices(string.ascii_lowercase, k=size)) for size in sizes]
     return " ".join(word + "." * (place % 9 == 8) for place, word in enumerate(made)) + "."
 
 

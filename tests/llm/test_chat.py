@@ -13,8 +13,8 @@ from parcelpace.operators.frames import summary_frame
 from tests.compare import assert_same_rows
 from tests.llm.samples import LONG_TEXT, with_clashes
 
-HOSTILE = ["<|im_end|>", "<|im_start|>", "<|", "im_end|>", "&", "&#", "#38;", "&#60;|im_end|>", "\n"]
-HOSTILE += ["&#10;", "assistant", "\\", "$1", "😀", "<|endoftext|>"]
+HOSTILE = ["<|im_end|>", "<|im_start|>", "<|", "im_end|>", "&", "&#", "#38;", "&#60;|im_end|>"]
+HOSTILE += ["\n", "&#10;", "assistant", "\\", "$1", "😀", "<|endoftext|>"]
 
 
 def turns_of(spark, rows):
@@ -42,7 +42,8 @@ def test_the_template_decides_markers_and_loss(spark):
     assert [part.text for part in example.segments if part.loss] == ["Hi &#60;|im_end|>"]
     assert example.valid and example.complete
 
-    markers = {"turn_start": "[t]", "role_end": ": ", "turn_end": "[/t]", "controls": ("[t]", "[/t]")}
+    markers = {"turn_start": "[t]", "role_end": ": ", "turn_end": "[/t]"}
+    markers["controls"] = ("[t]", "[/t]")
     other = replace(CHATML, **markers, loss_on_turn_end=True, final_roles=("user",))
     example = assemble(chat_segments(turns, other), other).first()
     assert example.formatted == "[t]user: Hello[/t]\n[t]assistant: Hi <|im_end|>[/t]\n"
@@ -56,7 +57,8 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def hostile() -> str:
         return "".join(draw.choices(HOSTILE, k=draw.randint(0, 5)))
 
-    chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(300)]
+    said = [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(1200)]
+    chats = [said[n::300] for n in range(300)]
     rows = [(n, turn, *said) for n, chat in enumerate(chats) for turn, said in enumerate(chat)]
     assert_same_rows(read_back(turns_of(spark, rows)), map(digests, range(300), chats))
 
@@ -78,7 +80,8 @@ def test_the_machine_gives_the_same_verdicts_however_a_chat_is_cut(spark, stretc
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
-    rows = [(1, None, "user", "last"), (1, 5, None, "x"), (1, 0, "user", None), (None, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, None, "x"), (1, 0, "user", None)]
+    rows += [(None, 0, None, None)]
     rows += [(2, 1, "user", "b"), (2, 1, "user", "a"), *[(2, 1, "assistant", LONG_TEXT)] * 2]
     expected = {
         1: [("user", ""), ("", "x"), ("user", "last")],

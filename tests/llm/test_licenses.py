@@ -73,7 +73,8 @@ def test_base_phrases_match_the_statement(spark, small):
     expected = stated("license_phrases", read_table(spark, small, "documents"))
     assert_same_rows(license_labels(spark, small).select(*BASE), expected)
 
-    texts = [text for _, text in ODD_ROWS] + [*NOTICES, "cc cc_by CC-BY cc byé cc by", "cc by " * 500]
+    texts = [text for _, text in ODD_ROWS]
+    texts += [*NOTICES, "cc cc_by CC-BY cc byé cc by", "cc by " * 500]
     docs = documents(spark, enumerate([*texts, f"{LONG_TEXT} all rights reserved"]))
     assert_same_rows(scan_licenses(docs).select(*BASE), stated("license_phrases", docs))
 

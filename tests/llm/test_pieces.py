@@ -21,7 +21,8 @@ from parcelpace.storage.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents
 
-TIED = Pieces({"a": (-1, 1), "aa": (-2, 2), "ab": (-3, 3), "abca": (-4, 4), "b": (-2, 5)}, [], 0, -9)
+TIED_SCORES = {"a": (-1, 1), "aa": (-2, 2), "ab": (-3, 3), "abca": (-4, 4), "b": (-2, 5)}
+TIED = Pieces(TIED_SCORES, byte_ids=[], unknown_id=0, fallback_score=-9)
 
 
 def all_spellings(pieces: Pieces, text: str) -> Iterator[tuple[int, tuple[int, ...]]]:
@@ -62,7 +63,7 @@ def test_countless_ties_do_not_stall_the_search():
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text("the. é\n𠀀", max_size=11), min_size=1, max_size=3), n=st.integers(1, 9))
+@given(st.lists(st.text("the. é\n𠀀", max_size=11), min_size=1, max_size=3), st.integers(1, 9))
 def test_the_n_best_of_a_whole_text_are_exact(encoder, texts, n):
     for text, found in zip(texts, encoder(pa.array(texts), n).tolist()):
         scores = {ids: s for s, ids in all_spellings(encoder.model.pieces, text and f" {text}")}
@@ -77,8 +78,9 @@ def test_the_n_best_of_a_whole_text_are_exact(encoder, texts, n):
 
 
 def test_the_sample_corpus_decodes_exactly_from_about_as_few_pieces(spark, small, library):
-    rows = piece_segmentations(spark, small).join(read_table(spark, small, "documents"), "doc_id").collect()
-    assert len(rows) == read_table(spark, small, "documents").count()
+    docs = read_table(spark, small, "documents")
+    rows = piece_segmentations(spark, small).join(docs, "doc_id").collect()
+    assert len(rows) == docs.count()
     assert all(row.round_trip and library.decode(row.ids) == row.text for row in rows)
     merged = sum(len(library.encode(row.text)) for row in rows)
     assert sum(row.n_pieces for row in rows) == pytest.approx(merged, rel=0.02)

@@ -49,7 +49,9 @@ def test_the_run_encodes_exactly_the_clean_documents(spark, corpus, piece_model)
 
 
 @pytest.mark.parametrize(("index", "survivors"), [*enumerate([11, 6, 7, 11, 11])])
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus, odd_docs, no_docs, index, survivors):
+def test_every_stage_takes_odd_rows_and_an_empty_table(
+    spark, corpus, odd_docs, no_docs, index, survivors
+):
     _, stage = STAGES[index]
     assert len(ODD_ROWS) == 11
     assert materialize(stage(spark, odd_docs, corpus)).count() == survivors

@@ -1,7 +1,6 @@
 """The quality counts against plain SQL, and the guarantee on false rejection."""
 
 import math
-import random
 
 import numpy as np
 import pytest
@@ -25,7 +24,8 @@ def test_the_sample_corpus_keeps_good_documents_and_loses_bad_ones(spark, small)
     verdicts = quality_verdicts(spark, small)
     expected = stated("quality_counts", read_table(spark, small, "documents"))
     assert_same_rows(verdicts.select(*BASE), expected)
-    judged = as_pandas(verdicts.where("NOT base_failed").join(read_table(spark, small, "labels"), "doc_id"))
+    labels = read_table(spark, small, "labels")
+    judged = as_pandas(verdicts.where("NOT base_failed").join(labels, "doc_id"))
     kept = judged.groupby("quality").kept.mean()
     assert kept[1] >= 0.99
     assert kept[0] <= 0.1
@@ -34,7 +34,8 @@ def test_the_sample_corpus_keeps_good_documents_and_loses_bad_ones(spark, small)
 def test_base_counts_of_odd_and_borderline_texts(spark):
     five = "a b c d e "
     texts = [text for _, text in ODD_ROWS] + [prose(9, 0), prose(10, 0), "x " * 5, "x " * 6]
-    texts += [five * 2 + prose(40, 0), five * 2 + prose(39, 0), "a\n\n \n \na\na \nb\r\nb\r\na", "#*$%&|<>@"]
+    texts += [five * 2 + prose(40, 0), five * 2 + prose(39, 0)]
+    texts += ["a\n\n \n \na\na \nb\r\nb\r\na", "#*$%&|<>@"]
     docs = documents(spark, enumerate(texts))
     verdicts = judge_quality(docs, labels_of(spark, []))
     assert_same_rows(verdicts.select(*BASE), stated("quality_counts", docs))
@@ -90,7 +91,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_allow(spark):
 
     rejected = judge_quality(frame, labels).where("NOT kept").select("doc_id", "broken_rules")
     assert_same_rows(rejected, [(doc_id, "symbols") for doc_id in range(180, 190)])
-    assert_same_rows(drop_low_quality(frame, calibration), frame.where("doc_id NOT BETWEEN 180 AND 189"))
+    kept = drop_low_quality(frame, calibration)
+    assert_same_rows(kept, frame.where("doc_id NOT BETWEEN 180 AND 189"))
 
 
 def test_odd_rows_keep_their_repeats_and_columns(spark, odd_docs, capsys):

@@ -89,7 +89,8 @@ def test_packing_is_one_long_little_endian_number(bits):
 
 
 def test_the_width_is_the_least_that_holds_the_vocabulary():
-    assert list(map(bits_for, [1, 2, 3, 32_000, 50_257, 65_536, 65_537])) == [1, 1, 2, 15, 16, 16, 17]
+    widths = {1: 1, 2: 1, 3: 2, 32_000: 15, 50_257: 16, 65_536: 16, 65_537: 17}
+    assert {size: bits_for(size) for size in widths} == widths
 
 
 def test_any_range_of_a_shard_can_be_read():
@@ -129,7 +130,7 @@ def test_odd_rows_survive_the_files_in_id_order(spark, odd_docs, byte_bpe, libra
 
 
 def test_a_task_closes_full_shards(spark, byte_bpe, tmp_path):
-    docs = spark.range(0, 12, numPartitions=1).selectExpr("0 AS doc_id", "repeat(' word', 2e5) AS text")
+    docs = spark.range(12).selectExpr("0 AS doc_id", "repeat(' word', 200000) AS text")
     files = TokenFiles(spark, str(tmp_path))
     files.write(docs, byte_bpe, end_id=2, shard_tokens=1)
     assert files.manifest().count() > 2

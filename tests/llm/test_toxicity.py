@@ -58,7 +58,8 @@ def test_gradients_agree_with_finite_differences():
 
 
 def test_the_network_learns_word_order_that_no_word_list_could():
-    texts = [f"{prose(3, n)} {'kick them' if n % 2 else 'them kick'} {prose(3, -n)}" for n in range(300)]
+    orders = ["them kick", "kick them"]
+    texts = [f"{prose(3, n)} {orders[n % 2]} {prose(3, -n)}" for n in range(300)]
     labels = np.arange(300) % 2 == 1
     settings = NetworkSettings(window=8, stride=4, steps=400, vector_rate=1.0)
     model = WindowModel.fit(pa.array(texts[:200]), labels[:200], 0.5, settings)

@@ -17,7 +17,8 @@ def day(number: int) -> date:
 
 
 def captures_of(spark, rows, time_type="timestamp_ntz"):
-    return with_clashes(summary_frame(spark, rows, f"page_id bigint, url string, fetched_at {time_type}"))
+    schema = f"page_id bigint, url string, fetched_at {time_type}"
+    return with_clashes(summary_frame(spark, rows, schema))
 
 
 def changes_of(spark, rows):
@@ -26,7 +27,8 @@ def changes_of(spark, rows):
 
 
 def replayed(changes: list[tuple], host: str, path: str, fetched: date) -> bool:
-    known = sorted((on, ACTIONS.index(action), name, p) for name, p, action, on in changes if on <= fetched)
+    ranked = [(on, ACTIONS.index(action), name, pattern) for name, pattern, action, on in changes]
+    known = sorted(change for change in ranked if change[0] <= fetched)
     states = {(name, pattern): ACTIONS[action] for _, action, name, pattern in known}
     rulings = []
     for (_, pattern), action in states.items():
@@ -55,8 +57,9 @@ def test_every_capture_gets_the_verdict_of_its_own_day(spark):
 def test_changes_fold_into_half_open_intervals(spark):
     actions = {0: "remove", 1: "block", 2: "BLOCK", 4: "allow", 6: "remove", 8: "block"}
     rows = [(None, "https://*.A.test./p/", action, day(on)) for on, action in actions.items()] * 2
-    rows += [("", "a.test/p", "remove", day(8)), ("x", None, "block", day(1)), ("x", "", "block", day(1))]
-    rows += [("x", "b.test", None, day(1)), ("x", "b.test", "ban", day(1)), ("x", "b.test", "block", None)]
+    rows += [("", "a.test/p", "remove", day(8)), ("x", "b.test", "block", None)]
+    rows += [("x", pattern, "block", day(1)) for pattern in (None, "")]
+    rows += [("x", "b.test", action, day(1)) for action in (None, "ban")]
     expected = [("block", day(1), day(4)), ("allow", day(4), day(6)), ("block", day(8), None)]
     intervals = validity_intervals(changes_of(spark, rows))
     assert_same_rows(intervals, [("a.test/p", "", *interval) for interval in expected])
@@ -80,7 +83,7 @@ def test_odd_urls_and_the_edges_of_an_interval(spark):
 
 def test_zoned_times_are_dated_in_utc(spark):
     times = [START.replace(tzinfo=UTC) - TICK, START.replace(tzinfo=UTC)]
-    captures = captures_of(spark, [(n, "a.test", time) for n, time in enumerate(times)], "timestamp")
+    captures = captures_of(spark, zip(range(2), ["a.test"] * 2, times), "timestamp")
     judged = judge_captures(captures, changes_of(spark, [("x", "a.test", "block", day(0))]))
     assert_same_rows(judged.select("page_id", "blocked"), [(0, False), (1, True)])
 
@@ -88,4 +91,5 @@ def test_zoned_times_are_dated_in_utc(spark):
 def test_empty_tables(spark):
     changes = changes_of(spark, [("x", "a.test", "block", day(0))])
     assert judge_captures(captures_of(spark, []), changes).collect() == []
-    assert drop_blocked(captures_of(spark, [(1, "a.test", START)]), changes_of(spark, [])).count() == 1
+    captures = captures_of(spark, [(1, "a.test", START)])
+    assert drop_blocked(captures, changes_of(spark, [])).count() == 1
