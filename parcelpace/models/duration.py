@@ -2,12 +2,12 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import summary_frame
 from parcelpace.plans import training
 from parcelpace.plans.demand import open_volume, volume_by_area
-from parcelpace.plans.training import AREA_DAY_KEY, FEATURES, LABEL
+from parcelpace.plans.training import AREA_DAY_KEY, FEATURES, LABEL, OWN_NAMES, ColumnNames
 from parcelpace.settings import DEFAULTS, ModelSettings, Settings
 from parcelpace.sources.tables import Source
 from parcelpace.storage.scratch import materialize
@@ -27,33 +27,38 @@ from parcelpace.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 PREDICTION = "predicted_seconds"
-# A resample of fewer rows can come out empty, and its tree would then predict 0.
-_MIN_ROWS_TO_RESAMPLE = 25
 
 # Takes the rows to fit and the held-out rows, as ``features`` and ``label``.
 Learner = Callable[[DataFrame, DataFrame, ModelSettings], Model]
 
 
 def grow_forest(fitted: DataFrame, held_out: DataFrame, settings: ModelSettings) -> Model:
-    """The alternative learner, a random forest, which has no use for the held-out rows."""
-    return RandomForestRegressor(
+    """The alternative learner, a random forest, which has no use for the held-out rows.
+
+    The trees learn deviations from the median label. One whose resample of very few rows comes out
+    empty thus votes for that median, and can't pull a prediction out of the labels' range.
+    """
+    median = fitted.agg(F.percentile_approx("label", 0.5)).first()[0]
+    forest = RandomForestRegressor(
+        predictionCol="deviation",
         numTrees=settings.forest_trees,
         maxDepth=settings.forest_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=settings.forest_leaf_rows,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
-        bootstrap=fitted.count() >= _MIN_ROWS_TO_RESAMPLE,
         seed=settings.seed,
-    ).fit(fitted)
+    ).fit(fitted.withColumn("label", F.col("label") - median))
+    restored = f"SELECT *, deviation + double('{median}') AS prediction FROM __THIS__"
+    return PipelineModel([forest, SQLTransformer(statement=restored)])
 
 
 def _with_features(encoded: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(encoded)
 
 
-def examples(encoded: DataFrame, count: int) -> DataFrame:
+def examples(encoded: DataFrame, count: int, key: Sequence[str] = AREA_DAY_KEY) -> DataFrame:
     """``count`` training rows as the ``features`` and ``label`` that a learner takes."""
-    rows = _with_features(for_learning(encoded, count, AREA_DAY_KEY))
+    rows = _with_features(for_learning(encoded, count, key))
     return rows.select("features", F.col(LABEL).cast("double").alias("label"))
 
 
@@ -80,18 +85,19 @@ class DurationModel:
         scored = self.regressor.transform(_with_features(encoded))
         return scored.select(*encoded.columns, F.col("prediction").alias(PREDICTION))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, names: ColumnNames = OWN_NAMES) -> DataFrame:
         """Add ``predicted_seconds``, dropping the rows of unknown areas and weekdays."""
-        encoded = training.encode(rows, self.dictionaries)
-        return self.predict_encoded(encoded).select(*rows.columns, PREDICTION)
+        inputs = rows.select(F.struct("*").alias("given"), *names.inputs())
+        encoded = training.encode(inputs, self.dictionaries)
+        return self.predict_encoded(encoded).select("given.*", PREDICTION)
 
-    def score(self, volume: DataFrame) -> DataFrame:
-        """Add total and per-parcel seconds to the ``deliveries`` of each known area and day."""
+    def score(self, volume: DataFrame, names: ColumnNames = OWN_NAMES) -> DataFrame:
+        """Add total and per-parcel seconds to the volume of each known area and weekday."""
         total = F.col(PREDICTION)
-        return self.predict(volume).select(
+        return self.predict(volume, names).select(
             *volume.columns,
             total.alias("predicted_deliveries_time"),
-            F.try_divide(total, "deliveries").alias("predicted_time_per_delivery"),
+            F.try_divide(total, names.volume).alias("predicted_time_per_delivery"),
         )
 
     def save(self, path: str) -> None:
@@ -145,28 +151,60 @@ def _measure(scored: DataFrame) -> Metrics:
     )
 
 
-def train(rollup: DataFrame, settings: Settings = DEFAULTS, learner: Learner = boost) -> Fit:
-    """Screen and encode area-day totals, fit on four fifths of them and measure on the rest.
-
-    Raises:
-        EmptyTrainingSetError: If no row is left to fit.
-    """
-    rows, dictionaries = training.training_rows(rollup, settings)
-    rows = materialize(training.mark_holdout(rows, settings.model.seed))
+def _fit(
+    rows: DataFrame,
+    dictionaries: StringIndexerModel,
+    key: Sequence[str],
+    settings: ModelSettings,
+    learner: Learner,
+) -> Fit:
+    rows = materialize(training.mark_holdout(rows, settings.seed, key))
     sizes = dict(rows.groupBy("held_out").count().collect())
     if False not in sizes:
         raise EmptyTrainingSetError(
-            f"No row is left to fit: {sum(sizes.values())} area-days have more than"
-            f" {settings.volume_threshold} deliveries and pass the fences, and 2 are needed"
+            f"No row is left to fit: {sum(sizes.values())} rows remain after cleaning,"
+            " and 2 are needed"
         )
-    fitted = examples(rows.where("NOT held_out"), sizes[False])
-    held_out = examples(rows.where("held_out"), sizes[True])
-    model = DurationModel(dictionaries, learner(fitted, held_out, settings.model))
+    fitted = examples(rows.where("NOT held_out"), sizes[False], key)
+    held_out = examples(rows.where("held_out"), sizes[True], key)
+    model = DurationModel(dictionaries, learner(fitted, held_out, settings))
     metrics = _measure(model.predict_encoded(rows))
     log.info("Trained the duration model: hold-out RMSE %.3f, R2 %s", metrics.rmse, metrics.r2)
     return Fit(model, rows, metrics)
 
 
+def train(
+    rollup: DataFrame,
+    settings: Settings = DEFAULTS,
+    learner: Learner = boost,
+    names: ColumnNames = OWN_NAMES,
+) -> Fit:
+    """Screen and encode area-day totals, fit on four fifths of them and measure on the rest.
+
+    Raises:
+        EmptyTrainingSetError: If the volume threshold and the fences leave no row to fit.
+    """
+    rows, dictionaries = training.training_rows(rollup.select(*names.examples()), settings)
+    return _fit(rows, dictionaries, AREA_DAY_KEY, settings.model, learner)
+
+
+def train_unscreened(
+    table: DataFrame,
+    key: Sequence[str],
+    settings: ModelSettings,
+    learner: Learner = boost,
+    names: ColumnNames = OWN_NAMES,
+) -> Fit:
+    """Like ``train``, on every row of any stored table that lacks none of the named columns.
+
+    Args:
+        key: The columns of ``table`` that tell its rows apart.
+    """
+    rows = table.dropna(subset=list(names)).select(F.struct(*key).alias("key"), *names.examples())
+    dictionaries = training.fit_dictionaries(rows)
+    return _fit(training.encode(rows, dictionaries), dictionaries, ["key"], settings, learner)
+
+
 def fit_duration_model(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, learner: Learner = boost
 ) -> Fit:

@@ -1,6 +1,7 @@
 """From the service history to the rows that the duration model learns from."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,28 @@ LABEL = "deliveries_seconds"
 HOLDOUT_SHARE = 0.2
 
 
+class ColumnNames(NamedTuple):
+    """What a caller's table calls the columns that the duration model works with."""
+
+    volume: str = "deliveries"
+    time: str = LABEL
+    date: str = "date"
+    area: str = "area"
+    weekday: str = "day"
+
+    def inputs(self) -> list[Column]:
+        """The columns that a prediction depends on, under the library's names."""
+        own = {"area": self.area, "day": self.weekday, "deliveries": self.volume}
+        return [F.col(theirs).alias(ours) for ours, theirs in own.items()]
+
+    def examples(self) -> list[Column]:
+        """The columns that training needs, under the library's names."""
+        return [F.col(self.date).alias("date"), *self.inputs(), F.col(self.time).alias(LABEL)]
+
+
+OWN_NAMES = ColumnNames()
+
+
 def roll_up(history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up a service history per date and area, leaving out split driver-days."""
     return (
@@ -101,12 +124,12 @@ def training_rows(
     return rows, dictionaries
 
 
-def mark_holdout(rows: DataFrame, seed: int) -> DataFrame:
-    """Set ``held_out`` on a fifth of the area-days, rounded up, chosen by ``seed``.
+def mark_holdout(rows: DataFrame, seed: int, key: Sequence[str] = AREA_DAY_KEY) -> DataFrame:
+    """Set ``held_out`` on a fifth of the rows, rounded up, chosen by ``seed`` and a unique ``key``.
 
     That is exactly how many distinct draws lie at or below their own 20% quantile.
     """
-    draw = uniform(seed, "holdout", *AREA_DAY_KEY)
+    draw = uniform(seed, "holdout", *key)
     cut = exact_quantiles(rows, draw, {"cut": HOLDOUT_SHARE})
     return attach(rows, cut).select(*rows.columns, (draw <= F.col("cut")).alias("held_out"))
 

@@ -15,30 +15,38 @@ class ModelSettings:
     Attributes:
         learning_rate: The weight of each boosted tree.
         max_trees: Boosting never goes beyond this many trees.
-        patience: Boosting ends once this many trees in a row bring no improvement.
-        min_improvement: The share by which hold-out RMSE must fall to count as improved.
+        patience: Boosting ends once this many trees in a row don't lower the hold-out error at all.
         max_leaves: Boosted trees grow to the greatest depth that keeps within this many leaves.
-        min_leaf_rows: The fewest rows in a leaf.
+        min_leaf_rows: The fewest rows in a leaf of a boosted tree.
+        row_share: The share of the rows that each boosted tree is grown on.
+        column_share: The share of the features, rounded up, that each of its splits may use.
+        min_gain: The least fall in a node's variance of the gradient for which it is split.
         max_bins: The most distinct values of a feature that trees tell apart.
         forest_trees: The size of the alternative model, a random forest.
-        forest_depth: The depth of its trees.
+        forest_depth: The depth of its trees, by default the greatest that Spark allows.
+        forest_leaf_rows: The fewest rows in one of its leaves.
         seed: For the hold-out split and every other random choice.
     """
 
     learning_rate: float = 0.03
     max_trees: int = 3000
     patience: int = 100
-    min_improvement: float = 0.03
     max_leaves: int = 63
     min_leaf_rows: int = 10
+    row_share: float = 1.0
+    column_share: float = 1.0
+    min_gain: float = 0.0
     max_bins: int = 255
     forest_trees: int = 100
-    forest_depth: int = 8
+    forest_depth: int = 30
+    forest_leaf_rows: int = 1
     seed: int = 42
 
     def __post_init__(self) -> None:
         if min(self.max_trees, self.patience, self.max_leaves, self.min_leaf_rows) < 1:
             raise ValueError("max_trees, patience, max_leaves and min_leaf_rows must be positive")
+        if not (0 < self.row_share <= 1 and 0 < self.column_share <= 1):
+            raise ValueError("row_share and column_share must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -84,6 +92,11 @@ class Settings:
         values = {name: tuple(v) if isinstance(v, list) else v for name, v in rules.items()}
         return cls(run_time, **{**values, "model": ModelSettings(**rules.get("model", {}))})
 
+    @property
+    def run_name(self) -> str:
+        """The run time as part of a folder name."""
+        return f"{self.run_time:%Y%m%dT%H%M%S}"
+
     @property
     def run_date(self) -> date:
         """The local date of the run, which is also the last date of the histories."""
