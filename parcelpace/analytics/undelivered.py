@@ -39,7 +39,8 @@ def redelivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """What becomes of parcels after a failed attempt, per area.
 
     The histories ignore these parcels, so an area that redelivers many on later days has less
-    room for new ones than its capacity says.
+    room for new ones than its capacity says. A parcel whose first completion lies before its first
+    failure recovered from nothing, and is counted apart.
     """
     sources = open_sources(spark, source)
     days = F.datediff(clock.local_date("completed_at"), clock.local_date("failed_at"))
@@ -47,14 +48,15 @@ def redelivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
         timed_parcels(sources)
         .where("departed_at IS NOT NULL")
         .join(served_areas(sources), "sector_id")
-        .withColumn("days", days)
+        .withColumn("days", F.when(F.col("completed_at") >= F.col("failed_at"), days))
         .groupBy("area")
         .agg(
             F.expr("count(*) AS parcels"),
             F.expr("count(failed_at) AS failed"),
-            F.expr("count_if(days <= 0) AS recovered_same_day"),
+            F.expr("count_if(days = 0) AS recovered_same_day"),
             F.expr("count_if(days > 0) AS recovered_later"),
-            F.expr("count(failed_at) - count(days) AS unrecovered"),
+            F.expr("count(failed_at) FILTER (WHERE completed_at IS NULL) AS unrecovered"),
+            F.expr("count_if(completed_at < failed_at) AS completed_before_failure"),
             F.expr("avg(days) FILTER (WHERE days > 0) AS mean_days_later"),
         )
     )

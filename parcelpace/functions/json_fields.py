@@ -3,22 +3,28 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_METADATA = "struct<delivery_date: string>"
 _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
-def _parse(text: Column, schema: str) -> Column:
-    """Parse ``text`` as the first of two array elements.
+class _Shape(NamedTuple):
+    """A type to read JSON as, and how a string is written into a value of it and read from one."""
 
-    Spark stops reading after the first JSON value. Requiring a second element makes it read to
-    the end, so trailing junk counts as invalid.
-    """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT)
+    schema: str
+    template: str
+    content: Callable[[Column], Column]
+
+
+_ANYTHING = _Shape("string", '"%d"', lambda value: value)
+_METADATA = _Shape(
+    "struct<delivery_date: string>", '{"delivery_date":"%d"}', lambda value: value["delivery_date"]
+)
+_LIST = _Shape("array<string>", '["%d"]', lambda value: F.get(value, 0))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -26,12 +32,21 @@ def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _is_valid(parsed: Column) -> Column:
-    return F.array_size(parsed).eqNullSafe(2)
+def _parse(text: Column, shape: _Shape) -> Column:
+    """A struct with the ``value`` that all of ``text`` spells, or null if it spells none.
+
+    Spark stops reading after the first JSON value. So the text is put in an array before a marker,
+    which must be read too. The marker is a hash of the text, so the text can't supply it itself.
+    """
+    marker = F.xxhash64(text).cast("string")
+    before, after = map(F.lit, f",{shape.template}]".split("%d"))
+    wrapped = F.concat(F.lit("["), text, before, marker, after)
 
+    def checked(pair: Column) -> Column:
+        reached_end = shape.content(F.get(pair, 1)) == marker
+        return F.when(reached_end, F.struct(F.get(pair, 0).alias("value")))
 
-def _value(parsed: Column) -> Column:
-    return F.when(_is_valid(parsed), parsed[0])
+    return _bind(F.from_json(wrapped, f"array<{shape.schema}>", _STRICT), checked)
 
 
 def requested_among(metadata: Column, days: Sequence[date]) -> Column:
@@ -39,7 +54,7 @@ def requested_among(metadata: Column, days: Sequence[date]) -> Column:
     spellings = [day.strftime("%Y%m%d") for day in days]
     # Only text holding the digits they share, or a digit written as an escape, is worth parsing.
     may_match = metadata.contains(commonprefix(spellings)) | metadata.contains("\\u003")
-    text = _bind(_parse(metadata, _METADATA), _value)["delivery_date"]
+    text = _parse(metadata, _METADATA)["value"]["delivery_date"]
     by_spelling = F.map_from_arrays(F.lit(spellings), F.lit(list(days)))
     return F.when(may_match, F.try_element_at(by_spelling, text))
 
@@ -51,12 +66,12 @@ def with_delivery_date(orders: DataFrame) -> DataFrame:
     'dated' order has a date.
     """
     metadata, parsed = F.col("metadata"), F.col("parsed")
-    text = _value(parsed)["delivery_date"]
+    text = parsed["value"]["delivery_date"]
     parts = [text.substr(1, 4), text.substr(5, 2), text.substr(7, 2)]
     dashed = F.when(text.rlike(_COMPACT_DATE), F.concat_ws("-", *parts))
     state = (
         F.when(metadata.isNull(), "no_metadata")
-        .when(~_is_valid(parsed) & ~_is_valid(_parse(metadata, "string")), "invalid_json")
+        .when(parsed.isNull() & _parse(metadata, _ANYTHING).isNull(), "invalid_json")
         .when(text.isNull(), "absent")
         .when(F.col("delivery_date").isNotNull(), "dated")
         .otherwise("unreadable")
@@ -71,9 +86,7 @@ def with_delivery_date(orders: DataFrame) -> DataFrame:
 
 
 def _as_id(element: Column) -> Column:
-    kind, text = F.schema_of_variant(element), element.try_cast("string")
-    is_id = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A[0-9]+\z"))
-    return F.when(is_id, text.try_cast("bigint"))
+    return F.when(element.rlike(r"\A-?[0-9]+\z"), element.try_cast("bigint"))
 
 
 def sector_ids(sector_list: Column) -> Column:
@@ -81,7 +94,9 @@ def sector_ids(sector_list: Column) -> Column:
 
     An element that is neither an integer nor a string of digits becomes null in its place.
     """
-    return F.transform(_bind(_parse(sector_list, "array<variant>"), _value), _as_id)
+    # Elements are read as text, which would make the string "-4" look like the integer -4.
+    unambiguous = F.replace(sector_list, F.lit('"-'), F.lit('"minus'))
+    return F.transform(_parse(unambiguous, _LIST)["value"], _as_id)
 
 
 def main_sector_id(sector_list: Column) -> Column:

@@ -64,6 +64,9 @@ def test_delivery_date_states(spark):
         '{"delivery_date": "20240615"': "invalid_json",
         '{"delivery_date": "20240615"} x': "invalid_json",
         "{'delivery_date': '20240615'}": "invalid_json",
+        '{"delivery_date":"20240615"},{}] junk': "invalid_json",
+        '{"delivery_date":"20240615"},null]': "invalid_json",
+        "1,2]": "invalid_json",
         "null": "absent",
         "7": "absent",
         '[{"delivery_date": "20240615"}]': "absent",
@@ -96,6 +99,7 @@ def test_requested_date_needs_valid_json_and_the_exact_digits(spark):
         '{"delivery_date": "20240614", "note": "20240615"}': None,
         '{"delivery_date": " 20240615"}': None,
         '{"delivery_date": "20240615", "chan': None,
+        '{"delivery_date":"20240615"},{}] junk': None,
         None: None,
     }
     requested = json_fields.requested_among(F.col("x"), [day])
@@ -110,6 +114,8 @@ def test_sector_ids_keep_the_place_of_other_elements(spark):
         "[]": [],
         "[1, 2": None,
         "[1] 2": None,
+        "[101],[2]]": None,
+        '[101,{"a":1,"a":2},-4,"1\\u0032"]': [101, None, -4, 12],
         '{"0": 1}': None,
         "12": None,
         None: None,
