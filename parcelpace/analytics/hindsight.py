@@ -1,5 +1,7 @@
 """Past capacity reports in hindsight: whether they held, and how they have moved."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,25 +9,22 @@ from parcelpace.functions import clock
 from parcelpace.jobs.backfill import BACKFILL_DAYS, past_capacity
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import sums
+from parcelpace.operators.lookup import key_ranges
 from parcelpace.plans.parcels import departed_parcels, is_own_driver, served_areas
 from parcelpace.settings import DEFAULTS, Settings
-from parcelpace.sources.tables import Source, open_sources
+from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize
 
 
-def capacity_outcomes(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days: int = BACKFILL_DAYS
-) -> DataFrame:
-    """The same-day rate of rounds within and above the capacity reported at noon that day.
+def driven_rounds(sources: Sources, first: date, last: date, settings: Settings) -> DataFrame:
+    """Each driver's ``parcels`` and ``same_day`` deliveries per area, for a range of run dates.
 
-    This is the test of the whole method: rounds above capacity should do clearly worse. There is
-    a row per recent date and side. Areas that had no positive capacity are left out.
+    Only the id ranges that have a departure on those dates are read for their earliest times.
     """
-    sources = open_sources(spark, source)
-    dates = clock.dates_from(settings.run_date - days * clock.DAY, settings.run_date - clock.DAY)
-    rounds = (
+    ids = sources.scans.where(clock.on_local_dates("departed_at", first, last))
+    return (
         departed_parcels(sources)
-        .where(F.col("date").between(dates[0], dates[-1]))
+        .where(key_ranges(ids, "parcel_id") & F.col("date").between(first, last))
         .join(served_areas(sources), "sector_id")
         .groupBy(F.col("date").alias("run_date"), "area", "container_id")
         .agg(F.count("*").alias("parcels"), F.count_if("same_day").alias("same_day"))
@@ -33,10 +32,38 @@ def capacity_outcomes(
         .groupBy("run_date", "area", "user_id")
         .agg(*sums("parcels", "same_day"))
     )
+
+
+def _reports_of(
+    sources: Sources, dates: list[date], settings: Settings, published: DataFrame | None
+) -> DataFrame:
+    if published is None:
+        return past_capacity(sources, dates, settings)
+    return published.where(F.col("run_date").isin(dates))
+
+
+def capacity_outcomes(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    days: int = BACKFILL_DAYS,
+    published: DataFrame | None = None,
+) -> DataFrame:
+    """The same-day rate of rounds within and above the capacity reported at noon that day.
+
+    This is the test of the whole method: rounds above capacity should do clearly worse. There is
+    a row per recent date and side. Areas that had no positive capacity are left out.
+
+    Args:
+        published: The reports as they went out, with their ``run_date``. Without them, reports are
+            rebuilt at the observed pace, which can differ by a few parcels from the model's.
+    """
+    sources = open_sources(spark, source)
+    dates = clock.dates_from(settings.run_date - days * clock.DAY, settings.run_date - clock.DAY)
     driven, reports = run_concurrently(
         spark,
-        lambda: materialize(rounds),
-        lambda: materialize(past_capacity(sources, dates, settings)),
+        lambda: materialize(driven_rounds(sources, dates[0], dates[-1], settings)),
+        lambda: materialize(_reports_of(sources, dates, settings, published)),
     )
     return (
         driven.join(reports.where("max_shipping > 0"), ["run_date", "area"])
@@ -47,15 +74,21 @@ def capacity_outcomes(
 
 
 def capacity_changes(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    published: DataFrame | None = None,
 ) -> DataFrame:
     """Tonight's capacity against that of a week ago, to catch surprises before routes are cut.
 
     The two effects divide the unrounded change, in parcels, between a different available time
     and a different pace. They are null unless the area had a pace in both reports.
+
+    Args:
+        published: As for ``capacity_outcomes``; by default both reports use the observed pace.
     """
     dates = [settings.run_date - 7 * clock.DAY, settings.run_date]
-    reports = past_capacity(open_sources(spark, source), dates, settings)
+    reports = _reports_of(open_sources(spark, source), dates, settings, published)
 
     def then_and_now(name: str) -> list[Column]:
         return [F.max(F.when(F.col("run_date") == day, F.col(name))) for day in dates]

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from parcelpace.storage.scratch import materialize
 
+_COPIES_PER_CHUNK = 4_096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -60,3 +62,17 @@ def sums(*names: str) -> list[Column]:
 def each_of_range(first: Column, end: Column) -> Column:
     """One row for each integer from ``first`` up to but excluding ``end``, possibly none."""
     return F.explode(F.when(first < end, F.sequence(first, end - 1)))
+
+
+def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
+    """Repeat each row as often as ``copies`` says, counting from 0 in a new column ``number``.
+
+    A row's copies are made in chunks by many tasks. Their number is fixed, since Spark would judge
+    the few rows before the expansion too small to need more than one.
+    """
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    firsts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))
+    chunks = rows.where(F.col(copies) > 0).withColumn(number, F.explode(firsts))
+    end = F.least(F.col(number) + _COPIES_PER_CHUNK, F.col(copies))
+    spread = chunks.repartition(tasks, *chunks.columns)
+    return spread.withColumn(number, each_of_range(F.col(number), end))

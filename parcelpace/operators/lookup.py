@@ -1,9 +1,12 @@
-"""A many-to-one join that reads only the keys in range and spreads out crowded ones.
+"""A many-to-one join that reads only the key ranges in use and spreads out crowded ones.
 
 Spark finds a skewed join partition by its compressed size. Copies of one row compress to almost
 nothing, so millions of them pass unnoticed into a single task. This join counts rows instead.
 """
 
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +15,14 @@ from pyspark.sql import functions as F
 _BUCKETS = 16_384
 # All crowded buckets together get at most this many salts, which bounds the growth of the table.
 _SALTS = 4_096
+_ROWS_PER_SALT = 10_000
+# Keys within about 0.05% of each other share a cell, so all 64-bit keys fall in 180,000 cells.
+_CELLS_PER_LOG_UNIT = 2_048
+_MOST_RANGES = 16
 
 
 class _Keys(NamedTuple):
-    low: int | None
-    high: int | None
+    in_use: Column
     salts_by_bucket: dict[int, int]
 
 
@@ -24,26 +30,53 @@ def _bucket(key: str) -> Column:
     return F.pmod(F.hash(key), _BUCKETS)
 
 
+def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
+    """A condition that holds within all the sorted spans, and not in the widest gaps between."""
+    if not spans:
+        return F.lit(False)
+    gaps = [(below, above) for (_, below), (above, _) in pairwise(spans)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    edges = [spans[0][0], *(edge for gap in sorted(widest) for edge in gap), spans[-1][1]]
+    return reduce(or_, map(F.col(key).between, edges[::2], edges[1::2]))
+
+
 def _measure(rows: DataFrame, key: str, rows_per_salt: int) -> _Keys:
-    buckets = rows.groupBy(_bucket(key).alias("bucket")).agg(
+    scale = F.signum(key) * F.log1p(F.abs(F.col(key).cast("double")))
+    keyed = rows.select(
+        key, _bucket(key).alias("bucket"), F.floor(scale * _CELLS_PER_LOG_UNIT).alias("cell")
+    )
+    groups = keyed.groupingSets([["bucket"], ["cell"]], "bucket", "cell").agg(
         F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high")
     )
-    large = F.collect_list(F.when(F.col("size") > rows_per_salt, F.struct("bucket", "size")))
-    low, high, sizes = buckets.agg(F.min("low"), F.max("high"), large).first()
+    is_large = F.isnotnull("bucket") & (F.col("size") > rows_per_salt)
+    spans, sizes = groups.agg(
+        F.collect_list(F.when(F.isnotnull("cell"), F.struct("low", "high"))),
+        F.collect_list(F.when(is_large, F.struct("bucket", "size"))),
+    ).first()
     per_salt = max(rows_per_salt, sum(size for _, size in sizes) // _SALTS)
     salts = {bucket: size // per_salt for bucket, size in sizes if size >= 2 * per_salt}
-    return _Keys(low, high, salts)
+    return _Keys(_covering(key, sorted(spans)), salts)
+
+
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition that all integer keys of ``rows`` meet, and that prunes another table's files."""
+    return _measure(rows, key, _ROWS_PER_SALT).in_use
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 10_000
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` in which the integer ``key`` is unique.
 
-    A first pass over the keys of ``rows`` finds their range and counts them in hash buckets. The
-    range reaches the table's file scan, so where ids rise with time, recent rows read only recent
-    files. The rows of a crowded bucket are dealt out over several salts, and its part of the table
-    is repeated for each. The result is that of the plain join.
+    A first pass over the keys of ``rows`` finds the ranges they occupy and counts them in hash
+    buckets. The ranges reach the table's file scan, so where ids rise with time, recent rows read
+    only recent files, and a stray old id adds just its own. The rows of a crowded bucket are dealt
+    out over several salts, and its part of the table is repeated for each. The result is that of
+    the plain join.
 
     ``rows`` should come straight from files. That keeps the first pass cheap, and makes a retried
     task deal its rows out the same way.
@@ -53,7 +86,7 @@ def lookup(
         rows_per_salt: No bucket is cut into smaller parts than this.
     """
     keys = _measure(rows, key, rows_per_salt)
-    table = table.where(F.col(key).between(keys.low, keys.high))
+    table = table.where(keys.in_use)
     if not keys.salts_by_bucket:
         return rows.join(table, key, how)
     buckets, counts = zip(*keys.salts_by_bucket.items())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.json_fields import main_sector_id
 from parcelpace.functions.text import dispatch_spelling
+from parcelpace.operators.frames import repeat_rows, sums
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.tables import Source, Sources, open_sources
 
@@ -18,6 +19,7 @@ OFFROAD_SHIFT = "OFFROAD"
 BLUE_SHIFT = "BLUE"
 
 SCHEDULE_COLUMNS = ("date", "type", "code", "dispatch_status", "fullname", "area")
+COPIES = "copies"
 
 
 def standing_dispatches(dispatches: DataFrame, sources: Sources) -> DataFrame:
@@ -39,13 +41,16 @@ def _in_main_sector(dispatches: DataFrame, sources: Sources, dates: Sequence[dat
     )
 
 
-def scheduled_riders(sources: Sources, dates: Sequence[date]) -> DataFrame:
+def scheduled_riders(sources: Sources, dates: Sequence[date], by: Sequence[str] = ()) -> DataFrame:
     """The riders behind the driver schedules of some dates, by ``user_id`` in place of a name.
 
     Repeated dispatches and profiles are folded before they can multiply each other.
+
+    Args:
+        by: Further columns of the dispatches to keep apart.
     """
     riders = _in_main_sector(sources.dispatches.distinct(), sources, dates)
-    riders = riders.select("date", "type", "dispatch_status", "area", "user_id").distinct()
+    riders = riders.select("date", "type", "dispatch_status", "area", "user_id", *by).distinct()
     return riders.join(sources.profiles.select("user_id").distinct(), "user_id")
 
 
@@ -60,6 +65,24 @@ def blue_name(area: str, settings: Settings) -> Column:
     return dispatch_spelling(area) if settings.blue_ignores_underscores else F.col(area)
 
 
+def counted_schedule(sources: Sources, settings: Settings = DEFAULTS) -> DataFrame:
+    """The driver schedule with each rider's equal rows as one, and their number as ``copies``.
+
+    Repeats are counted before the joins, so they multiply as numbers and not as rows.
+    """
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+    return (
+        _in_main_sector(counted(sources.dispatches, "dispatches"), sources, [settings.run_date])
+        .groupBy("user_id", "date", "type", "code", "dispatch_status", "area")
+        .agg(*sums("dispatches"))
+        .join(counted(sources.profiles, "profiles"), "user_id")
+        .select(*SCHEDULE_COLUMNS, F.expr("dispatches * profiles").alias(COPIES))
+    )
+
+
 def driver_schedule(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -67,10 +90,5 @@ def driver_schedule(
 
     There is one row per dispatch row and profile row, so repeats in either table show.
     """
-    sources = open_sources(spark, source)
-    return (
-        _in_main_sector(sources.dispatches, sources, [settings.run_date])
-        .join(sources.profiles, "user_id")
-        .orderBy("dispatch_status", "schedule_id")
-        .select(*SCHEDULE_COLUMNS)
-    )
+    rows = repeat_rows(counted_schedule(open_sources(spark, source), settings), COPIES, "copy")
+    return rows.orderBy("dispatch_status", "code", "fullname", "copy").select(*SCHEDULE_COLUMNS)

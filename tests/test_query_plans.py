@@ -1,11 +1,20 @@
 """Properties of the physical plans that only matter, and would only be noticed, at scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from parcelpace import Settings
+from parcelpace.analytics.hindsight import driven_rounds
 from parcelpace.catalog import QUERIES
+from parcelpace.operators.frames import repeat_rows
+from parcelpace.operators.lookup import key_ranges, lookup
+from parcelpace.plans.schedule import COPIES, counted_schedule, driver_schedule
 from parcelpace.sources import schemas
+from parcelpace.sources.tables import open_sources
+from parcelpace.storage.scratch import materialize
 
 
 @pytest.fixture
@@ -54,3 +63,34 @@ def test_open_volume_reads_only_the_orders_in_range(plan_of):
 )
 def test_no_pairwise_join_and_no_python_worker(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(name))
+
+
+def test_pruning_survives_stray_ids(spark, capsys):
+    strays = spark.sql("VALUES (2000002L), (NULL), (9223372036854775807L), (-9223372036854775808L)")
+    rows, table = spark.range(2_140_000, 2_141_000).union(strays), spark.range(2_000_000, 2_150_000)
+    assert table.where(key_ranges(rows, "id")).count() == 1001
+    lookup(rows, materialize(table), "id").explain("formatted")
+    (pushed,) = re.findall("PushedFilters: (.*)", capsys.readouterr().out)
+    assert "And(GreaterThanOrEqual(id,2000002),LessThanOrEqual(id,2000002))" in pushed
+
+
+def test_recent_rounds_read_only_the_ids_that_left_on_their_dates(spark, small, capsys):
+    sources, first = open_sources(spark, small), date(2024, 6, 1)
+    driven_rounds(sources, first, date(2024, 6, 13), Settings()).explain("formatted")
+    plan = capsys.readouterr().out
+    departed = sources.scans.where("departed_at >= '2024-05-31 15:00'")
+    lowest = departed.agg(F.min("parcel_id")).first()[0]
+    for table, key in ((schemas.TIMETABLE, "shipping_item_id"), (schemas.PARCELS, "id")):
+        ((filters, _),) = scans_of(plan, table)
+        assert f"GreaterThanOrEqual({key},{lowest})" in filters
+
+
+def test_a_rider_repeated_in_both_tables_is_one_row_until_many_tasks_expand_it(spark, depot):
+    depot.dispatch(7, "A1")
+    for table in (schemas.DISPATCHES, schemas.PROFILES):
+        depot.rows[table] *= 500
+    counted = counted_schedule(open_sources(spark, depot.write()))
+    assert [row[COPIES] for row in counted.collect()] == [250_000]
+    tasks = repeat_rows(counted, COPIES, "copy").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > spark.sparkContext.defaultParallelism / 2
+    assert driver_schedule(spark, depot.write()).count() == 250_000
