@@ -29,6 +29,11 @@ from parcelpace.streaming.live import read_arrivals
 log = logging.getLogger(__name__)
 
 PASSWORD_VARIABLE = "PARCELPACE_DB_PASSWORD"
+DATABASE_LIMITS = {
+    "connect_timeout": "seconds allowed for opening a connection",
+    "read_timeout": "seconds allowed for reading one slice of a table",
+    "max_connections": "how many slices of a table are read at once",
+}
 LIVE_TABLES = {
     "timetable": ingest.LandedTimetable,
     "service_history": planning.LiveServiceHistory,
@@ -44,7 +49,8 @@ LIVE_TABLES = {
 def _source(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> Source:
     source = args.source
     if source.startswith("jdbc:"):
-        database = Database(source, args.db_user, os.environ.get(PASSWORD_VARIABLE))
+        limits = {name: getattr(args, f"db_{name}") for name in DATABASE_LIMITS}
+        database = Database(source, args.db_user, os.environ.get(PASSWORD_VARIABLE), **limits)
         source = database_sources(spark, database)
     return take_snapshot(spark, source, args.snapshots, settings) if args.snapshots else source
 
@@ -109,7 +115,10 @@ def _shared_options() -> argparse.ArgumentParser:
     add = options.add_argument
     add("--source", required=True, help="a folder of <table>.parquet, or a JDBC URL")
     add("--db-user", help=f"for a JDBC source; the password comes from {PASSWORD_VARIABLE}")
-    add("--snapshots", help="read through the run date's snapshot in this folder")
+    for name, meaning in DATABASE_LIMITS.items():
+        flag, default = f"--db-{name.replace('_', '-')}", getattr(Database, name)
+        add(flag, type=int, default=default, help=f"{meaning}; default {default}")
+    add("--snapshots", help="read through the run date's snapshot in this folder; JDBC needs it")
     add("--run-time", type=datetime.fromisoformat, help="UTC unless it has an offset; default now")
     add("--rules", type=Path, help="a TOML file that overrides business rules and model settings")
     add("--debug", action="store_true", help="log the first rows of every stage")
@@ -160,6 +169,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:29}{query.__doc__.splitlines()[0]}")
         return 0
+    if args.source.startswith("jdbc:") and not args.snapshots:
+        parser.error("a JDBC source needs --snapshots, so that every pass reads the same rows")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelpace").setLevel(logging.DEBUG if args.debug else logging.INFO)

@@ -1,26 +1,35 @@
 """Tonight's capacity set against the drivers who are coming."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelpace.functions.text import dispatch_spelling
+from parcelpace.functions.text import ascii_upper, dispatch_spelling
 from parcelpace.operators.frames import attach
 from parcelpace.operators.ordering import shuffled_positions
 from parcelpace.plans.capacity import area_capacity
 from parcelpace.plans.schedule import scheduled_riders
 from parcelpace.settings import DEFAULTS, Settings
-from parcelpace.sources.tables import Source, Sources, open_sources
+from parcelpace.sources.schemas import SCHEDULE_TYPES
+from parcelpace.sources.tables import Source, Sources, open_checked_sources, open_sources
 from parcelpace.storage.scratch import materialize
 
-# The tables have no flag for fixed drivers, so the regular shift stands for them.
+# Where a schedule has no clear driver type, the regular shift stands for a fixed driver.
 FIXED_SHIFTS = ("WHITE",)
 
 
 def _expected_riders(sources: Sources, settings: Settings) -> DataFrame:
-    riders = scheduled_riders(sources, [settings.run_date])
-    return riders.where(F.col("dispatch_status") != "REFUSED").select("user_id", "type", "area")
+    riders = scheduled_riders(sources, [settings.run_date], by=["schedule_id"])
+    return riders.where(F.col("dispatch_status") != "REFUSED")
+
+
+def _with_fixed(riders: DataFrame, types: DataFrame) -> DataFrame:
+    """Add whether each rider is ``fixed``: by the schedule's rows if they agree, else by shift."""
+    kind = ascii_upper("driver_type")
+    says_fixed = F.when(kind.isin("FIXED", "FLEX"), kind == "FIXED")
+    agreed = F.when(F.min(says_fixed) == F.max(says_fixed), F.min(says_fixed))
+    per_schedule = types.groupBy("schedule_id").agg(agreed.alias("fixed"))
+    stated = attach(riders, per_schedule, ["schedule_id"])
+    return stated.withColumn("fixed", F.coalesce("fixed", F.col("type").isin(*FIXED_SHIFTS)))
 
 
 def staffing_gap(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,14 +62,14 @@ def staffing_gap(spark: SparkSession, source: Source, settings: Settings = DEFAU
     )
 
 
-def _crews(areas: DataFrame, riders: DataFrame, fixed_shifts: Sequence[str]) -> DataFrame:
+def _crews(areas: DataFrame, riders: DataFrame) -> DataFrame:
     """Each rider once, as a ``kind`` of driver in the busiest usable area they are sent to."""
     spelled = areas.withColumn("spelled", dispatch_spelling("area"))
     choice = F.struct(
         (F.col("max_shipping") > 0).alias("usable"),
         "deliveries",
         "area",
-        F.col("type").isin(*fixed_shifts).alias("fixed"),
+        "fixed",
     )
     kind = F.when(F.col("choice.fixed"), "fixed").otherwise("flex")
     return (
@@ -90,9 +99,7 @@ def _loads_by_kind(areas: DataFrame, crews: DataFrame) -> DataFrame:
     )
 
 
-def allocate(
-    report: DataFrame, riders: DataFrame, seed: int, fixed_shifts: Sequence[str] = FIXED_SHIFTS
-) -> DataFrame:
+def allocate(report: DataFrame, riders: DataFrame, seed: int) -> DataFrame:
     """Divide the open parcels of each area in a capacity report among its riders.
 
     Fixed drivers are filled first, and flexible drivers share what remains. Within a kind, loads
@@ -100,12 +107,11 @@ def allocate(
     for form a row of kind 'unassigned', so an area's rows add up to its ``deliveries``.
 
     Args:
-        riders: ``user_id``, shift ``type`` and ``area`` in dispatch spelling; repeats are fine.
+        riders: ``user_id``, whether ``fixed``, and ``area`` in dispatch spelling; repeats are fine.
         seed: Decides who carries the odd parcels.
-        fixed_shifts: The shift types of fixed drivers. All others are flexible.
     """
     areas = materialize(report.select("area", "deliveries", "max_shipping"))
-    crews = materialize(_crews(areas, riders, fixed_shifts))
+    crews = materialize(_crews(areas, riders))
     loads = _loads_by_kind(areas, crews)
     numbered = shuffled_positions(crews, ["user_id"], seed, by=["area", "kind"])
     assigned = attach(numbered, loads, ["area", "kind"]).withColumn(
@@ -121,6 +127,7 @@ def fixed_flex_allocation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many of its open parcels each area gives to each fixed and flexible driver tonight."""
-    riders = _expected_riders(open_sources(spark, source), settings)
+    sources = open_checked_sources(spark, source, required=(), optional=[SCHEDULE_TYPES])
+    riders = _with_fixed(_expected_riders(sources, settings), sources.table(SCHEDULE_TYPES))
     report = area_capacity(spark, source, settings)
     return allocate(report, riders, seed=settings.run_date.toordinal())

@@ -12,6 +12,7 @@ DISPATCHES = "dispatch_dispatch"
 SCHEDULES = "dispatch_schedule"
 ACCOUNTS = "auth_user"
 PROFILES = "user_profile_rider"
+SCHEDULE_TYPES = "dispatch_scheduletype"
 
 # Only a column named id is unique and never null. Any other key may point to no row.
 COLUMNS = {
@@ -67,7 +68,16 @@ LINKS = {
     PROFILES: {"user_id": ACCOUNTS},
 }
 
+# Side tables, which a source may lack.
+SIDE_COLUMNS = {SCHEDULE_TYPES: {"schedule_id": "bigint", "driver_type": "string"}}
+SIDE_LINKS = {SCHEDULE_TYPES: {"schedule_id": SCHEDULES}}
+
+
+def columns_of(table: str) -> dict[str, str]:
+    """The type of each column of a main or side table."""
+    return (COLUMNS | SIDE_COLUMNS)[table]
+
 
 def schema_of(table: str) -> str:
     """A table's schema in DDL form."""
-    return ", ".join(f"{column} {kind}" for column, kind in COLUMNS[table].items())
+    return ", ".join(f"{column} {kind}" for column, kind in columns_of(table).items())

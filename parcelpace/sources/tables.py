@@ -138,7 +138,7 @@ def _schema_problems(spark: SparkSession, source: Source, table: str) -> list[st
         return [str(error)]
     return [
         f"column {table}.{column} is {stored.get(column, 'missing')}, expected {kind}"
-        for column, kind in schemas.COLUMNS[table].items()
+        for column, kind in schemas.columns_of(table).items()
         if stored.get(column) != kind
     ]
 

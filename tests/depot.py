@@ -30,7 +30,7 @@ def at(time: Time) -> datetime | None:
 
 def write_rows(table: str, rows: list[tuple], path: Path) -> None:
     """Write rows, with their values in the declared order, as one Parquet file."""
-    schema = pa.schema({name: _TYPES[kind] for name, kind in schemas.COLUMNS[table].items()})
+    schema = pa.schema({name: _TYPES[kind] for name, kind in schemas.columns_of(table).items()})
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
 

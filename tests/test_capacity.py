@@ -6,7 +6,8 @@ from parcelpace import Settings
 from parcelpace.operators.frames import summary_frame
 from parcelpace.plans.capacity import CAPACITY_COLUMNS, capacity
 from parcelpace.plans.staffing import allocate, fixed_flex_allocation
-from tests.compare import as_pandas, assert_same_rows, select
+from parcelpace.sources.schemas import SCHEDULE_TYPES, SCHEDULES
+from tests.compare import as_pandas, assert_same_rows, defined, select
 
 
 @pytest.fixture
@@ -45,10 +46,10 @@ def test_blue_shifts_exclude_areas_as_dispatch_spells_them(spark, available):
 def test_fixed_drivers_fill_up_before_flexible_ones_share_the_rest(spark):
     areas = [("A", 101, 30), ("B_", 45, 30), ("C", 70, 30), ("D", 9, 0), ("E", 5, 30)]
     report = summary_frame(spark, areas, "area string, deliveries bigint, max_shipping bigint")
-    riders = [(1, "WHITE", "A"), (2, "WHITE", "A"), (3, "YELLOW", "A"), (4, "YELLOW", "A")]
-    riders += [(5, "WHITE", "B"), (6, "WHITE", "B"), (7, "YELLOW", "B"), (8, "YELLOW", "C")]
-    riders += [(9, "WHITE", "D"), (1, "WHITE", "A"), (1, "WHITE", "E")]
-    riders = summary_frame(spark, riders, "user_id bigint, type string, area string")
+    riders = [(1, True, "A"), (2, True, "A"), (3, False, "A"), (4, False, "A")]
+    riders += [(5, True, "B"), (6, True, "B"), (7, False, "B"), (8, False, "C")]
+    riders += [(9, True, "D"), (1, True, "A"), (1, True, "E")]
+    riders = summary_frame(spark, riders, "user_id bigint, fixed boolean, area string")
     loads = {
         "A": [("fixed", 30), ("fixed", 30), ("flex", 21), ("flex", 20)],
         "B_": [("fixed", 23), ("fixed", 22), ("flex", 0)],
@@ -70,3 +71,24 @@ def test_allocation_places_every_parcel_and_overloads_nobody(spark, messy):
     assert set(drivers.kind) == {"fixed", "flex"}
     assert drivers.user_id.is_unique
     assert (drivers.parcels <= drivers.max_shipping.clip(lower=0)).all()
+
+
+def test_a_clear_driver_type_overrules_the_shift(spark, depot):
+    depot.round(parcels=60, seconds=18000)
+    depot.open_parcels("A1", 5)
+    cases = [("WHITE", ["FLEX", "FLEX", None], "flex"), ("YELLOW", ["fixed"], "fixed")]
+    cases += [("WHITE", ["FIXED", "FLEX"], "fixed"), ("YELLOW", [], "flex")]
+    types = depot.rows[SCHEDULE_TYPES] = []
+    for rider, (shift, stated, _) in enumerate(cases):
+        depot.dispatch(rider, "A1", shift)
+        types += [(depot.rows[SCHEDULES][-1][0], kind) for kind in stated]
+    kinds = fixed_flex_allocation(spark, depot.write()).select("user_id", "kind")
+    assert_same_rows(kinds, [(rider, case[-1]) for rider, case in enumerate(cases)])
+
+
+def test_a_whole_report_is_the_same_from_text(spark, messy):
+    report = defined(messy, "capacity_without_schedule")
+    cells = [[None if value is None else str(value) for value in row] for row in report]
+    shouted = [(area, day.upper(), *numbers) for area, day, *numbers in cells]
+    text = summary_frame(spark, shouted, ", ".join(f"{name} string" for name in CAPACITY_COLUMNS))
+    assert_same_rows(capacity(text, text), report)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from parcelpace import cli
 from parcelpace.catalog import QUERIES
 from parcelpace.cli import main
 from parcelpace.sources.schemas import TIMETABLE
@@ -58,3 +59,17 @@ def test_live_catches_up_with_the_inbox(spark, source, depot, tmp_path):
     places = ["--inbox", f"{tmp_path}/inbox", "--target", f"{tmp_path}/live"]
     assert main(["live", "timetable", *source, *places]) == 0
     assert Table(spark, f"{tmp_path}/live/timetable").read().count() == 25
+
+
+def test_database_limits_reach_the_reader(spark, empty, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(cli, "database_sources", lambda _, given: asked.append(given) or empty)
+    # The address is made up.
+    command = ["query", "open_volume", "--source", "jdbc:mysql://db.example/depot"]
+    with pytest.raises(SystemExit):
+        main(command)
+    limits = ["--db-connect-timeout", "2", "--db-read-timeout", "9", "--db-max-connections", "3"]
+    assert main([*command, *limits, "--snapshots", str(tmp_path)]) == 0
+    properties = asked[0].jdbc_properties()
+    assert (properties["connectTimeout"], properties["queryTimeout"]) == ("2000", "9")
+    assert asked[0].max_connections == 3
