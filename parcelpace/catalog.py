@@ -10,8 +10,16 @@ from parcelpace.analytics import (
     volume,
     workforce,
 )
-from parcelpace.jobs import backfill, daily, history_merge, parcel_tables, report
-from parcelpace.models import duration, effects, evaluation, forecast, lateness, profiles
+from parcelpace.jobs import (
+    archive,
+    backfill,
+    daily,
+    history_merge,
+    loading_list,
+    parcel_tables,
+    report,
+)
+from parcelpace.models import budget, duration, effects, evaluation, forecast, lateness, profiles
 from parcelpace.plans import (
     available_time,
     capacity,
@@ -27,15 +35,18 @@ from parcelpace.sources import snapshot
 from parcelpace.streaming import alerts, ingest, planning, throughput
 
 _ALL = (
+    archive.timetable_archive,
     backfill.capacity_backfill,
     daily.daily_capacity_job,
     daily.run_summary,
     daily.run_payload,
     daily.daily_job_restart,
     history_merge.service_history_upsert,
+    loading_list.tonight_round_plan,
     parcel_tables.parcel_status_upsert,
     parcel_tables.parcel_fact_table,
     report.publish_capacity_report,
+    report.capacity_sheet_handover,
     snapshot.source_snapshot,
     available_time.median_available_time,
     available_time.available_time_fences,
@@ -56,6 +67,7 @@ _ALL = (
     training.area_day_outliers,
     training.category_codes,
     training.holdout_split,
+    budget.round_time_budget,
     duration.duration_model_fit,
     duration.score_open_volume,
     duration.duration_model_metrics,

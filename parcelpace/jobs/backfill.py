@@ -115,5 +115,5 @@ def capacity_backfill(
         raise ValueError(f"The range of run dates is empty: {first_date} to {last_date}")
     dates = clock.dates_from(first_date, last_date)
     table = Table(spark, target or scratch_path(spark, "backfill"), partition_by="run_date")
-    table.replace_dates(past_capacity(open_sources(spark, source), dates, settings), dates)
+    table.replace_partitions(past_capacity(open_sources(spark, source), dates, settings), dates)
     return table.read(dates)

@@ -15,7 +15,9 @@ from parcelpace.plans.histories import (
     service_rounds,
 )
 from parcelpace.settings import DEFAULTS, Settings
-from parcelpace.sources.tables import Source, Sources, open_sources
+from parcelpace.sources.schemas import TIMETABLE
+from parcelpace.sources.tables import Source, Sources, as_timetable, open_sources
+from parcelpace.storage.checksums import changed_dates
 from parcelpace.storage.scratch import scratch_path
 from parcelpace.storage.table import Table
 
@@ -25,27 +27,22 @@ def history_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by="date", schema=SERVICE_HISTORY_SCHEMA)
 
 
-def load_history(table: Table, sources: Sources, settings: Settings, until: datetime) -> None:
-    """Store the service history of the scans that were completed before ``until``, in UTC."""
-    scans = sources.scans.where(F.col("completed_at") < clock.moment(until))
-    table.replace(service_rounds(tally_scans(history_scans(scans, settings), sources), settings))
+def merge_history(table: Table, sources: Sources, settings: Settings) -> None:
+    """Bring a stored history up to date, however late its scans came or long it has lain.
 
-
-def merge_history(table: Table, sources: Sources, settings: Settings, since: datetime) -> None:
-    """Bring a stored history, which holds the scans completed before ``since``, up to date.
-
-    Dates with later completions and dates that the table lacks are computed anew, and dates that
-    left the window are dropped. It is one write, and repeating it gives the same table.
+    Dates whose scans or rules differ from last time are computed anew, and dates that left the
+    window are dropped. It is one write, and repeating it gives the same table.
     """
-    window = set(clock.dates_from(settings.history_start, settings.run_date))
-    scans = history_scans(sources.scans, settings)
-    scans = scans.withColumn("date", clock.local_date("departed_at"))
-    late = table.dates_of(scans.where(F.col("completed_at") >= clock.moment(since)))
-    stale = late | (window - table.dates())
-    first_stale = min(stale, default=settings.run_date)
-    scans = scans.where(clock.on_local_dates("departed_at", first_stale, settings.run_date))
-    tallies = tally_scans(scans.where(F.col("date").isin(*stale)), sources)
-    table.replace_dates(service_rounds(tallies, settings), stale | (table.dates() - window))
+    rules = F.xxhash64(F.lit(repr(replace(settings, run_time=DEFAULTS.run_time, model=None))))
+    scans, day = history_scans(sources.scans, settings), clock.local_date("departed_at")
+    evidence = scans.select("parcel_id", "departed_at", "completed_at", rules.alias("rules"))
+    with changed_dates(table, evidence, day) as changed:
+        window = clock.dates_from(settings.history_start, settings.run_date)
+        if stale := changed | table.partitions().difference(window):
+            first = min(stale.intersection(window), default=settings.run_date)
+            in_span = clock.on_local_dates("departed_at", first, settings.run_date)
+            tallies = tally_scans(scans.where(in_span & day.isin(*stale)), sources)
+            table.replace_partitions(service_rounds(tallies, settings), stale)
 
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -75,17 +72,19 @@ def service_history_upsert(
     target: str | None = None,
     since: datetime | None = None,
 ) -> DataFrame:
-    """Merge recent scans into a stored service history, and list what happened to each round.
+    """Merge new scans into a stored service history, and list what happened to each round.
 
     Args:
         target: The stored history. If there is none, it is first loaded as of ``since``.
-        since: The UTC time of the previous load, by default 21:00 local a week before the run.
+        since: The UTC time of that first load, by default 21:00 local a week before the run.
     """
     sources = open_sources(spark, source)
     since = since or settings.previous_load_time
     table = history_table(spark, target or scratch_path(spark, "history"))
     if not table.exists():
-        load_history(table, sources, replace(settings, run_time=since), until=since)
+        earlier = as_timetable(sources.scans.where(F.col("completed_at") < clock.moment(since)))
+        back_then = sources.replacing({TIMETABLE: earlier})
+        merge_history(table, back_then, replace(settings, run_time=since))
     before = table.read()
-    merge_history(table, sources, settings, since)
+    merge_history(table, sources, settings)
     return history_changes(before, table.read())

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.lookup import lookup
 from parcelpace.plans.parcels import named_areas, parcel_status, parcel_times
 from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources import schemas
 from parcelpace.sources.tables import SCAN_TIMES, Source, Sources, open_sources
+from parcelpace.storage.checksums import changed_dates
+from parcelpace.storage.published import publish_parquet
 from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
 
@@ -47,21 +48,28 @@ def current_status(scans: DataFrame) -> DataFrame:
 def merge_status(table: Table, scans: DataFrame) -> None:
     """Merge scan rows into a status table by parcel; an older row never replaces a newer one.
 
-    Only the weeks that a scanned parcel leaves or enters are rewritten.
+    Only the weeks that a parcel leaves or enters with a newer row are rewritten.
     """
     if not table.exists():
         table.replace(current_status(scans))
         return
     arrived = materialize(current_status(scans))
-    entered, left = run_concurrently(
-        scans.sparkSession,
-        lambda: table.dates_of(arrived),
-        lambda: table.dates_of(lookup(arrived.select("parcel_id"), table.read(), "parcel_id")),
-    )
-    stored = table.read(entered | left)
-    untouched = stored.join(arrived, "parcel_id", "left_anti")
-    contested = stored.join(arrived, "parcel_id", "left_semi").unionByName(arrived)
-    table.replace_dates(untouched.unionByName(current_status(contested)), entered | left)
+    stored = table.read().select("parcel_id", F.struct(*_RECENCY, "week").alias("stored"))
+    is_newer = F.isnull("stored") | (F.struct(*_RECENCY, "week") > F.col("stored"))
+    winners = materialize(lookup(arrived, stored, "parcel_id", "left").where(is_newer))
+    left = winners.where("stored IS NOT NULL").select("stored.week")
+    if weeks := table.partitions_of(winners.select("week").union(left)):
+        untouched = table.read(weeks).join(winners, "parcel_id", "left_anti")
+        table.replace_partitions(untouched.unionByName(winners.drop("stored")), weeks)
+
+
+def catch_up(table: Table, scans: DataFrame) -> None:
+    """Merge the rows of a whole timetable that the table may not have seen, whatever their age."""
+    day = clock.local_date(_last_event())
+    with changed_dates(table, scans, day) as changed:
+        if changed:
+            is_changed = F.when(day.isNull(), None in changed).otherwise(day.isin(*changed))
+            merge_status(table, scans.where(is_changed))
 
 
 def parcel_status_upsert(
@@ -76,15 +84,14 @@ def parcel_status_upsert(
     Args:
         target: The stored statuses. If there are none, the rows that were open or settled at
             ``since`` are loaded first.
-        since: The UTC time of the previous load, by default 21:00 local a week before the run.
+        since: The UTC time of that first load, by default 21:00 local a week before the run.
     """
     scans = open_sources(spark, source).scans
-    is_recent = _last_event() >= clock.moment(since or settings.previous_load_time)
     table = status_table(spark, target or scratch_path(spark, "status"))
     if not table.exists():
-        is_recent &= F.isnotnull("completed_at")
-        merge_status(table, scans.where(~is_recent))
-    merge_status(table, scans.where(is_recent))
+        is_settled = _last_event() < clock.moment(since or settings.previous_load_time)
+        catch_up(table, scans.where(F.isnull("completed_at") | is_settled))
+    catch_up(table, scans)
     return table.read().selectExpr(
         "parcel_id AS shipping_item_id", "status", "last_event", "departed_at", "completed_at"
     )
@@ -127,7 +134,9 @@ def parcel_facts(sources: Sources) -> DataFrame:
 
 
 def parcel_fact_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Write the wide table of parcels by creation date, replacing any earlier one; return it."""
-    table = Table(spark, target or scratch_path(spark, "facts"), partition_by="created_date")
-    table.replace(parcel_facts(open_sources(spark, source)))
-    return table.read()
+    """Write the wide table of parcels by creation date, replacing any earlier one; return it.
+
+    Any Parquet reader finds just the current rows at ``<target>/version=current``.
+    """
+    facts = parcel_facts(open_sources(spark, source))
+    return publish_parquet(facts, target or scratch_path(spark, "facts"), "created_date")

@@ -15,10 +15,14 @@ from parcelpace.sources.tables import Source, Sources, open_sources
 from parcelpace.storage.scratch import materialize
 
 
+def is_recent(settings: Settings) -> Column:
+    """Whether a row was created recently enough to be tonight's work."""
+    return F.col("created_at") >= clock.moment(settings.run_time - settings.open_days * clock.DAY)
+
+
 def is_open_scan(settings: Settings) -> Column:
     """Whether a scan row is recent and has no completion."""
-    oldest = clock.moment(settings.run_time - settings.open_days * clock.DAY)
-    return F.isnull("completed_at") & (F.col("created_at") >= oldest)
+    return F.isnull("completed_at") & is_recent(settings)
 
 
 def dated_orders(sources: Sources) -> DataFrame:
@@ -31,8 +35,8 @@ def of_planned_shops(
 ) -> DataFrame:
     """Keep the rows whose parcel comes from an existing shop that takes part in planning.
 
-    Adds the parcel's ``uuid`` and ``area``. A parcel ordered for the day after one of the
-    ``run_dates`` isn't that run's work, and gets that run date as ``waits_on``.
+    Adds the parcel's ``uuid``, ``sector_id`` and ``area``. A parcel ordered for the day after one
+    of the ``run_dates`` isn't that run's work, and gets that run date as ``waits_on``.
     """
     parcels = lookup(rows, sources.parcels, "parcel_id")
     parcels = materialize(parcels.select(*rows.columns, "uuid", "order_id", "sector_id"))
@@ -43,7 +47,7 @@ def of_planned_shops(
         .select("order_id", F.date_sub(requested, 1).alias("waits_on"))
     )
     located = lookup(parcels, orders, "order_id").join(named_areas(sources), "sector_id", "left")
-    return located.drop("order_id", "sector_id")
+    return located.drop("order_id")
 
 
 def due_tonight(rows: DataFrame, sources: Sources, settings: Settings) -> DataFrame:

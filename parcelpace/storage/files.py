@@ -20,6 +20,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri(self) -> str:
         """The full address, which means the same on every machine."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -58,6 +62,16 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target} was written by another job")
 
+    def replace(self, target: "SharedPath") -> None:
+        """Give this file a name that another file may have, which it then stands in for."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        option = getattr(hadoop, "Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._files.mkdirs(target._path.getParent())
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(self._path, target._path, options)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -69,6 +83,12 @@ class TemporaryFolder(SharedPath):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
         self.make_folder()
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

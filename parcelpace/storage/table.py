@@ -1,32 +1,24 @@
-"""Output tables that change in one step, so that no reader sees a half-finished write."""
+"""The tables that jobs maintain. They change in one step, so no reader sees half a write."""
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelpace.operators.frames import summary_frame
-from parcelpace.storage.files import SharedPath
+from parcelpace.storage.files import SharedPath, TemporaryFolder
 
-Dates = Collection[date | None]
+Partition = date | int | None
+Partitions = Collection[Partition]
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class FileFormat(NamedTuple):
-    """A Spark data source with the options that make its reader undo its writer."""
-
-    name: str
-    write_options: Mapping[str, str]
-    read_options: Mapping[str, str]
-
-
-PARQUET = FileFormat("parquet", {}, {})
+# An append rewrites a partition that has come to consist of this many folders.
+_FOLDERS_BEFORE_COMPACTION = 32
 
 
 class _Version(NamedTuple):
@@ -35,25 +27,32 @@ class _Version(NamedTuple):
     folders: list[str]
     batch: int
 
+    def writes(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
-def _date_of(folder: str) -> date | None:
+def _partition_of(folder: str) -> Partition:
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    if value == _NULL_PARTITION:
+        return None
+    return int(value) if value.removeprefix("-").isdigit() else date.fromisoformat(value)
 
 
 class Table:
-    """A folder of data files with a note saying which of them are current.
+    """A folder of Parquet files with a note saying which of them are current.
 
     Spark's own overwrite deletes the old files first, so a crash loses the table. Here each write
     goes to a new ``write=<id>`` subfolder and takes effect when the next numbered note appears
-    in ``_versions``. Nothing is ever deleted; ``stale_folders`` lists what retention may remove.
-    One job at a time may write.
+    in ``_versions``. One job at a time may write.
+
+    A job removes its own writes once neither of the last two versions needs them, so a stream piles
+    up nothing. It leaves those of earlier jobs, which ``stale_folders`` lists for retention.
 
     Writes accept a rising ``batch`` number and skip a repeat of the latest one, which makes the
     retry of a micro-batch harmless.
 
     Args:
-        partition_by: A date column that divides the files.
+        partition_by: A column of dates or integers that divides the files.
         schema: Lets the table be read, as empty, before its first write.
     """
 
@@ -63,70 +62,84 @@ class Table:
         path: str,
         partition_by: str | None = None,
         schema: str | None = None,
-        file_format: FileFormat = PARQUET,
     ) -> None:
+        self.path = SharedPath(spark, path)
         self._spark = spark
-        self._root = SharedPath(spark, path)
         self._partition_by = partition_by
-        self._format = file_format
+        self._own_writes: dict[str, TemporaryFolder] = {}
         self._seen = _Version(number=0, schema=schema, folders=[], batch=-1)
-        notes = [name for name in (self._root / "_versions").names() if name.endswith(".json")]
+        notes = [name for name in (self.path / "_versions").names() if name.endswith(".json")]
         if notes:
-            self._load(self._root / f"_versions/{notes[-1]}")
+            self._load(self.path / f"_versions/{notes[-1]}")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._current().number > 0
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The current rows, or those of some dates. Later writes don't affect the result."""
+    def last_batch(self) -> int:
+        """The latest batch number that was written, or -1."""
+        return self._current().batch
+
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows, or those of some partitions; readable through one more write."""
         current = self._current()
         if current.schema is None:
-            raise FileNotFoundError(f"No finished table at {self._root}")
+            raise FileNotFoundError(f"No finished table at {self.path}")
         schema = StructType.fromDDL(current.schema)
         paths = [
-            f"{self._root}/{folder}"
+            f"{self.path}/{folder}"
             for folder in current.folders
-            if dates is None or _date_of(folder) in dates
+            if partitions is None or _partition_of(folder) in partitions
         ]
         if not paths:
             return summary_frame(self._spark, [], schema)
-        options = {**self._format.read_options, "basePath": str(self._root)}
-        rows = self._spark.read.load(paths, self._format.name, schema, **options)
-        return rows.select(*schema.names)
+        reader = self._spark.read.schema(schema).option("basePath", str(self.path))
+        return reader.parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, batch, keep=lambda folder: False)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, batch, keep=lambda folder: True)
-
-    def replace_dates(self, rows: DataFrame, dates: Dates, batch: int | None = None) -> None:
-        """Put ``rows`` in place of the stored rows of ``dates``; other dates aren't rewritten."""
-        self._write(rows, batch, keep=lambda folder: _date_of(folder) not in dates)
-
-    def dates(self) -> set[date | None]:
-        """The dates that hold rows."""
-        return {_date_of(folder) for folder in self._current().folders}
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions, batch: int | None = None
+    ) -> None:
+        """Put ``rows`` in place of the stored rows of ``partitions``; others aren't rewritten."""
+        self._write(rows, batch, keep=lambda folder: _partition_of(folder) not in partitions)
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
-        """The dates that ``rows`` belong to."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
+        """Add ``rows`` to the table, and rewrite the partitions that many appends have splintered.
+
+        Args:
+            compact: Drops the stored rows of such partitions that no longer matter.
+        """
+        pieces = Counter(map(_partition_of, self._current().folders if self._partition_by else []))
+        if splintered := {part for part, n in pieces.items() if n >= _FOLDERS_BEFORE_COMPACTION}:
+            rows = rows.unionByName(compact(self.read(splintered)))
+            self.replace_partitions(rows, splintered, batch)
+        else:
+            self._write(rows, batch, keep=lambda folder: True)
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self._current().folders}
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that ``rows`` belong to."""
         return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
 
-    def current_folders(self) -> list[str]:
-        """Where the current files are, for readers that don't use this class."""
-        return [f"{self._root}/{folder}" for folder in self._current().folders]
-
     def stale_folders(self) -> list[str]:
         """The folders of superseded or unfinished writes."""
-        writes = [name for name in self._root.names() if name.startswith("write=")]
-        folders = {f"{self._root}/{leaf}" for write in writes for leaf in self._leaves(write)}
-        return sorted(folders - set(self.current_folders()))
+        writes = [name for name in self.path.names() if name.startswith("write=")]
+        leaves = {leaf for write in writes for leaf in self._leaves(write)}
+        return [f"{self.path}/{leaf}" for leaf in sorted(leaves - set(self._current().folders))]
 
     def _note_after(self, version: _Version) -> SharedPath:
-        return self._root / f"_versions/{version.number + 1:012d}.json"
+        return self.path / f"_versions/{version.number + 1:012d}.json"
 
     def _load(self, note: SharedPath) -> None:
         self._seen = _Version(**json.loads(note.read_text()))
@@ -139,7 +152,7 @@ class Table:
     def _leaves(self, write: str) -> list[str]:
         if not self._partition_by:
             return [write]
-        names = (self._root / write).names()
+        names = (self.path / write).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self._partition_by}=")]
 
     def _write(self, rows: DataFrame, batch: int | None, keep: Callable[[str], bool]) -> None:
@@ -147,21 +160,19 @@ class Table:
         if batch == current.batch:
             return
         if batch is not None and batch < current.batch:
-            raise ValueError(f"{self._root} is past batch {batch}; was its checkpoint lost?")
-        write = f"write=w{uuid4().hex}"
+            raise ValueError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
+        write = TemporaryFolder(self._spark, str(self.path), "write=w")
         if self._partition_by:
-            # Rebalancing gives each date few files, yet splits one that is very large.
+            # Rebalancing gives each partition few files, yet splits one that is very large.
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.save(
-            f"{self._root}/{write}",
-            self._format.name,
-            partitionBy=self._partition_by,
-            **self._format.write_options,
-        )
+        rows.write.parquet(str(write), mode="append", partitionBy=self._partition_by)
         version = _Version(
             number=current.number + 1,
             schema=rows.schema.toNullable().toDDL(),
-            folders=[*filter(keep, current.folders), *self._leaves(write)],
+            folders=[*filter(keep, current.folders), *self._leaves(write.name)],
             batch=current.batch if batch is None else batch,
         )
         self._note_after(current).create_text(json.dumps(version._asdict()))
+        self._own_writes[write.name] = write
+        for name in self._own_writes.keys() - current.writes() - version.writes():
+            self._own_writes.pop(name).remove()

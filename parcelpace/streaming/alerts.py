@@ -16,7 +16,7 @@ from parcelpace.sources import schemas
 from parcelpace.sources.tables import Source, Sources, as_scans, open_sources
 from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
-from parcelpace.streaming.live import LiveTable
+from parcelpace.streaming.live import LiveTable, with_id_range
 from parcelpace.streaming.replay import replay
 
 _COMPLETION = "parcel_id bigint, completed_local timestamp_ntz, date date"
@@ -68,9 +68,9 @@ class LiveOverloadAlerts(LiveTable):
             .join(self.sources.containers.where(is_own_driver(self.settings)), "container_id")
         )
         self.departures.append(arrived.select("user_id", "date", "parcel_id", "departed_at"), batch)
-        dates = self.departures.dates_of(changes)
+        dates = self.departures.partitions_of(changes)
         alerts = overloads(self.departures.read(dates), self.settings.overload_deliveries)
-        self.alerts.replace_dates(alerts, dates, batch)
+        self.alerts.replace_partitions(alerts, dates, batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -80,8 +80,9 @@ class LiveLateParcels(LiveTable):
     """Deliveries made after the date that their order asked for, each appended once.
 
     Parcels and scans are separate streams, and either may come first by any delay. Parcels are
-    logged with what their order asks for. A scan is kept only while its parcel is missing. Orders
-    are read once, when the job is created.
+    logged with what their order asks for. A scan is kept only while its parcel is missing. Both
+    tables are divided by id range, and a batch touches only its own. Orders are read once, when
+    the job is created.
     """
 
     inputs = (schemas.PARCELS, schemas.TIMETABLE)
@@ -92,11 +93,11 @@ class LiveLateParcels(LiveTable):
 
     @cached_property
     def parcels(self) -> Table:
-        return self._table("parcels", f"parcel_id bigint, {_REQUEST}")
+        return self._table("parcels", f"parcel_id bigint, {_REQUEST}, id_range int", "id_range")
 
     @cached_property
     def waiting(self) -> Table:
-        return self._table("waiting_scans", _COMPLETION)
+        return self._table("waiting_scans", f"{_COMPLETION}, id_range int", "id_range")
 
     @cached_property
     def late(self) -> Table:
@@ -105,24 +106,28 @@ class LiveLateParcels(LiveTable):
 
     def changes(self, parcels: DataFrame, timetable: DataFrame) -> DataFrame:
         arrived = parcels.selectExpr("id AS parcel_id", "order_id")
-        return arrived.unionByName(local_completions(as_scans(timetable)), allowMissingColumns=True)
+        completions = local_completions(as_scans(timetable))
+        return with_id_range(arrived.unionByName(completions, allowMissingColumns=True))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         ordered = lookup(changes.where("completed_local IS NULL"), self.orders, "order_id", "left")
-        self.parcels.append(ordered.select("parcel_id", "shop_id", "delivery_date"), batch)
+        requests = ordered.select("parcel_id", "shop_id", "delivery_date", "id_range")
+        self.parcels.append(requests, batch)
 
+        ranges = self.parcels.partitions_of(changes)
         scans = changes.where("completed_local IS NOT NULL").drop("order_id")
-        scans = scans.unionByName(self.waiting.read())
-        known = self.parcels.read().withColumn("matched", F.lit(True))
+        scans = scans.unionByName(self.waiting.read(ranges))
+        known = self.parcels.read(ranges).drop("id_range").withColumn("matched", F.lit(True))
         unsettled = materialize(
             lookup(scans, known, "parcel_id", "left")
             .withColumn("days_late", F.datediff("date", "delivery_date"))
             .where("days_late > 0 OR matched IS NULL")
         )
-        late = unsettled.where("matched").drop("matched")
-        self.late.append(missing_from(late, self.late.read(self.late.dates_of(late))), batch)
+        late = unsettled.where("matched").drop("matched", "id_range")
+        self.late.append(missing_from(late, self.late.read(self.late.partitions_of(late))), batch)
         # This write comes last, so that a repeated batch still finds the scans it has to match.
-        self.waiting.replace(unsettled.where("matched IS NULL").select(*scans.columns), batch)
+        unmatched = unsettled.where("matched IS NULL").select(*scans.columns).distinct()
+        self.waiting.replace_partitions(unmatched, ranges, batch)
 
     def read(self) -> DataFrame:
         return self.late.read().drop("date")

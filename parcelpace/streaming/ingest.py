@@ -37,7 +37,7 @@ class LandedTimetable(LiveTable):
     def apply(self, changes: DataFrame, batch: int) -> None:
         rows = changes.where("shipping_item_id IS NOT NULL")
         rows = rows.withColumn("created_date", local_date("timestamp_created"))
-        stored = self.landed.read(self.landed.dates_of(rows))
+        stored = self.landed.read(self.landed.partitions_of(rows))
         run_concurrently(
             self.sources.spark,
             lambda: self.landed.append(missing_from(rows, stored), batch),

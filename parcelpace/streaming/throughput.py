@@ -13,7 +13,7 @@ from parcelpace.operators.lookup import lookup
 from parcelpace.plans.parcels import container_drivers, local_completions, named_areas
 from parcelpace.sources.tables import Source, as_scans, open_sources
 from parcelpace.storage.scratch import scratch_path
-from parcelpace.storage.table import Dates, Table
+from parcelpace.storage.table import Partitions, Table
 from parcelpace.streaming.live import LiveTable
 from parcelpace.streaming.replay import replay
 
@@ -30,14 +30,14 @@ class _FromCompletions(LiveTable):
         return self._table("completions", schema, partition_by="date")
 
     @abstractmethod
-    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+    def add(self, completions: DataFrame, dates: Partitions, batch: int) -> None:
         """Take in new completions of the local ``dates``, joined to their parcels."""
 
     def changes(self, timetable: DataFrame) -> DataFrame:
         return local_completions(as_scans(timetable))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        dates = self.seen.dates_of(changes)
+        dates = self.seen.partitions_of(changes)
         unseen = missing_from(changes, self.seen.read(dates).drop("batch"))
         self.seen.append(unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
         new = self.seen.read(dates).where(F.col("batch") == batch)
@@ -52,7 +52,7 @@ class LiveAreaCompletions(_FromCompletions):
         schema = "area string, window_start timestamp_ntz, completions bigint, date date"
         return self._table("area_completions", schema, partition_by="date")
 
-    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+    def add(self, completions: DataFrame, dates: Partitions, batch: int) -> None:
         window = F.window("completed_local", WINDOW_LENGTH, WINDOW_SLIDE)
         arrived = completions.join(named_areas(self.sources), "sector_id", "left").select(
             "area", window["start"].alias("window_start"), F.lit(1).alias("completions")
@@ -66,7 +66,7 @@ class LiveAreaCompletions(_FromCompletions):
             .agg(*sums("completions"))
             .withColumn("date", F.col("window_start").cast("date"))
         )
-        self.counts.replace_dates(merged, touched, batch)
+        self.counts.replace_partitions(merged, touched, batch)
 
     def read(self) -> DataFrame:
         return self.counts.read().drop("date")
@@ -110,7 +110,7 @@ class LiveDeliverySessions(_FromCompletions):
         schema = f"user_id bigint, {times}, completions bigint, date date"
         return self._table("delivery_sessions", schema, partition_by="date")
 
-    def add(self, completions: DataFrame, dates: Dates, batch: int) -> None:
+    def add(self, completions: DataFrame, dates: Partitions, batch: int) -> None:
         if not dates:
             return
         arrived = completions.join(container_drivers(self.sources), "container_id").selectExpr(
@@ -119,10 +119,10 @@ class LiveDeliverySessions(_FromCompletions):
             "completed_local AS session_end",
             "1 AS completions",
         )
-        touched = {date for date in self.sessions.dates() if date >= min(dates) - clock.DAY}
+        touched = {date for date in self.sessions.partitions() if date >= min(dates) - clock.DAY}
         merged = merge_sessions(self.sessions.read(touched).drop("date").unionByName(arrived))
         dated = merged.withColumn("date", F.col("session_end").cast("date"))
-        self.sessions.replace_dates(dated, touched, batch)
+        self.sessions.replace_partitions(dated, touched, batch)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("date")

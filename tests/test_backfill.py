@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -9,6 +10,8 @@ from parcelpace.analytics.hindsight import capacity_changes, capacity_outcomes
 from parcelpace.definitions import definition
 from parcelpace.functions.clock import dates_from
 from parcelpace.jobs.backfill import capacity_backfill
+from parcelpace.jobs.report import capacity_sheet_handover
+from parcelpace.operators.frames import summary_frame
 from parcelpace.sources.schemas import COLUMNS, TIMETABLE
 from parcelpace.storage.table import Table
 from tests.compare import assert_same_rows, connect, select
@@ -73,3 +76,29 @@ def test_the_effects_add_up_to_the_weekly_change(spark, messy, reports):
             assert (row.time_effect == 0) == (old_time == new_time)
         else:
             assert (row.time_effect, row.pace_effect) == (None, None)
+
+
+def test_published_reports_can_stand_in_for_rebuilt_ones(spark, depot):
+    depot.round("2024-06-07 18:00", parcels=20)
+    times = "predicted_time_per_delivery double, available_delivery_time double"
+    figures = f"{times}, max_shipping bigint"
+    rows = [(date(2024, 6, 7), "A", 100.0, 1900.0, 19), (RUN_DATE, "A", 100.0, 2500.0, 25)]
+    published = summary_frame(spark, rows, f"run_date date, area string, {figures}")
+    outcomes = capacity_outcomes(spark, depot.write(), published=published)
+    assert_same_rows(outcomes, [(date(2024, 6, 7), True, 1, 20, 20, 1.0)])
+    changes = capacity_changes(spark, depot.write(), published=published)
+    assert_same_rows(changes, [("A", 19, 25, 6.0, 0.0)])
+
+
+def test_the_sheet_shows_each_day_only_that_day_in_display_form(spark, messy, reports):
+    def shown(number: float | None, step: str = "1") -> str | None:
+        if number is None:
+            return None
+        return f"{Decimal(str(number)).quantize(Decimal(step), ROUND_HALF_UP).normalize():f}"
+
+    expected = [
+        (run_date, area, day, shown(parcels), shown(pace, "1e-8"), shown(seconds), shown(most))
+        for run_date, area, day, parcels, pace, seconds, most in reports
+        if run_date.month == 6
+    ]
+    assert_same_rows(capacity_sheet_handover(spark, messy), expected)

@@ -1,9 +1,18 @@
 """Jobs that maintain stored tables must be safe to repeat, and rewrite no more than they must."""
 
-from datetime import date
+from datetime import date, datetime
 
+import pytest
+
+from parcelpace import Settings
 from parcelpace.jobs.history_merge import history_table, service_history_upsert
-from parcelpace.jobs.parcel_tables import merge_status, parcel_fact_table, status_table
+from parcelpace.jobs.parcel_tables import (
+    merge_status,
+    parcel_fact_table,
+    parcel_status_upsert,
+    status_table,
+)
+from parcelpace.plans.histories import service_history
 from parcelpace.quality.quarantine import validate_timetable
 from parcelpace.sources.schemas import TIMETABLE
 from parcelpace.sources.tables import open_sources
@@ -30,6 +39,31 @@ def test_late_scans_change_withdraw_and_add_rounds(spark, depot, tmp_path):
     assert history_table(spark, target).read([date(2024, 5, 1)]).inputFiles() == settled_files
 
 
+@pytest.mark.parametrize("next_run", [datetime(2024, 6, 14, 3, 10), datetime(2024, 7, 5, 3, 10)])
+def test_merges_take_scans_of_any_age_and_leave_other_dates_alone(spark, depot, tmp_path, next_run):
+    depot.round("2024-05-01 18:00")
+    depot.round("2024-06-03 18:00")
+    history, status = f"{tmp_path}/history", f"{tmp_path}/status"
+
+    def merge(settings: Settings) -> list[str]:
+        folder = depot.write()
+        merged = service_history_upsert(spark, folder, settings, history)
+        current = merged.where("change != 'deleted'").drop("change")
+        assert_same_rows(current, service_history(spark, folder, settings))
+        fresh = parcel_status_upsert(spark, folder, settings)
+        assert_same_rows(parcel_status_upsert(spark, folder, settings, status), fresh)
+        settled_history = history_table(spark, history).read([date(2024, 5, 1)])
+        settled_status = status_table(spark, status).read([date(2024, 4, 29)])
+        return settled_history.inputFiles() + settled_status.inputFiles()
+
+    settled_files = merge(Settings())
+    depot.round("2024-06-03 18:00", parcels=1)
+    depot.round("2024-06-17 18:00")
+    depot.scan(depot.parcel())
+    assert merge(Settings(next_run)) == settled_files
+    assert len(settled_files) == 2
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, depot, tmp_path):
     depot.scan(1, created="2024-05-01 09:00")
     depot.scan(1, created="2024-05-01 09:00", completed="2024-06-10 19:00")
@@ -49,6 +83,8 @@ def test_rewriting_the_fact_table_adds_no_rows(spark, depot, tmp_path):
     for _ in range(2):
         dates = parcel_fact_table(spark, folder, str(tmp_path)).select("created_date")
         assert_same_rows(dates, [(None,), (date(2024, 6, 14),), (date(2024, 6, 14),)])
+    assert spark.read.parquet(f"{tmp_path}/version=current").count() == 3
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 def test_clean_and_quarantined_rows_make_up_the_timetable(spark, messy, tmp_path):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from parcelpace.errors import SPARK_ERRORS
 from parcelpace.operators.concurrency import run_concurrently
 from parcelpace.operators.frames import summary_frame
+from parcelpace.storage import table as table_module
 from parcelpace.storage.files import SharedPath
+from parcelpace.storage.published import CURRENT, publish_parquet
 from parcelpace.storage.scratch import checkpoint_root, materialize, short_lived_scratch
 from parcelpace.storage.table import Table
 from tests.compare import assert_same_rows
@@ -37,12 +39,12 @@ def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, table, tmp_p
 def test_replacing_dates_leaves_other_files_and_earlier_readers_alone(spark, table, tmp_path):
     table.replace(rows_of(spark, (FIRST, 1), (SECOND, 2), (None, 3)))
     before, untouched_files = table.read(), table.read([FIRST]).inputFiles()
-    table.replace_dates(rows_of(spark, (None, 4)), [SECOND, None])
+    table.replace_partitions(rows_of(spark, (None, 4)), [SECOND, None])
 
     assert_same_rows(Table(spark, str(tmp_path)).read(), [(FIRST, 1), (None, 4)])
     assert_same_rows(before, [(FIRST, 1), (SECOND, 2), (None, 3)])
     assert table.read([FIRST]).inputFiles() == untouched_files
-    assert table.dates() == {FIRST, None}
+    assert table.partitions() == {FIRST, None}
     assert len(table.stale_folders()) == 2
 
 
@@ -62,6 +64,35 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert_same_rows(table.read(), [(FIRST, 1)])
 
 
+def test_a_job_removes_its_own_superseded_writes_and_no_others(spark, table, tmp_path):
+    Table(spark, str(tmp_path), "date").replace(rows_of(spark, (FIRST, -1)))
+    (earlier_job,) = tmp_path.glob("write=*")
+    table.append(rows_of(spark, (SECOND, 0)))
+    for batch in range(20):
+        table.replace_partitions(rows_of(spark, (FIRST, batch)), [FIRST], batch)
+    assert_same_rows(table.read(), [(FIRST, 19), (SECOND, 0)])
+    assert earlier_job.exists()
+    assert len(list(tmp_path.glob("write=*"))) == 4
+
+
+def test_appends_compact_a_splintered_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "_FOLDERS_BEFORE_COMPACTION", 3)
+    table = Table(spark, str(tmp_path), partition_by="value", schema=SCHEMA)
+    for day in (FIRST, FIRST, FIRST, SECOND):
+        table.append(rows_of(spark, (day, -7)), compact=lambda stored: stored.distinct())
+    assert_same_rows(table.read([-7]), [(FIRST, -7), (SECOND, -7)])
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_a_failed_publication_leaves_the_old_table_and_no_draft(spark, tmp_path):
+    published = publish_parquet(rows_of(spark, (FIRST, 1)), str(tmp_path), "date")
+    failing = published.withColumn("value", F.raise_error("disk full").cast("int"))
+    with pytest.raises(SPARK_ERRORS):
+        publish_parquet(failing, str(tmp_path), "date")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/{CURRENT}"), [(1, FIRST)])
+    assert [path.name for path in tmp_path.iterdir()] == [CURRENT]
+
+
 def test_a_note_is_never_overwritten(spark, tmp_path):
     note = SharedPath(spark, str(tmp_path / "note"))
     note.create_text("첫째")
