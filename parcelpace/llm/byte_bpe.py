@@ -12,9 +12,6 @@ import pyarrow as pa
 
 from parcelpace.llm.segments import ASCII_LETTER, ASCII_SPACE, Segments, byte_set, cut, raw_bytes
 
-# The split pattern of byte-level BPE tokenizers.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _SPECIAL_STRING = re.compile(r"<[\w|/]+>")
 _PUNCTUATION = byte_set(b".,;:!?")
 # The first bytes of all white space in UTF-8, and of special strings.

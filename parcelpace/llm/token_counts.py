@@ -1,49 +1,46 @@
 """Token counts by byte-pair merging on a heap and a linked list, without producing any token id."""
 
+import re
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from parcelpace.llm.byte_bpe import SPLIT_PATTERN, independent_segments, parse_tokenizer
+from parcelpace.llm.byte_bpe import independent_segments, parse_tokenizer
 from parcelpace.llm.corpus import text_of
 from parcelpace.llm.segments import Memo
 from parcelpace.llm.workers import broadcast_tokenizer, map_texts
 
-
-def _byte_alphabet() -> list[str]:
-    """How a tokenizer file spells each byte: printable ones as they are, others from U+0100 on."""
-    stand_ins = map(chr, range(0x100, 0x200))
-    letters = map(chr, range(256))
-    return [c if c.isprintable() and c != " " else next(stand_ins) for c in letters]
+# A byte-level tokenizer spells each byte as one character below this code point.
+_LETTERS = 0x200
 
 
 class MergeTable:
-    """The ranked merges of a tokenizer, over symbols of which the first 256 are the bytes."""
+    """The ranked merges of a tokenizer, over symbols that are numbered from the bytes on."""
 
     def __init__(self, merges: Iterable[str | list[str]]) -> None:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        symbols = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
+        symbols = {chr(letter): letter for letter in range(_LETTERS)}
         self._products = [symbols.setdefault(left + right, len(symbols)) for left, right in pairs]
         self._nothing = len(symbols)
         self._ranks: list[dict[int, int]] = [{} for _ in range(len(symbols) + 1)]
         for rank, (left, right) in enumerate(pairs):
             self._ranks[symbols[left]][symbols[right]] = rank
 
-    def count(self, word: bytes) -> int:
+    def count(self, word: str) -> int:
         """The bytes of ``word`` less the merges that apply, lowest rank and then leftmost first."""
         ranks, size, merges = self._ranks, len(word), 0
         # The last cell ends the list on both sides, since index -1 reaches it too.
-        symbols = [*word, self._nothing]
+        symbols = [*map(ord, word), self._nothing]
         before, after = list(range(-1, size)), list(range(1, size + 2))
         heap = [
             (rank, left)
             for left in range(size - 1)
-            if (rank := ranks[word[left]].get(word[left + 1])) is not None
+            if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
         ]
         heapify(heap)
         while heap:
@@ -68,9 +65,10 @@ class TokenCounter:
 
     def __init__(self, tokenizer: bytes) -> None:
         spec = parse_tokenizer(tokenizer)
-        specials = [regex.escape(token["content"]) for token in spec["added_tokens"]]
-        self._between_specials = regex.compile("|".join(specials) or "(?!)").split
-        self._words = regex.compile(SPLIT_PATTERN).findall
+        specials = [re.escape(token["content"]) for token in spec["added_tokens"]]
+        self._between_specials = re.compile("|".join(specials) or "(?!)").split
+        # Which characters are letters depends on the Unicode version, so the library splits.
+        self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._merges = MergeTable(spec["model"]["merges"])
         self._memo = Memo(lambda segments: pa.array(map(self._count, segments), pa.int32()))
 
@@ -78,8 +76,8 @@ class TokenCounter:
         parts = self._between_specials(segment)
         tokens = len(parts) - 1
         for part in parts:
-            for word in self._words(part):
-                tokens += self._merges.count(word.encode())
+            for word, _ in self._words(part):
+                tokens += self._merges.count(word)
         return tokens
 
     def __call__(self, texts: pa.Array) -> pa.Array:

@@ -19,7 +19,9 @@ from parcelpace.llm.token_files import Encoder, TokenFiles
 from tests.compare import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents
 
-TRICKY_PARTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　"]
+TRICKY_PARTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+# Letters only in recent versions of Unicode.
+TRICKY_PARTS += ["\u0c5c", "\ua7ce"]
 TRICKY_PARTS += ["a", "The", "é", "ß", "'s", "'", ".", ",", "12", "<", "<|endoftext|>", "漢", "😀"]
 tricky_texts = st.lists(st.sampled_from(TRICKY_PARTS), max_size=12).map("".join)
 
