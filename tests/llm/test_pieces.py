@@ -1,5 +1,6 @@
 """N-best segmentations against listing all of them, and decoding against the library."""
 
+import random
 from collections.abc import Iterator
 from itertools import islice
 from pathlib import Path
@@ -19,7 +20,7 @@ from parcelpace.llm.queries import piece_segmentations
 from parcelpace.operators.frames import summary_frame
 from parcelpace.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.samples import ODD_ROWS, documents
+from tests.llm.samples import ODD_ROWS, documents, prose
 
 TIED_SCORES = {"a": (-1, 1), "aa": (-2, 2), "ab": (-3, 3), "abca": (-4, 4), "b": (-2, 5)}
 TIED = Pieces(TIED_SCORES, byte_ids=[], unknown_id=0, fallback_score=-9)
@@ -35,6 +36,16 @@ def all_spellings(pieces: Pieces, text: str) -> Iterator[tuple[int, tuple[int, .
                 yield first[0] + score, first[1] + ids
 
 
+def spelled_out(encoding: dict) -> dict[tuple[int, ...], float]:
+    paths = {tuple(encoding["ids"]): encoding["score"]}
+    for alternative in encoding["alternatives"]:
+        ids = list(encoding["ids"])
+        for edit in reversed(alternative["edits"]):
+            ids[edit["start"] : edit["start"] + edit["length"]] = edit["ids"]
+        paths[tuple(ids)] = alternative["score"]
+    return paths
+
+
 @pytest.fixture(scope="module")
 def encoder(piece_model) -> PieceEncoder:
     return PieceEncoder(Path(piece_model).read_bytes())
@@ -67,16 +78,25 @@ def test_countless_ties_do_not_stall_the_search():
 def test_the_n_best_of_a_whole_text_are_exact(encoder, texts, n):
     for text, found in zip(texts, encoder(pa.array(texts), n).tolist()):
         scores = {ids: s for s, ids in all_spellings(encoder.model.pieces, text and f" {text}")}
-        paths = {tuple(found["ids"]): found["score"]}
-        for alternative in found["alternatives"]:
-            ids = list(found["ids"])
-            for edit in reversed(alternative["edits"]):
-                ids[edit["start"] : edit["start"] + edit["length"]] = edit["ids"]
-            paths[tuple(ids)] = alternative["score"]
+        paths = spelled_out(found)
         assert [scores[ids] for ids in paths] == sorted(scores.values(), reverse=True)[:n]
         assert all(score == scores[ids] * SCORE_UNIT for ids, score in paths.items())
 
 
+def test_with_unigram_scores_the_n_best_are_those_of_the_library(piece_model):
+    model = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    model.ParseFromString(Path(piece_model).read_bytes())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    draw = random.Random(3)
+    for piece in model.pieces:
+        piece.score = -draw.uniform(2, 12)
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    texts = ["Unbelievable  results, naïvely 𠀀 measured.", "x", prose(6, 0)]
+    encoded = PieceEncoder(model.SerializeToString())(pa.array(texts), 6).tolist()
+    for text, found in zip(texts, encoded):
+        assert list(map(list, spelled_out(found))) == library.nbest_encode(text, nbest_size=6)
+
+
 def test_the_sample_corpus_decodes_exactly_from_about_as_few_pieces(spark, small, library):
     docs = read_table(spark, small, "documents")
     rows = piece_segmentations(spark, small).join(docs, "doc_id").collect()
