@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from parcelpace.catalog import QUERIES
 from parcelpace.errors import EmptyTrainingSetError, PublishError, SourceError, failure_reason
@@ -24,7 +25,7 @@ from parcelpace.sources.database import Database, database_sources
 from parcelpace.sources.snapshot import take_snapshot
 from parcelpace.sources.tables import Source, open_sources
 from parcelpace.streaming import alerts, ingest, planning, throughput
-from parcelpace.streaming.live import read_arrivals
+from parcelpace.streaming.live import read_arrivals, run_day_after_day
 
 log = logging.getLogger(__name__)
 
@@ -103,10 +104,14 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 def _live(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> bool:
     """Keep a stored table current from the files that arrive in an inbox."""
-    sources = open_sources(spark, _source(spark, args, settings))
-    live = LIVE_TABLES[args.name](sources, args.target, settings)
-    streams = [read_arrivals(spark, args.inbox, table) for table in live.inputs]
-    live.start(*streams, every=args.every).awaitTermination()
+
+    def start(settings: Settings) -> StreamingQuery:
+        sources = open_sources(spark, _source(spark, args, settings))
+        live = LIVE_TABLES[args.name](sources, args.target, settings)
+        streams = [read_arrivals(spark, args.inbox, table) for table in live.inputs]
+        return live.start(*streams, every=args.every)
+
+    run_day_after_day(start, settings)
     return True
 
 
