@@ -5,8 +5,11 @@ its ``labels`` and ``benchmark``. All but the last return rows of their input, u
 do with nulls, repeats and empty tables is what their operators' docstrings say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelpace import session_builder
 from parcelpace.llm.corpus import read_table
 from parcelpace.llm.decontamination import drop_contaminated
 from parcelpace.llm.piece_encoding import encode_pieces
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args(argv)
+    run(session_builder("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
