@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REFERENCE = "&#"
+_ENTITY = "&#"
 
 
-def _referenced(string: str) -> str:
-    """A string with its first character as a numeric reference, as HTML writes them."""
-    return f"{_REFERENCE}{ord(string[0])};{string[1:]}"
+def _defused(string: str) -> str:
+    """A string with its first character as a numeric entity, as HTML writes them."""
+    return f"{_ENTITY}{ord(string[0])};{string[1:]}"
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class ChatTemplate:
 
     Attributes:
         controls: The strings that only the template may write. Inside roles and texts their first
-            character becomes a numeric reference, as does that of an ``&#`` that was there before.
+            character becomes a numeric entity, as does that of an ``&#`` that was there before.
         transitions: A finite-state machine whose state is the role that spoke last, or None at the
             start. It maps each state to the roles that may speak next; any other is an error.
         final_roles: The states in which a conversation is complete.
@@ -45,16 +45,16 @@ class ChatTemplate:
             raise ValueError("Both turn markers must begin with a control, and a role needs an end")
         tails = "".join(control[1:] for control in self.controls) + "&#;0123456789"
         if any(control[0] in tails for control in self.controls):
-            raise ValueError("A control's first character may not recur in a control or reference")
+            raise ValueError("A control's first character may not recur in a control or entity")
 
     def escape(self, text: Column) -> Column:
-        for string in (_REFERENCE, *self.controls):
-            text = F.replace(text, F.lit(string), F.lit(_referenced(string)))
+        for string in (_ENTITY, *self.controls):
+            text = F.replace(text, F.lit(string), F.lit(_defused(string)))
         return text
 
     def unescape(self, text: Column) -> Column:
-        for string in (*self.controls, _REFERENCE):
-            text = F.replace(text, F.lit(_referenced(string)), F.lit(string))
+        for string in (*self.controls, _ENTITY):
+            text = F.replace(text, F.lit(_defused(string)), F.lit(string))
         return text
 
     def allows(self, state: Column, role: Column) -> Column:
@@ -68,7 +68,7 @@ class ChatTemplate:
     def segments(self, role: Column, text: Column) -> Column:
         """A turn as an array of ``text`` and ``loss``."""
         trained, opener = role.isin(*self.loss_roles), self.role_end[0]
-        name = F.replace(self.escape(role), F.lit(opener), F.lit(_referenced(opener)))
+        name = F.replace(self.escape(role), F.lit(opener), F.lit(_defused(opener)))
         parts = [
             (F.concat(F.lit(self.turn_start), name, F.lit(self.role_end)), F.lit(False)),
             (self.escape(text), trained),
@@ -83,7 +83,7 @@ class ChatTemplate:
         turn, opener = F.lit(f"(?s){start}(.*?){middle}(.*?){end}"), self.role_end[0]
 
         def restored(name: Column, text: Column) -> Column:
-            role = self.unescape(F.replace(name, F.lit(_referenced(opener)), F.lit(opener)))
+            role = self.unescape(F.replace(name, F.lit(_defused(opener)), F.lit(opener)))
             return F.struct(role.alias("role"), self.unescape(text).alias("text"))
 
         names, texts = (F.regexp_extract_all(formatted, turn, group) for group in (1, 2))

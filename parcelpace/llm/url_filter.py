@@ -39,14 +39,24 @@ def _depths(entry: Column) -> tuple[Column, Column]:
     return F.size(F.split(parts[0], r"\.")), F.size(parts) - 1
 
 
-def _covering_entries(url: Column, most_labels: int, most_segments: int) -> Column:
-    """The entries that would cover a URL, as deep as any entry on the lists goes."""
-    host = _host(url)
-    suffixes = [F.substring_index(host, ".", -labels) for labels in range(1, most_labels + 1)]
-    domains = F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(F.array(*suffixes))
-    paths = [F.slice(_path_segments(url), 1, depth) for depth in range(most_segments + 1)]
-    entries = F.transform(domains, lambda domain: F.array(*(_entry(domain, p) for p in paths)))
-    return F.array_distinct(F.flatten(entries))
+def _covering_entries(visits: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each ``visit`` with every ``entry`` that could cover its URL.
+
+    Only visits to a listed domain get any, and only at the depths of that domain's entries.
+    """
+    labels, segments = _depths(F.col("entry"))
+    label_counts = [row[0] for row in entries.select(labels).distinct().collect()]
+    domains = entries.groupBy(F.substring_index("entry", "/", 1).alias("domain"))
+    host, path = _host(F.col("visit.url")), _path_segments(F.col("visit.url"))
+    suffixes = F.array(*(F.substring_index(host, ".", -count) for count in label_counts))
+    parents = F.when(host.rlike(_NUMERIC_HOST), F.array(host)).otherwise(suffixes)
+    return (
+        visits.withColumn("domain", F.explode(F.array_distinct(parents)))
+        .join(materialize(domains.agg(F.collect_set(segments).alias("depths"))), "domain")
+        .select("visit", "domain", path.alias("path"), F.explode("depths").alias("depth"))
+        .where(F.col("depth") <= F.size("path"))
+        .select("visit", _entry(F.col("domain"), F.slice("path", 1, "depth")).alias("entry"))
+    )
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -95,10 +105,8 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
             F.count("*").alias("slots"),
         )
     )
-    deepest = timelines.select(*(F.max(depth) for depth in _depths(F.col("entry")))).first()
-    entries = _covering_entries(F.col("visit.url"), deepest[0] or 1, deepest[1] or 0)
     day = F.col("visit.day")
-    listed = visits.withColumn("entry", F.explode(entries)).join(timelines, "entry")
+    listed = _covering_entries(visits, timelines).join(timelines, "entry")
     asked = listed.select("visit", *_ENTRY, _slot(day).alias("slot"))
     spanned = F.sequence(_slot(F.col("valid_from")), _slot(F.date_sub("valid_to", 1)))
     slotted = intervals.join(timelines, _ENTRY).withColumn("slot", F.explode(spanned))

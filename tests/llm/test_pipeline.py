@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from parcelpace.llm.corpus import read_table
 from parcelpace.llm.piece_encoding import decode_pieces
 from parcelpace.operators.frames import summary_frame
@@ -44,8 +44,10 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, corpus):
         docs = kept
 
 
-def test_the_run_encodes_exactly_the_clean_documents(spark, corpus, piece_model):
-    assert_same_rows(run(spark, corpus).select("doc_id", decode_pieces("ids", piece_model)), CLEAN)
+def test_the_run_encodes_exactly_the_clean_documents(spark, corpus, piece_model, tmp_path):
+    main([corpus, f"{tmp_path}/encoded"])
+    encoded = spark.read.parquet(f"{tmp_path}/encoded")
+    assert_same_rows(encoded.select("doc_id", decode_pieces("ids", piece_model)), CLEAN)
 
 
 @pytest.mark.parametrize(("index", "survivors"), [*enumerate([11, 6, 7, 11, 11])])

@@ -66,7 +66,8 @@ def test_changes_fold_into_half_open_intervals(spark):
 
 
 def test_odd_urls_and_the_edges_of_an_interval(spark):
-    listed = [("x", pattern, "block", day(0)) for pattern in ("a.test", "2.1", "[::1]")]
+    patterns = ("a.test", "a.test" + "/long" * 50_001, "2.1", "[::1]")
+    listed = [("x", pattern, "block", day(0)) for pattern in patterns]
     changes = changes_of(spark, [*listed, ("x", "a.test", "remove", day(1))])
     end = START + timedelta(1)
     blocked = [(1, " HTTPS://u:p@WWW.A.test.:8080?x#y", START), (None, "a.test", end - TICK)]
