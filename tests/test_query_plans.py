@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelpace import Settings
-from parcelpace.analytics.hindsight import driven_rounds
+from parcelpace.analytics import hindsight
 from parcelpace.catalog import QUERIES
 from parcelpace.operators.frames import repeat_rows
 from parcelpace.operators.lookup import key_ranges, lookup
@@ -74,9 +74,15 @@ def test_pruning_survives_stray_ids(spark, capsys):
     assert "And(GreaterThanOrEqual(id,2000002),LessThanOrEqual(id,2000002))" in pushed
 
 
-def test_recent_rounds_read_only_the_ids_that_left_on_their_dates(spark, small, capsys):
+def test_recent_rounds_read_only_the_ids_that_left_then(spark, small, capsys, monkeypatch):
+    monkeypatch.setattr(
+        hindsight, "key_ranges", lambda ids, key: ids.explain("formatted") or key_ranges(ids, key)
+    )
     sources, first = open_sources(spark, small), date(2024, 6, 1)
-    driven_rounds(sources, first, date(2024, 6, 13), Settings()).explain("formatted")
+    rounds = hindsight.driven_rounds(sources, first, date(2024, 6, 13), Settings())
+    ((search, _),) = scans_of(capsys.readouterr().out, schemas.TIMETABLE)
+    assert "GreaterThanOrEqual(timestamp_outfordelivery,2024-05-31T15:00)" in search
+    rounds.explain("formatted")
     plan = capsys.readouterr().out
     departed = sources.scans.where("departed_at >= '2024-05-31 15:00'")
     lowest = departed.agg(F.min("parcel_id")).first()[0]
