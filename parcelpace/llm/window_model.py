@@ -95,14 +95,15 @@ class _Windows(NamedTuple):
 
 
 def _gram_hashes(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The hashed n-grams that end at each character and word end, and the words' offsets in them."""
+    """The hashed n-grams that end at each character and word end, and each word's offset."""
     data, _ = raw_bytes(pc.binary_join_element_wise(words, "", " "))
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     sizes = pc.utf8_length(words).to_numpy() + 1
     in_word = ranges(np.zeros_like(sizes), sizes)
     hashes = np.zeros(len(characters), np.uint64)
     for back in range(_GRAM_CHARACTERS):
-        hashes = (hashes + np.roll(characters, back) * (in_word >= back)) * _GRAM_HASH_FACTOR
+        hashes += np.roll(characters, back) * (in_word >= back)
+        hashes *= _GRAM_HASH_FACTOR
     return pa.array(hashes), offsets_of(sizes)
 
 
@@ -122,6 +123,14 @@ def _windows(codes: np.ndarray, bounds: np.ndarray, settings: NetworkSettings) -
     return _Windows(codes[np.minimum(places, last)], (places <= last).astype(np.float32), texts)
 
 
+def _holdings(words: Segments) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and a word in it, once. Sorting needs far less memory than hashing."""
+    pairs = words.owners() << 32 | words.codes
+    pairs.sort()
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
 def _suspicion(
     texts: np.ndarray, words: np.ndarray, labels: np.ndarray, spellings: _Spellings, n_grams: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +145,8 @@ def _suspicion(
     n_words, sizes = len(spellings.rows), np.diff(spellings.offsets)
 
     def per_feature(per_word: np.ndarray) -> np.ndarray:
-        return np.append(per_word, np.bincount(spellings.grams, np.repeat(per_word, sizes), n_grams))
+        per_gram = np.bincount(spellings.grams, np.repeat(per_word, sizes), n_grams)
+        return np.append(per_word, per_gram)
 
     holders = per_feature(np.bincount(words, minlength=n_words))
     usual = labels[texts].mean()
@@ -182,9 +192,9 @@ class WindowModel:
             positive_share: How common the positive class is where the model will be used.
         """
         random, words = np.random.default_rng(settings.seed), plain_words(texts)
-        size = len(words.distinct)
-        holder, word = np.divmod(pc.unique(words.owners() * size + words.codes).to_numpy(), size)
-        common = np.bincount(word, minlength=size) >= settings.min_texts
+        pa.default_memory_pool().release_unused()
+        holder, word = _holdings(words)
+        common = np.bincount(word, minlength=len(words.distinct)) >= settings.min_texts
         vocabulary = words.distinct.filter(common)
         grams = _gram_hashes(vocabulary)[0].unique()
         classes = [np.flatnonzero((labels == label) & (words.sizes() > 0)) for label in (0, 1)]
@@ -201,6 +211,7 @@ class WindowModel:
         if not learnable:
             return model
         spellings, adam = model._spell(words.distinct), Adam(model.weights, settings.learning_rate)
+        pa.default_memory_pool().release_unused()
         of_words, of_grams = _suspicion(holder, word, labels, spellings, len(grams) + 1)
         model.word_vectors[:-1, 0] = _SUSPICION_SCALE * of_words[common]
         model.gram_vectors[0, :-1] = _SUSPICION_SCALE * of_grams[:-1]

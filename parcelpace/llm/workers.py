@@ -61,6 +61,8 @@ def map_texts(text: str | Column, compute: Callable[[pa.Array], pa.Array], retur
         for texts in batches:
             for block in block_ranges(texts):
                 yield compute(texts[block])
+        # An idle worker waits for reuse, and would otherwise hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return over_blocks(text_of(text))
 
