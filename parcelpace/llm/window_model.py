@@ -26,6 +26,7 @@ _UNEXPLAINED = 1e-3
 _SUSPICION_PASSES = 12
 _SUSPICION_SCALE = 4.0
 _GUIDED_STEPS = 40
+_LONG_TEXT_WORDS = 5_000
 # Every word is treated as if this many more clean texts held it, so rare words earn no suspicion.
 _IMAGINED_CLEAN_TEXTS = 4.0
 
@@ -123,6 +124,19 @@ def _windows(codes: np.ndarray, bounds: np.ndarray, settings: NetworkSettings) -
     return _Windows(codes[np.minimum(places, last)], (places <= last).astype(np.float32), texts)
 
 
+def _draw(
+    classes: list[np.ndarray], sizes: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct texts among ``count`` draws from each class, and their shares of the draws.
+
+    A very long text is read whole but drawn seldom, so that it can't take up most of the training.
+    """
+    odds = 1 / np.maximum(sizes, _LONG_TEXT_WORDS)
+    drawn = [random.choice(rows, count, p=odds[rows] / odds[rows].sum()) for rows in classes]
+    texts, draws = np.unique(drawn, return_counts=True)
+    return texts, draws / draws.sum()
+
+
 def _holdings(words: Segments) -> tuple[np.ndarray, np.ndarray]:
     """Each pair of a text and a word in it, once. Sorting needs far less memory than hashing."""
     pairs = words.owners() << 32 | words.codes
@@ -216,12 +230,13 @@ class WindowModel:
         model.word_vectors[:-1, 0] = _SUSPICION_SCALE * of_words[common]
         model.gram_vectors[0, :-1] = _SUSPICION_SCALE * of_grams[:-1]
         for step in range(settings.steps):
-            batch = np.concatenate([random.choice(rows, settings.batch_texts) for rows in classes])
+            batch, shares = _draw(classes, words.sizes(), settings.batch_texts, random)
             sizes = words.sizes()[batch]
             used = pa.array(words.codes[ranges(words.bounds[batch], sizes)]).dictionary_encode()
             windows = _windows(used.indices.to_numpy(), offsets_of(sizes), settings)
             spelled = spellings.take(used.dictionary.to_numpy())
-            model._learn(spelled, windows, labels[batch], adam, guided=step < _GUIDED_STEPS)
+            worst = model._worst_windows(spelled, windows, guided=step < _GUIDED_STEPS)
+            model._learn(spelled, worst, labels[batch], shares, adam)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -247,10 +262,8 @@ class WindowModel:
             logits[span], _ = window_logits(self.weights, part.inputs(vectors), part.present)
         return logits
 
-    def _learn(
-        self, words: _Spellings, windows: _Windows, labels: np.ndarray, adam: Adam, guided: bool
-    ) -> None:
-        """Take one step against the mean logistic loss of the texts' worst windows.
+    def _worst_windows(self, words: _Spellings, windows: _Windows, guided: bool) -> _Windows:
+        """Each text's highest-scoring window.
 
         Args:
             guided: Take the most suspicious windows instead. An untrained network that happens to
@@ -263,16 +276,24 @@ class WindowModel:
         else:
             severity = self._logits(vectors, windows)
         rising = np.lexsort((severity, windows.texts))
-        worst = windows.take(rising[np.cumsum(np.bincount(windows.texts)) - 1])
+        return windows.take(rising[np.cumsum(np.bincount(windows.texts)) - 1])
+
+    def _learn(
+        self, words: _Spellings, worst: _Windows, labels: np.ndarray, shares: np.ndarray, adam: Adam
+    ) -> None:
+        """Take one step against the logistic loss of a window per text, weighted by ``shares``."""
+        distinct, places = np.unique(worst.words, return_inverse=True)
+        words, worst = words.take(distinct), worst._replace(words=places)
+        vectors = self._vectors(words)
         logits, backward = window_logits(self.weights, worst.inputs(vectors), worst.present, True)
         gradients = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        d_inputs = backward((sigmoid(logits) - labels) / len(labels), gradients)
+        d_inputs = backward((sigmoid(logits) - labels) * shares, gradients)
         adam.step(gradients)
 
-        read = words.take(worst.words.ravel())
-        moves = -self.settings.vector_rate * d_inputs.transpose(0, 2, 1).reshape(len(read.rows), -1)
+        moves = np.zeros_like(vectors)
+        np.add.at(moves, places, -self.settings.vector_rate * d_inputs.transpose(0, 2, 1))
         word_moves, gram_moves = np.split(moves, [self.settings.word_size], axis=1)
-        np.add.at(self.word_vectors, read.rows, word_moves)
-        sizes = np.diff(read.offsets)
+        np.add.at(self.word_vectors, words.rows, word_moves)
+        sizes = np.diff(words.offsets)
         for row, move in zip(self.gram_vectors, gram_moves.T / sizes.astype(np.float32)):
-            np.add.at(row, read.grams, np.repeat(move, sizes))
+            np.add.at(row, words.grams, np.repeat(move, sizes))
