@@ -19,6 +19,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 TOP_LEVEL = 48
 
+_MOST_BROADCAST_IDS = 1_000_000
+
 
 class Rule(NamedTuple):
     """Rejects a text in which ``count / per`` exceeds a cutoff.
@@ -107,8 +109,11 @@ def calibrate_quality(
     strata and those with too few labels share one pool. Where even that is too small for the
     guarantee, the level is 0 and only the base rules apply.
     """
-    measured = _measured(docs, id_column, text_column, stratum_column)
-    return _calibrated(measured, agreed_labels(labels, id_column, label_column), bound)
+    labelled = agreed_labels(labels, id_column, label_column)
+    # Few labels pick their texts in place. With many, measuring all is cheaper than a shuffle.
+    if labels.count() <= _MOST_BROADCAST_IDS:
+        docs = docs.join(F.broadcast(labels.select(id_column)), id_column, "left_semi")
+    return _calibrated(_measured(docs, id_column, text_column, stratum_column), labelled, bound)
 
 
 def judge_quality(
