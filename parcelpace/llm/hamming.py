@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelpace.llm.components import EDGES, stars
 from parcelpace.llm.workers import supply_workers
 from parcelpace.operators.frames import union_all
 from parcelpace.storage.scratch import materialize
@@ -48,25 +49,12 @@ def _in_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
     return masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
-def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The lowest node that each node is connected to; links must be given in both directions."""
-    lowest = np.arange(size)
-    while (apart := lowest[left] != lowest[right]).any():
-        left, right = left[apart], right[apart]
-        np.minimum.at(lowest, lowest[left], lowest[right])
-        while ((further := lowest[lowest]) != lowest).any():
-            lowest = further
-    return lowest
-
-
 def _spanning_links(buckets: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Verify distances within each row of ``buckets``, and keep at most one link per member."""
     size = buckets.shape[1]
     differing = np.bitwise_count((buckets[:, :, None] ^ buckets[:, None, :]).view(np.uint64))
     bucket, left, right = np.nonzero(differing <= max_distance)
-    members = buckets.ravel()
-    roots = members[_lowest_reachable(len(members), bucket * size + left, bucket * size + right)]
-    return pa.record_batch({"left": members[members != roots], "right": roots[members != roots]})
+    return stars(buckets.ravel(), bucket * size + left, bucket * size + right)
 
 
 def _verified(members: DataFrame, max_distance: int) -> DataFrame:
@@ -81,13 +69,13 @@ def _verified(members: DataFrame, max_distance: int) -> DataFrame:
 
     gathered = F.sort_array(F.collect_list("fingerprint")).alias("members")
     buckets = members.groupBy(*_BUCKET).agg(gathered).where(F.size("members") > 1)
-    return buckets.select("members").mapInArrow(verify, "left bigint, right bigint")
+    return buckets.select("members").mapInArrow(verify, EDGES)
 
 
 def close_links(
     fingerprints: DataFrame, max_distance: int, shared_blocks: int = 2, bucket_size: int = 2048
 ) -> DataFrame:
-    """Pairs ``left``, ``right`` that connect just what chains of close fingerprints connect.
+    """Pairs ``node``, ``parent`` that connect just what chains of close fingerprints connect.
 
     Args:
         fingerprints: A stored table of distinct values of ``fingerprint``.
@@ -112,6 +100,6 @@ def close_links(
         links.append(_verified(members.join(crowded, _BUCKET, "left_anti"), max_distance))
         crowd = members.join(crowded, _BUCKET)
         all_close = F.bit_count("varying") <= max_distance
-        links.append(crowd.where(all_close).select("fingerprint", "lowest").toDF("left", "right"))
+        links.append(crowd.where(all_close).select("fingerprint", "lowest").toDF("node", "parent"))
         finer = _in_buckets(crowd.where(~all_close), _finer_masks(max_distance))
         members = materialize(finer.distinct())

@@ -6,6 +6,7 @@ so a group of copies costs as much as one document however large it is.
 
 from dataclasses import dataclass
 from itertools import islice, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from parcelpace.llm.components import lowest_connected
 from parcelpace.llm.corpus import document_key, unused_name
 from parcelpace.llm.hamming import close_links
 from parcelpace.llm.workers import map_texts
-from parcelpace.operators.components import connected_components
-from parcelpace.operators.frames import attach
 from parcelpace.storage.scratch import materialize
 
 _SHINGLES_PER_STEP = np.iinfo(np.uint16).max
@@ -66,10 +66,17 @@ def fingerprint(text: str | Column, settings: SimHashSettings = SimHashSettings(
     return map_texts(text, compute, "bigint")
 
 
-def _with_leaders(
+class _Grouping(NamedTuple):
+    """Each row's ``fingerprint``, each fingerprint's ``component``, and each one's ``leader``."""
+
+    prints: DataFrame
+    components: DataFrame
+    leaders: DataFrame
+
+
+def _group(
     docs: DataFrame, settings: SimHashSettings, id_column: str, text_column: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``, and for each fingerprint its group's ``leader``."""
+) -> _Grouping:
     prints = materialize(
         docs.select(
             document_key(id_column, text_column).alias("key"),
@@ -79,12 +86,15 @@ def _with_leaders(
     seniority = F.struct(F.isnull("key.id").alias("nameless"), "key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("senior")))
     links = close_links(distinct, settings.max_distance, bucket_size=settings.bucket_size)
-    components = connected_components(links, "left", "right").toDF("fingerprint", "component")
+    components = lowest_connected(links).toDF("fingerprint", "component")
     grouped = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    leaders = grouped.groupBy("component").agg(F.min("senior")["key"].alias("leader"))
-    return prints, attach(grouped, leaders, ["component"]).select("fingerprint", "leader")
+    # Joining on an aggregate and not on the grouping key lets Spark split a huge group.
+    leaders = grouped.groupBy(F.col("component").alias("group")).agg(
+        F.min("component").alias("component"), F.min("senior")["key"].alias("leader")
+    )
+    return _Grouping(prints, grouped, leaders)
 
 
 def near_duplicate_groups(
@@ -99,8 +109,8 @@ def near_duplicate_groups(
     share the fingerprint 0, and long texts are read whole. A row with a null id links like any
     other, and a group of only such rows has a null ``component_id``. Other columns are ignored.
     """
-    prints, leaders = _with_leaders(docs, settings, id_column, text_column)
-    return attach(prints, leaders, ["fingerprint"]).select(
+    prints, components, leaders = _group(docs, settings, id_column, text_column)
+    return prints.join(components.join(leaders, "component"), "fingerprint").select(
         F.col("key.id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("leader.id").alias("component_id"),
@@ -118,9 +128,9 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Rows that tie on the id
     are decided by a hash of their text, and of rows that repeat id and text any one stays.
     """
-    _, leaders = _with_leaders(docs, settings, id_column, text_column)
+    leaders = _group(docs, settings, id_column, text_column).leaders
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    staying = materialize(leaders.select(F.col("leader").alias(key)).distinct())
+    staying = leaders.select(F.col("leader").alias(key))
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     numbered = keyed.join(staying, key, "left_semi").withColumn(
         copy, F.row_number().over(Window.partitionBy(key).orderBy(key))

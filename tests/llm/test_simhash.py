@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from parcelpace.llm.components import lowest_connected
 from parcelpace.llm.corpus import read_table
 from parcelpace.llm.hamming import close_links
 from parcelpace.llm.queries import simhash_groups
@@ -44,14 +45,15 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
         (
             doc_id,
             f"{value:016x}",
-            min((i for i, other in prints if i is not None and other in groups[value]), default=None),
+            min((i for i, of in prints if i is not None and of in groups[value]), default=None),
         )
         for doc_id, value in prints
     ]
 
 
 def test_the_sample_corpus_matches_brute_force(spark, small):
-    expected = plain_groups(read_table(spark, small, "documents").select("doc_id", "text").collect())
+    docs = read_table(spark, small, "documents")
+    expected = plain_groups(docs.select("doc_id", "text").collect())
     assert len({row[2] for row in expected}) < len(expected)
     assert_same_rows(simhash_groups(spark, small), expected)
 
@@ -70,13 +72,29 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, distance, bucket
     draw, prints = random.Random(distance), set()
     for unsure_bits in (4, 14, 40):
         centre, bits = draw.getrandbits(64), [63, *draw.sample(range(63), unsure_bits)]
-        prints |= {centre ^ sum(1 << b for b in draw.sample(bits, draw.randint(0, 5))) for _ in range(150)}
+        for _ in range(150):
+            prints.add(centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(0, 5))))
     signed = np.array(list(prints), np.uint64).view(np.int64).tolist()
     frame = summary_frame(spark, zip(signed), "fingerprint bigint")
     links = close_links(frame, distance, bucket_size=bucket_size).collect()
     assert groups_of(signed, links) == groups_of(signed, close_pairs(signed, distance))
 
 
+def test_components_of_chains_and_stars_that_span_many_batches(spark):
+    draw = random.Random(5)
+    chain = draw.sample(range(-100, 100), 200)
+    links = [*zip(chain, chain[1:]), *((n, n + 1) for n in range(300, 500)), (7, 7)]
+    links += [(hub, hub + leaf) for hub in (1000, 2000) for leaf in range(-60, 60)]
+    links += [(draw.randrange(3000, 3300), draw.randrange(3000, 3300)) for _ in range(160)]
+    groups = groups_of([node for link in links for node in link], links)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = lowest_connected(summary_frame(spark, links, "a bigint, b bigint"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same_rows(found, [(n, min(group)) for n, group in groups.items() if n != min(group)])
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
