@@ -131,8 +131,7 @@ def drop_near_duplicates(
     leaders = _group(docs, settings, id_column, text_column).leaders
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     staying = leaders.select(F.col("leader").alias(key))
-    keyed = docs.withColumn(key, document_key(id_column, text_column))
-    numbered = keyed.join(staying, key, "left_semi").withColumn(
-        copy, F.row_number().over(Window.partitionBy(key).orderBy(key))
-    )
+    # Numbering by the other side's key reuses the join's partitioning, so texts move only once.
+    joined = docs.join(staying, document_key(id_column, text_column) == F.col(key))
+    numbered = joined.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
