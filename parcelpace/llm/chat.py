@@ -1,8 +1,10 @@
 """Conversations as training text with a loss mask, in Spark expressions alone.
 
-A conversation is cut into stretches of turn numbers. The template's state machine runs over each
-stretch separately, and a one-row summary per stretch hands its state on to the next. So a
-conversation of any length is validated and formatted by many tasks.
+``chat_examples`` makes each conversation one training example, and moves its texts only once.
+
+``chat_segments`` is for conversations too long to be one value. It cuts them into stretches of turn
+numbers. The template's state machine runs over each stretch separately, and a one-row summary per
+stretch hands its state on to the next, so many tasks share a conversation of any length.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,20 +14,25 @@ from parcelpace.llm.chat_template import CHATML, ChatTemplate
 from parcelpace.llm.corpus import text_of
 
 _STRETCH = ["conversation", "stretch"]
+_TURN_ORDER = ["turn", "role", "text"]
 _UNNUMBERED = 2**63 - 1
 
 
-def _turns(rows: DataFrame, stretch_bits: int) -> DataFrame:
-    """Each turn with its ``number`` in its stretch, from 1, and the role ``before`` it there."""
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(_UNNUMBERED))
-    turns = rows.select(
-        F.struct("conv_id").alias("conversation"),
-        F.shiftright(turn, stretch_bits).alias("stretch"),
-        turn.alias("turn"),
+def _filled(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_UNNUMBERED)).alias("turn"),
         text_of("role").alias("role"),
         text_of("text").alias("text"),
     )
-    in_order = Window.partitionBy(*_STRETCH).orderBy("turn", "role", "text")
+
+
+def _turns(rows: DataFrame, stretch_bits: int) -> DataFrame:
+    """Each turn with its ``number`` in its stretch, from 1, and the role ``before`` it there."""
+    turns = _filled(rows).withColumns(
+        {"conversation": F.struct("conv_id"), "stretch": F.shiftright("turn", stretch_bits)}
+    )
+    in_order = Window.partitionBy(*_STRETCH).orderBy(*_TURN_ORDER)
     return turns.withColumns(
         {"number": F.row_number().over(in_order), "before": F.lag("role").over(in_order)}
     )
@@ -84,24 +91,28 @@ def chat_segments(
     )
 
 
-def assemble(segments: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """One training example per conversation, for those that are short enough to be one value.
+def chat_examples(rows: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """One training example per conversation, each of which must fit in one value.
 
     It has the ``formatted`` text, its ``segments`` with their ``loss`` flags, whether the order of
-    roles is ``valid``, and whether it is also ``complete``: ending in a final state.
+    roles is ``valid``, and whether it is also ``complete``: ending in a final state. The input, and
+    what becomes of nulls, ties, repeats, long texts, an empty table and other columns, are as in
+    ``chat_segments``.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "part", "text", "loss")))
-    examples = segments.groupBy("conv_id").agg(
-        F.transform(ordered, lambda part: part.dropFields("position", "part")).alias("segments"),
-        F.every("valid").alias("valid"),
-        F.max_by("role", "position").isin(*template.final_roles).alias("ended"),
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    conversations = _filled(rows).groupBy("conv_id").agg(in_order.alias("turns"))
+    emitted = F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"]))
+    examples = conversations.select(
+        "conv_id",
+        F.flatten(emitted).alias("segments"),
+        template.walk(F.col("turns.role")).alias("end"),
     )
     return examples.select(
         "conv_id",
         F.array_join("segments.text", "").alias("formatted"),
         "segments",
-        "valid",
-        (F.col("valid") & F.col("ended")).alias("complete"),
+        "end.valid",
+        (F.col("end.valid") & F.col("end.state").isin(*template.final_roles)).alias("complete"),
     )
 
 

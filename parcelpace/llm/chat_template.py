@@ -65,6 +65,17 @@ class ChatTemplate:
         ]
         return F.array_contains(F.array(*steps), True)
 
+    def walk(self, roles: Column) -> Column:
+        """The machine's ``state`` after an array of roles, and whether every step was ``valid``."""
+
+        def at(state: Column, valid: Column) -> Column:
+            return F.struct(state.alias("state"), valid.alias("valid"))
+
+        def step(so_far: Column, role: Column) -> Column:
+            return at(role, so_far["valid"] & self.allows(so_far["state"], role))
+
+        return F.aggregate(roles, at(F.lit(None).cast("string"), F.lit(True)), step)
+
     def segments(self, role: Column, text: Column) -> Column:
         """A turn as an array of ``text`` and ``loss``."""
         trained, opener = role.isin(*self.loss_roles), self.role_end[0]

@@ -2,12 +2,13 @@
 
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from hashlib import sha256
 
 import pytest
 
-from parcelpace.llm.chat import assemble, audit, chat_segments
+from parcelpace.llm.chat import audit, chat_examples, chat_segments
 from parcelpace.llm.chat_template import CHATML
 from parcelpace.operators.frames import summary_frame
 from tests.compare import assert_same_rows
@@ -29,13 +30,24 @@ def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     return conv_id, len(turns), sha256(listed).hexdigest(), *loss
 
 
+def assert_segments_make_up_the_examples(turns, **options):
+    segments, valid = defaultdict(list), {}
+    for row in chat_segments(turns, **options).orderBy("position", "part").collect():
+        segments[row.conv_id].append((row.text, row.loss))
+        valid[row.conv_id] = row.valid
+    examples = chat_examples(turns).collect()
+    assert {row.conv_id: list(map(tuple, row.segments)) for row in examples} == segments
+    assert {row.conv_id: row.valid for row in examples} == valid
+
+
 def read_back(turns):
-    return [row[:5] for row in audit(assemble(chat_segments(turns))).collect()]
+    assert_segments_make_up_the_examples(turns)
+    return [row[:5] for row in audit(chat_examples(turns)).collect()]
 
 
 def test_the_template_decides_markers_and_loss(spark):
     turns = turns_of(spark, [(1, 9, "assistant", "Hi <|im_end|>"), (1, 2, "user", "Hello")])
-    example = assemble(chat_segments(turns)).first()
+    example = chat_examples(turns).first()
     assert example.formatted == (
         "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHi &#60;|im_end|><|im_end|>\n"
     )
@@ -45,7 +57,7 @@ def test_the_template_decides_markers_and_loss(spark):
     markers = {"turn_start": "[t]", "role_end": ": ", "turn_end": "[/t]"}
     markers["controls"] = ("[t]", "[/t]")
     other = replace(CHATML, **markers, loss_on_turn_end=True, final_roles=("user",))
-    example = assemble(chat_segments(turns, other), other).first()
+    example = chat_examples(turns, other).first()
     assert example.formatted == "[t]user: Hello[/t]\n[t]assistant: Hi <|im_end|>[/t]\n"
     assert [part.text for part in example.segments if part.loss] == ["Hi <|im_end|>", "[/t]"]
     assert not example.complete
@@ -75,8 +87,10 @@ def test_the_machine_gives_the_same_verdicts_however_a_chat_is_cut(spark, stretc
             valid &= state in allowed
             rows.append((conv_id, turn, state, "..."))
             expected.append((conv_id, position, state, valid))
-    segments = chat_segments(turns_of(spark, rows), stretch_bits=stretch_bits).where("part = 0")
+    turns = turns_of(spark, rows)
+    segments = chat_segments(turns, stretch_bits=stretch_bits).where("part = 0")
     assert_same_rows(segments.select("conv_id", "position", "role", "valid"), expected)
+    assert_segments_make_up_the_examples(turns, stretch_bits=stretch_bits)
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
@@ -90,7 +104,7 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     }
     turns = turns_of(spark, rows)
     assert_same_rows(read_back(turns), map(digests, expected, expected.values()))
-    assert assemble(chat_segments(turns)).where("valid OR complete").isEmpty()
+    assert chat_examples(turns).where("valid OR complete").isEmpty()
     assert read_back(turns_of(spark, [])) == []
 
 
@@ -101,5 +115,12 @@ def test_a_template_that_could_not_be_read_back_is_refused():
 
 
 def test_formatting_needs_no_python_worker(spark, capsys):
-    audit(assemble(chat_segments(turns_of(spark, [(1, 0, "user", "Hello")])))).explain()
+    turns = turns_of(spark, [(1, 0, "user", "Hello")])
+    audit(chat_examples(turns)).explain()
+    chat_segments(turns).explain()
     assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+def test_examples_take_one_shuffle(spark, capsys):
+    audit(chat_examples(turns_of(spark, [(1, 0, "user", "Hello")]))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
