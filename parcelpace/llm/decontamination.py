@@ -1,11 +1,12 @@
 """Finding benchmark items in a corpus by greedy string tiling, even if their parts were reordered.
 
-1. One pass reduces each text to the words inside seeds that the benchmark may have. Every tile
+1. One pass reduces each text to the seeds that the benchmark may have, and their places. Every tile
    consists of such seeds, so none is lost, and most texts are left with nothing.
-2. Those excerpts are joined to the items on their seeds.
-3. Each candidate pair is tiled, and counts if the tiles cover enough of the item.
+2. A join on the seeds gives each pair of a document and an item the seeds that the two share.
+3. Pairs that share enough are tiled, and count if the tiles cover enough of the item.
 
-Only a filter of bounded size is broadcast, so the benchmark may be as large as it likes.
+A pair sees only its own seeds, so a page that holds a whole benchmark costs as much as its items on
+separate pages would. Only a filter of bounded size is broadcast, however large the benchmark.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.llm.corpus import document_key, unused_name
-from parcelpace.llm.seeds import SeedFilter, excerpt
+from parcelpace.llm.seeds import SeedFilter, placed_seeds, word_hashes
 from parcelpace.llm.tiling import greedy_tiles
 from parcelpace.operators.frames import attach
 from parcelpace.storage.scratch import materialize
@@ -43,26 +45,46 @@ class TilingSettings:
             raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
 
 
-def _telling_seeds(items: DataFrame, settings: TilingSettings) -> DataFrame:
-    """Each item's seeds, less the commonest ones that could not cover enough of it on their own.
+def _could_suffice(seeds: Column, settings: TilingSettings) -> Column:
+    """Whether so many seeds can cover enough of an item's ``words``, if none of them overlap."""
+    return seeds * settings.min_match / F.size("words") >= settings.min_coverage
 
-    Tiles over ``n`` words hold at least ``n / min_match`` seeds, so a true match has one that
-    stays. A phrase that opens thousands of items thus pairs no document with all of them.
+
+def _item_seeds(items: DataFrame, settings: TilingSettings) -> DataFrame:
+    """Each item's seeds. All are ``telling`` but the commonest, which can't suffice on their own.
+
+    So a true match has a telling seed, and a phrase that opens thousands of items pairs no document
+    with all of them.
     """
-    seeds = items.select("item", F.size("words").alias("size"), F.explode("seeds").alias("seed"))
-    shared = attach(seeds, seeds.groupBy("seed").count(), ["seed"])
+    numbers = F.sequence(F.lit(1), F.size("seeds"))
+    too_few = F.size(F.filter(numbers, lambda number: ~_could_suffice(number, settings)))
+    sized = items.select("item", "seeds", too_few.alias("too_few"))
+    seeds = sized.select("item", "too_few", F.explode("seeds").alias("seed"))
+    counted = attach(seeds, seeds.groupBy("seed").count(), ["seed"])
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "seed"))
-    could_suffice = rank * settings.min_match / F.col("size") >= settings.min_coverage
-    telling = shared.withColumn("stays", could_suffice).where("stays")
-    return telling.select("item", "seed").distinct()
+    ranked = counted.withColumn("telling", rank > F.col("too_few"))
+    return ranked.groupBy("item", "seed").agg(F.bool_or("telling").alias("telling"))
+
+
+def _shared_seeds(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """For each ``doc`` and ``item`` with a telling seed in common, all the seeds ``shared``."""
+    telling = doc_seeds.join(item_seeds.where("telling"), "seed")
+    pairs = telling.select("doc", "item").distinct()
+    common = pairs.join(item_seeds.where("NOT telling"), "item").join(doc_seeds, ["doc", "seed"])
+    shared = F.collect_list(F.struct("place", "seed")).alias("shared")
+    return telling.unionByName(common).groupBy("doc", "item").agg(shared)
 
 
 def _tiles(min_match: int) -> Column:
-    """The tiles between ``item_words`` and an excerpt's ``words`` at their ``places``."""
+    """The tiles between an item's ``words`` and the document's words inside ``shared`` seeds."""
     kind = pa.list_(pa.struct([(name, pa.int32()) for name in _TILE_FIELDS]))
 
-    def tile(item: pa.ListScalar, words: pa.ListScalar, places: pa.ListScalar) -> list[tuple]:
-        pattern, text, at = (cell.values.to_numpy() for cell in (item, words, places))
+    def tile(words: pa.ListScalar, seeds: pa.ListScalar, shared: pa.ListScalar) -> list[tuple]:
+        places, found = shared.values.flatten()
+        pattern, steps = words.values.to_numpy(), np.arange(min_match)[:, None]
+        in_item = pc.index_in(found, seeds.values).to_numpy() + steps
+        at, firsts = np.unique(places.to_numpy() + steps, return_index=True)
+        text = pattern[in_item.ravel()[firsts]]
         gaps = np.flatnonzero(np.diff(at) > 1) + 1
         stretches = list(pairwise([0, *gaps.tolist(), len(at)]))
         tiles = greedy_tiles(pattern.tolist(), text.tolist(), min_match, stretches)
@@ -72,7 +94,7 @@ def _tiles(min_match: int) -> Column:
     def tile_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return (pa.array(map(tile, *columns), kind) for columns in batches)
 
-    return tile_all("item_words", "words", "places")
+    return tile_all("words", "seeds", "shared")
 
 
 def _matches(
@@ -83,21 +105,20 @@ def _matches(
     text_column: str,
 ) -> DataFrame:
     """Each distinct ``doc`` and ``item`` that match, with ``coverage`` and ``tiles``."""
-    whole = excerpt("text", settings.min_match).alias("whole")
-    parsed = benchmark.select(document_key("item_id", "text").alias("item"), whole)
-    items = materialize(parsed.select("item", "whole.words", "whole.seeds").distinct())
-    known = SeedFilter.of(items.select(F.explode("seeds").alias("seed")))
-    found = excerpt(text_column, settings.min_match, known).alias("found")
+    parsed = benchmark.select(
+        document_key("item_id", "text").alias("item"),
+        word_hashes("text").alias("words"),
+        placed_seeds("text", settings.min_match)["seed"].alias("seeds"),
+    )
+    items = materialize(parsed.distinct()).where(F.size("seeds") > 0)
+    item_seeds = materialize(_item_seeds(items, settings))
+    found = placed_seeds(text_column, settings.min_match, SeedFilter.of(item_seeds)).alias("found")
     scanned = materialize(docs.select(document_key(id_column, text_column).alias("doc"), found))
-    excerpts = scanned.select("doc", "found.*").where(F.size("seeds") > 0)
+    doc_seeds = scanned.where(F.size("found") > 0).distinct().select("doc", F.inline("found"))
 
-    doc_seeds = excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
-    item_seeds = materialize(_telling_seeds(items, settings))
-    pairs = doc_seeds.join(item_seeds, "seed").select("doc", "item").distinct()
-    candidates = pairs.join(excerpts.drop("seeds").distinct(), "doc").join(
-        items.select("item", F.col("words").alias("item_words")), "item"
-    )
-    tiles, size = _tiles(settings.min_match).alias("tiles"), F.size("item_words").alias("size")
+    pairs = _shared_seeds(doc_seeds, item_seeds).join(items, "item")
+    candidates = pairs.where(_could_suffice(F.size("shared"), settings))
+    tiles, size = _tiles(settings.min_match).alias("tiles"), F.size("words").alias("size")
     tiled = materialize(candidates.select("doc", "item", tiles, size))
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
     measured = tiled.select("doc", "item", (covered / F.col("size")).alias("coverage"), "tiles")

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from parcelpace.llm.segments import plain_words
+from parcelpace.llm.segments import Segments, plain_words
 from parcelpace.llm.workers import map_texts
 
 MAX_FILTER_BYTES = 64 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_SEED = 5
-_EXCERPT = "struct<words: array<bigint>, places: array<int>, seeds: array<bigint>>"
 
 
 class SeedFilter(NamedTuple):
@@ -52,36 +51,41 @@ class SeedFilter(NamedTuple):
         return left
 
 
-def _excerpts(texts: pa.Array, seed_words: int, known: SeedFilter | None) -> pa.Array:
-    words = plain_words(texts)
+def _hashes(words: Segments) -> np.ndarray:
     spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+
+
+def word_hashes(text: str | Column) -> Column:
+    """A text's words in order, each as a 64-bit hash."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        words = plain_words(texts)
+        return pa.ListArray.from_arrays(words.bounds, _hashes(words).view(np.int64))
+
+    return map_texts(text, compute, "array<bigint>")
+
+
+def _placed_seeds(texts: pa.Array, seed_words: int, known: SeedFilter | None) -> pa.Array:
+    words = plain_words(texts)
+    hashes = _hashes(words)
     seeds = np.zeros(max(len(hashes) - seed_words + 1, 0), np.uint64)
     for step in range(seed_words):
         seeds = seeds * _BASE + hashes[step : step + len(seeds)]
     starts = np.arange(len(seeds)) if known is None else known.passing(seeds)
-    text_ends = words.bounds[words.bounds.searchsorted(starts, "right")]
-    starts = starts[starts + seed_words <= text_ends]
-    covered = np.zeros(len(hashes), bool)
-    covered[starts + np.arange(seed_words)[:, None]] = True
-    kept = np.flatnonzero(covered)
-    places = kept - words.bounds[words.bounds.searchsorted(kept, "right") - 1]
-
-    def per_text(positions: np.ndarray, values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(positions.searchsorted(words.bounds), values)
-
-    fields = {
-        "words": per_text(kept, hashes[kept].view(np.int64)),
-        "places": per_text(kept, places.astype(np.int32)),
-        "seeds": per_text(starts, seeds[starts].view(np.int64)),
-    }
-    return pa.StructArray.from_arrays(fields.values(), list(fields))
+    owners = words.bounds.searchsorted(starts, "right") - 1
+    inside = starts + seed_words <= words.bounds[owners + 1]
+    starts, places = starts[inside], (starts - words.bounds[owners])[inside]
+    found = [places.astype(np.int32), seeds[starts].view(np.int64)]
+    placed = pa.StructArray.from_arrays(found, ["place", "seed"])
+    return pa.ListArray.from_arrays(starts.searchsorted(words.bounds), placed)
 
 
-def excerpt(text: str | Column, seed_words: int, known: SeedFilter | None = None) -> Column:
-    """A text's ``seeds`` that pass a filter, the ``words`` that they cover, and their ``places``.
+def placed_seeds(text: str | Column, seed_words: int, known: SeedFilter | None = None) -> Column:
+    """Each ``seed`` of a text that passes a filter, with the ``place`` of its first word, from 0.
 
-    Words are 64-bit hashes, and places count from 0. Without a filter every seed passes.
+    Without a filter every seed passes.
     """
     shared = SparkSession.active().sparkContext.broadcast(known)
-    return map_texts(text, lambda texts: _excerpts(texts, seed_words, shared.value), _EXCERPT)
+    returns = "array<struct<place: int, seed: bigint>>"
+    return map_texts(text, lambda texts: _placed_seeds(texts, seed_words, shared.value), returns)

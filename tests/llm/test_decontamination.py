@@ -80,6 +80,14 @@ def test_reordered_passages_are_caught_and_odd_rows_left_alone(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_page_with_a_whole_benchmark_gives_each_item_its_own_tile(spark):
+    opening = "which of the following is true"
+    items = [(n, f"{opening} {prose(44, n)}") for n in range(2000)]
+    docs = documents(spark, [(1, " ".join(text for _, text in items)), (2, f"{opening} " * 9)])
+    expected = [(1, n, 1.0, [(0, 50 * n, 50)]) for n, _ in items]
+    assert_same_rows(find_contamination(docs, benchmark_of(spark, items)), expected)
+
+
 def test_the_sample_corpus_matches_where_an_item_stands_verbatim(spark, small):
     def plain(name: str) -> list[tuple[int, str]]:
         rows = read_table(spark, small, name).collect()
