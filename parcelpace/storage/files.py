@@ -38,9 +38,12 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
