@@ -33,7 +33,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> WindowModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, and whether its label was ``held_out`` of training."""
+    """Every document's toxicity, and whether its label was ``held_out``; null without an id."""
     scores = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 

@@ -17,6 +17,7 @@ from parcelpace.llm.simhash import fingerprint
 from parcelpace.llm.window_model import NetworkSettings, WindowModel
 from parcelpace.llm.workers import map_texts
 from parcelpace.operators.frames import summary_frame, union_all
+from parcelpace.storage.files import SharedPath
 from parcelpace.storage.scratch import materialize
 
 THRESHOLD = 0.5
@@ -89,6 +90,16 @@ def train_toxicity(
     return WindowModel.fit(examples, toxic, share, settings)
 
 
+def save_model(spark: SparkSession, model: WindowModel, path: str) -> None:
+    """Write a network to a new file, so that later crawls can be scored without labels."""
+    SharedPath(spark, path).create_bytes(model.to_bytes())
+
+
+def load_model(spark: SparkSession, path: str) -> WindowModel:
+    """The network that ``save_model`` wrote, which gives exactly the same scores."""
+    return WindowModel.from_bytes(SharedPath(spark, path).read_bytes())
+
+
 def toxicity(text: str | Column, model: WindowModel) -> Column:
     """A whole text's score from 0 to 1: that of its worst window, or 0 if it has no word."""
     shared = SparkSession.active().sparkContext.broadcast(model)

@@ -5,8 +5,10 @@ vectors of its character n-grams, which also cover spellings that training never
 to texts, so training follows the gradient of each text's highest-scoring window.
 """
 
+import io
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -239,6 +241,34 @@ class WindowModel:
             model._learn(spelled, worst, labels[batch], shares, adam)
         return model
 
+    def to_bytes(self) -> bytes:
+        """The model as a numpy archive of plain arrays, so that loading it runs no code."""
+        header = [asdict(self.settings), self.words.to_pylist(), self.prior_logit]
+        content = io.BytesIO()
+        np.savez_compressed(
+            content,
+            header=np.frombuffer(json.dumps(header).encode(), np.uint8),
+            grams=self.grams.to_numpy(),
+            word_vectors=self.word_vectors,
+            gram_vectors=self.gram_vectors,
+            **self.weights,
+        )
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "WindowModel":
+        arrays = dict(np.load(io.BytesIO(content)))
+        settings, words, prior_logit = json.loads(arrays.pop("header").tobytes())
+        return cls(
+            NetworkSettings(**settings),
+            pa.array(words, pa.string()),
+            pa.array(arrays.pop("grams")),
+            arrays.pop("word_vectors"),
+            arrays.pop("gram_vectors"),
+            arrays,
+            prior_logit,
+        )
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Each text's chance of being positive, by its worst window; 0 if it has no word."""
         words = plain_words(texts)

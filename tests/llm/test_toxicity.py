@@ -9,7 +9,14 @@ import pytest
 from parcelpace.llm import queries
 from parcelpace.llm.corpus import read_table
 from parcelpace.llm.recurrent import initial_weights, window_logits
-from parcelpace.llm.toxicity import SampleBound, drop_toxic, score_toxicity, train_toxicity
+from parcelpace.llm.toxicity import (
+    SampleBound,
+    drop_toxic,
+    load_model,
+    save_model,
+    score_toxicity,
+    train_toxicity,
+)
 from parcelpace.llm.window_model import NetworkSettings, WindowModel
 from parcelpace.operators.frames import summary_frame
 from tests.compare import as_pandas, assert_same_rows
@@ -72,6 +79,17 @@ def test_an_insult_is_found_at_every_place_and_in_a_new_spelling(model):
     assert model.scores(pa.array(texts)).min() >= 0.5 > model.scores(pa.array([text]))[0]
 
 
+def test_a_saved_model_scores_the_same_and_is_never_overwritten(spark, model, tmp_path):
+    texts = pa.array([insulted(prose(90, "new"), 70), prose(90, "new"), "", "서울 漢字"])
+    untaught = WindowModel.fit(pa.array([], pa.string()), np.empty(0, bool), 0.5, BRIEF)
+    for name, original in {"taught": model, "untaught": untaught}.items():
+        save_model(spark, original, f"{tmp_path}/{name}.npz")
+        loaded = load_model(spark, f"{tmp_path}/{name}.npz")
+        assert loaded.scores(texts).tolist() == original.scores(texts).tolist()
+    with pytest.raises(FileExistsError):
+        save_model(spark, untaught, f"{tmp_path}/taught.npz")
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, large):
     scores = queries.toxicity_scores(spark, large)
     rows = as_pandas(scores.join(read_table(spark, large, "labels"), "doc_id", "left"))
