@@ -6,6 +6,8 @@ do with nulls, repeats and empty tables is what their operators' docstrings say.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from parcelpace.llm.queries import PIECE_MODEL_FILE, toxicity_model
 from parcelpace.llm.simhash import SimHashSettings, drop_near_duplicates
 from parcelpace.llm.toxicity import drop_toxic
 from parcelpace.llm.workers import tokenizer_path
+from parcelpace.storage.files import SharedPath, TemporaryFolder
 from parcelpace.storage.scratch import materialize
 
 
@@ -55,11 +58,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result on shared storage."""
+def _once(spark: SparkSession, work: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result of this name in ``work``, computed if missing. It is named only once whole."""
+    result = SharedPath(spark, work) / name
+    if not result.exists():
+        with TemporaryFolder(spark, work, "draft") as draft:
+            compute().write.parquet(str(draft / name))
+            (draft / name).rename(result)
+    return spark.read.parquet(str(result))
+
+
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result on shared storage.
+
+    Args:
+        work: A folder for this corpus alone, on a file system with atomic renames. It keeps each
+            stage's result, and a repeated run resumes where the last one stopped.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = _once(spark, work, name, compute) if work else materialize(compute())
     return docs
 
 
@@ -67,8 +86,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="a folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work", help="a folder that keeps finished stages for a repeated run")
     args = parser.parse_args(argv)
-    run(session_builder("corpus pipeline").getOrCreate(), args.corpus).write.parquet(args.output)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    run(spark, args.corpus, args.work).write.parquet(args.output)
 
 
 if __name__ == "__main__":

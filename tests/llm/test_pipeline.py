@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, main
+from corpus_pipeline import STAGES, main, run
 from parcelpace.llm.corpus import read_table
 from parcelpace.llm.piece_encoding import decode_pieces
 from parcelpace.operators.frames import summary_frame
@@ -50,6 +50,23 @@ def test_the_run_encodes_exactly_the_clean_documents(spark, corpus, piece_model,
     assert_same_rows(encoded.select("doc_id", decode_pieces("ids", piece_model)), CLEAN)
 
 
+def test_a_repeated_run_resumes_at_the_stage_that_failed(spark, corpus, tmp_path, monkeypatch):
+    def run_keeping(**conditions: str):
+        stages = [
+            (name, lambda spark, docs, folder, kept=kept: docs.where(kept))
+            for name, kept in conditions.items()
+        ]
+        monkeypatch.setattr("corpus_pipeline.STAGES", stages)
+        return run(spark, corpus, str(tmp_path))
+
+    fails_midway = "assert_true(doc_id != 200) IS NULL"
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        run_keeping(first="doc_id < 400", second=fails_midway)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["first"]
+    resumed = run_keeping(first=fails_midway, second="doc_id < 300")
+    assert_same_rows(resumed.select("doc_id", "text"), CLEAN)
+
+
 @pytest.mark.parametrize(("index", "survivors"), [*enumerate([11, 6, 7, 11, 11])])
 def test_every_stage_takes_odd_rows_and_an_empty_table(
     spark, corpus, odd_docs, no_docs, index, survivors
