@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelpace.functions import clock
-from parcelpace.plans.deliveries import history_scans, tally_scans
+from parcelpace.plans.deliveries import container_tallies, history_scans, tally_scans
 from parcelpace.plans.histories import (
     ROUND_KEY,
     ROUND_VALUES,
@@ -18,7 +18,7 @@ from parcelpace.settings import DEFAULTS, Settings
 from parcelpace.sources.schemas import TIMETABLE
 from parcelpace.sources.tables import Source, Sources, as_timetable, open_sources
 from parcelpace.storage.checksums import changed_dates
-from parcelpace.storage.scratch import scratch_path
+from parcelpace.storage.scratch import materialize, scratch_path
 from parcelpace.storage.table import Table
 
 
@@ -65,18 +65,33 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_history(table: Table, sources: Sources, settings: Settings) -> None:
+    """Like ``merge_history``, but it also notices corrected parcels, containers and sectors.
+
+    Those leave the scans as they were, so all rounds of the window are computed and compared with
+    the stored ones. Only the dates that differ are rewritten.
+    """
+    merge_history(table, sources, settings)
+    fresh = materialize(service_rounds(container_tallies(sources, settings), settings))
+    changes = history_changes(table.read(), fresh).where("change != 'unchanged'")
+    if stale := table.partitions_of(changes):
+        table.replace_partitions(fresh.where(F.col("date").isin(*stale)), stale)
+
+
 def service_history_upsert(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,
     target: str | None = None,
     since: datetime | None = None,
+    reconcile: bool = False,
 ) -> DataFrame:
     """Merge new scans into a stored service history, and list what happened to each round.
 
     Args:
         target: The stored history. If there is none, it is first loaded as of ``since``.
         since: The UTC time of that first load, by default 21:00 local a week before the run.
+        reconcile: Also take in corrections to the other tables, at the cost of a full computation.
     """
     sources = open_sources(spark, source)
     since = since or settings.previous_load_time
@@ -86,5 +101,6 @@ def service_history_upsert(
         back_then = sources.replacing({TIMETABLE: earlier})
         merge_history(table, back_then, replace(settings, run_time=since))
     before = table.read()
-    merge_history(table, sources, settings)
+    update = reconcile_history if reconcile else merge_history
+    update(table, sources, settings)
     return history_changes(before, table.read())

@@ -14,7 +14,7 @@ from parcelpace.jobs.parcel_tables import (
 )
 from parcelpace.plans.histories import service_history
 from parcelpace.quality.quarantine import validate_timetable
-from parcelpace.sources.schemas import TIMETABLE
+from parcelpace.sources.schemas import CONTAINERS, SECTORS, TIMETABLE
 from parcelpace.sources.tables import open_sources
 from tests.compare import assert_same_rows, select
 
@@ -64,6 +64,24 @@ def test_merges_take_scans_of_any_age_and_leave_other_dates_alone(spark, depot,
     assert len(settled_files) == 2
 
 
+def test_reconciling_takes_in_corrected_containers_and_sectors(spark, depot, tmp_path):
+    depot.round("2024-05-01 18:00", driver=1)
+    depot.round("2024-05-02 18:00", "B1", driver=2)
+    depot.round("2024-05-03 18:00", driver=3)
+    target = str(tmp_path)
+    service_history_upsert(spark, depot.write(), target=target)
+    settled_files = history_table(spark, target).read([date(2024, 5, 1)]).inputFiles()
+
+    container, _, color = depot.rows[CONTAINERS].pop()
+    depot.ensure(CONTAINERS, container, 4, color)
+    sector, code, _ = depot.rows[SECTORS].pop()
+    depot.ensure(SECTORS, sector, code, 0)
+    rows = service_history_upsert(spark, depot.write(), target=target, reconcile=True)
+    changes = dict(rows.select("user_id", "change").collect())
+    assert changes == {1: "unchanged", 2: "deleted", 3: "deleted", 4: "inserted"}
+    assert history_table(spark, target).read([date(2024, 5, 1)]).inputFiles() == settled_files
+
+
 def test_an_older_row_never_replaces_a_newer_one(spark, depot, tmp_path):
     depot.scan(1, created="2024-05-01 09:00")
     depot.scan(1, created="2024-05-01 09:00", completed="2024-06-10 19:00")
