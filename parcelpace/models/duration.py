@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from parcelpace.errors import EmptyTrainingSetError
 from parcelpace.models.boosting import boost
-from parcelpace.models.layout import for_learning
-from parcelpace.operators.concurrency import run_concurrently
+from parcelpace.models.layout import for_learning, for_parallel_fits
+from parcelpace.operators.concurrency import map_concurrently, run_concurrently
 from parcelpace.operators.frames import summary_frame
 from parcelpace.plans import training
 from parcelpace.plans.demand import open_volume, volume_by_area
@@ -27,6 +27,7 @@ from parcelpace.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 PREDICTION = "predicted_seconds"
+_HISTOGRAM_MB_PER_TASK = 64
 
 # Takes the rows to fit and the held-out rows, as ``features`` and ``label``.
 Learner = Callable[[DataFrame, DataFrame, ModelSettings], Model]
@@ -37,19 +38,34 @@ def grow_forest(fitted: DataFrame, held_out: DataFrame, settings: ModelSettings)
 
     The trees learn deviations from the median label. One whose resample of very few rows comes out
     empty thus votes for that median, and can't pull a prediction out of the labels' range.
+
+    Every task sends a histogram for every node of its trees, and a full tree has about as many
+    nodes as rows. So the cluster is shared among groves of a few trees, which grow side by side.
     """
     median = fitted.agg(F.percentile_approx("label", 0.5)).first()[0]
-    forest = RandomForestRegressor(
-        predictionCol="deviation",
-        numTrees=settings.forest_trees,
-        maxDepth=settings.forest_depth,
-        minInstancesPerNode=settings.forest_leaf_rows,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    ).fit(fitted.withColumn("label", F.col("label") - median))
-    restored = f"SELECT *, deviation + double('{median}') AS prediction FROM __THIS__"
-    return PipelineModel([forest, SQLTransformer(statement=restored)])
+    rows, fits = for_parallel_fits(fitted.withColumn("label", F.col("label") - median))
+    trees = range(settings.forest_trees)
+    sizes = [len(trees[grove::fits]) for grove in trees[:fits]]
+
+    def grow(grove: int) -> Model:
+        return RandomForestRegressor(
+            predictionCol=f"deviation_{grove}",
+            numTrees=sizes[grove],
+            maxDepth=settings.forest_depth,
+            minInstancesPerNode=settings.forest_leaf_rows,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy="all",
+            # Spark adds a partition's number to the seed, and no two resamples may share one.
+            seed=settings.seed + grove * rows.rdd.getNumPartitions(),
+            # Without this, every pass ships the trees grown so far to every task.
+            cacheNodeIds=True,
+            maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+        ).fit(rows)
+
+    groves = map_concurrently(fitted.sparkSession, grow, range(len(sizes)))
+    mean = " + ".join(f"deviation_{n} * ({size} / {len(trees)})" for n, size in enumerate(sizes))
+    restored = f"SELECT *, {mean} + double('{median}') AS prediction FROM __THIS__"
+    return PipelineModel([*groves, SQLTransformer(statement=restored)])
 
 
 def _with_features(encoded: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from parcelpace.storage.scratch import checkpointed
 
 _FEWEST_ROWS_PER_TASK = 5_000
 _MOST_ROWS_PER_TASK = 1_000_000
@@ -19,3 +22,14 @@ def for_learning(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
     one_wave = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores)
     tasks = max(one_wave, count // _MOST_ROWS_PER_TASK + 1)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+
+
+def for_parallel_fits(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store laid-out rows in only as many tasks as keep each of them small.
+
+    Also returns how many fits of the stored rows fill the tasks that one fit would have had.
+    """
+    numbered = checkpointed(rows.withColumn("position", F.monotonically_increasing_id()))
+    tasks = numbered.count() // _MOST_ROWS_PER_TASK + 1
+    merged = numbered.repartition(tasks, "position").sortWithinPartitions("position")
+    return checkpointed(merged.drop("position")), max(numbered.rdd.getNumPartitions() // tasks, 1)
