@@ -132,6 +132,13 @@ class Table:
         """The partitions that ``rows`` belong to."""
         return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
 
+    def last_written(self) -> set[Partition]:
+        """The partitions that the latest write put rows in. Only the notes are read."""
+        current = self._current()
+        previous = self.path / f"_versions/{current.number - 1:012d}.json"
+        kept = json.loads(previous.read_text())["folders"] if previous.exists() else []
+        return {_partition_of(folder) for folder in set(current.folders).difference(kept)}
+
     def stale_folders(self) -> list[str]:
         """The folders of superseded or unfinished writes."""
         writes = [name for name in self.path.names() if name.startswith("write=")]

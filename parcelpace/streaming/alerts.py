@@ -110,12 +110,14 @@ class LiveLateParcels(LiveTable):
         return with_id_range(arrived.unionByName(completions, allowMissingColumns=True))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        ordered = lookup(changes.where("completed_local IS NULL"), self.orders, "order_id", "left")
+        # Parcels and scans lie in separate files of the batch, and only scans have a date. A filter
+        # on the date skips the other kind's files, which Spark can't do for a timestamp_ntz.
+        ordered = lookup(changes.where("date IS NULL"), self.orders, "order_id", "left")
         requests = ordered.select("parcel_id", "shop_id", "delivery_date", "id_range")
         self.parcels.append(requests, batch)
 
-        ranges = self.parcels.partitions_of(changes)
-        scans = changes.where("completed_local IS NOT NULL").drop("order_id")
+        scans = changes.where("date IS NOT NULL").drop("order_id")
+        ranges = self.parcels.last_written() | self.parcels.partitions_of(scans)
         scans = scans.unionByName(self.waiting.read(ranges))
         known = self.parcels.read(ranges).drop("id_range").withColumn("matched", F.lit(True))
         unsettled = materialize(

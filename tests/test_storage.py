@@ -56,6 +56,16 @@ def test_a_repeated_batch_is_skipped_and_an_older_one_refused(spark, table):
     assert_same_rows(table.read(), [(FIRST, 1), (FIRST, 2)])
 
 
+def test_the_partitions_last_written_are_known_to_a_job_that_repeats_the_batch(spark, table):
+    assert table.last_written() == set()
+    for batch, days in enumerate([{FIRST, SECOND}, {FIRST, None}, set()]):
+        rows = rows_of(spark, *((day, batch) for day in days))
+        table.append(rows, batch)
+        resumed = Table(spark, str(table.path), partition_by="date")
+        resumed.append(rows, batch)
+        assert table.last_written() == resumed.last_written() == days
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.replace(rows_of(spark, (FIRST, 1)))
     failing = table.read().withColumn("value", F.raise_error("disk full").cast("int"))
