@@ -57,19 +57,25 @@ def merge_status(table: Table, scans: DataFrame) -> None:
     stored = table.read().select("parcel_id", F.struct(*_RECENCY, "week").alias("stored"))
     is_newer = F.isnull("stored") | (F.struct(*_RECENCY, "week") > F.col("stored"))
     winners = materialize(lookup(arrived, stored, "parcel_id", "left").where(is_newer))
-    left = winners.where("stored IS NOT NULL").select("stored.week")
-    if weeks := table.partitions_of(winners.select("week").union(left)):
+    left = F.when(F.isnotnull("stored"), F.col("stored.week")).otherwise(F.col("week"))
+    if weeks := table.partitions_of(winners.select(F.explode(F.array("week", left)).alias("week"))):
         untouched = table.read(weeks).join(winners, "parcel_id", "left_anti")
         table.replace_partitions(untouched.unionByName(winners.drop("stored")), weeks)
 
 
-def catch_up(table: Table, scans: DataFrame) -> None:
-    """Merge the rows of a whole timetable that the table may not have seen, whatever their age."""
+def catch_up(table: Table, scans: DataFrame, first: Column | None = None) -> None:
+    """Merge the rows of a whole timetable that the table may not have seen, whatever their age.
+
+    Args:
+        first: Picks rows to store ahead of the others. Both batches share one checksum pass.
+    """
     day = clock.local_date(_last_event())
+    batches = [F.lit(True)] if first is None else [first, ~first.eqNullSafe(True)]
     with changed_dates(table, scans, day) as changed:
         if changed:
             is_changed = F.when(day.isNull(), None in changed).otherwise(day.isin(*changed))
-            merge_status(table, scans.where(is_changed))
+            for in_batch in batches:
+                merge_status(table, scans.where(in_batch & is_changed))
 
 
 def parcel_status_upsert(
@@ -88,10 +94,11 @@ def parcel_status_upsert(
     """
     scans = open_sources(spark, source).scans
     table = status_table(spark, target or scratch_path(spark, "status"))
-    if not table.exists():
+    if table.exists():
+        catch_up(table, scans)
+    else:
         is_settled = _last_event() < clock.moment(since or settings.previous_load_time)
-        catch_up(table, scans.where(F.isnull("completed_at") | is_settled))
-    catch_up(table, scans)
+        catch_up(table, scans, first=F.isnull("completed_at") | is_settled)
     return table.read().selectExpr(
         "parcel_id AS shipping_item_id", "status", "last_event", "departed_at", "completed_at"
     )

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from parcelpace import Settings
+from parcelpace.jobs import parcel_tables
 from parcelpace.jobs.history_merge import history_table, service_history_upsert
 from parcelpace.jobs.parcel_tables import (
     merge_status,
@@ -16,7 +17,7 @@ from parcelpace.plans.histories import service_history
 from parcelpace.quality.quarantine import validate_timetable
 from parcelpace.sources.schemas import CONTAINERS, SECTORS, TIMETABLE
 from parcelpace.sources.tables import open_sources
-from tests.compare import assert_same_rows, select
+from tests.compare import assert_same_rows, defined, select
 
 
 def test_late_scans_change_withdraw_and_add_rounds(spark, depot, tmp_path):
@@ -94,6 +95,49 @@ def test_an_older_row_never_replaces_a_newer_one(spark, depot, tmp_path):
         assert_same_rows(table.read().select("parcel_id", "status"), [(1, status), (2, "created")])
 
 
+def test_a_first_load_reads_the_timetable_once_for_checksums_and_once_per_batch(spark, depot):
+    depot.round("2024-05-01 18:00", parcels=2)
+    depot.round("2024-06-10 18:00", parcels=3)
+    sources, read = open_sources(spark, depot.write()), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    timetable = sources.table(TIMETABLE)
+    watched = sources.replacing({TIMETABLE: timetable.mapInArrow(counted, timetable.schema)})
+    assert parcel_status_upsert(spark, watched).count() == 5
+    assert read.value == 3 * 5
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_statuses_of_null_and_repeated_rows(spark, depot, tmp_path, monkeypatch, interrupted):
+    for parcel in (1, 2, None):
+        depot.scan(parcel)
+    depot.scan(3, created="2024-05-01 09:00")
+    depot.scan(4, failed="2024-06-12 19:00")
+    for parcel in (2, 3, 4, 5, None):
+        depot.scan(parcel, completed="2024-06-07 21:00")
+    depot.rows[TIMETABLE] *= 2
+    folder, target = depot.write(), str(tmp_path)
+
+    def merge_and_crash(table, scans):
+        merge_status(table, scans)
+        raise OSError("the machine went down")
+
+    if interrupted:
+        with monkeypatch.context() as broken, pytest.raises(OSError, match="went down"):
+            broken.setattr(parcel_tables, "merge_status", merge_and_crash)
+            parcel_status_upsert(spark, folder, target=target)
+        stored = dict(status_table(spark, target).read().select("parcel_id", "status").collect())
+        assert stored == {1: "created", 2: "created", 3: "created", 4: "failed"}
+    merged = parcel_status_upsert(spark, folder, target=target)
+    assert_same_rows(merged, defined(folder, "parcel_status_upsert"))
+    repeated = parcel_status_upsert(spark, folder, target=target)
+    assert set(repeated.inputFiles()) == set(merged.inputFiles())
+
+
 def test_rewriting_the_fact_table_adds_no_rows(spark, depot, tmp_path):
     depot.open_parcels("A1", 2)
     depot.parcel()
