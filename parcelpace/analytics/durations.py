parcel_stage_durations: shuffle only seconds near a quantile

Symptom: The query shuffled 1.82 times its input, because a count per area, stage and second folds hardly any rows.
Evidence: On 0.11 GB, those counts were 126 of the 196 MB shuffled: 4.3 million rows, and then 2.9 million again for the window.
Fix: Store each parcel's durations once, find a bracket around each quantile from coarse counts, and fold all seconds outside the brackets before the shuffle. Quantiles stay exact, and nothing is marked for broadcast.
Effect: at 1 GB of input CPU 507 -> 423 s, shuffle 1.83 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.86 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 940 -> 504 MB; at 6 GB of input CPU 1830 -> 1227 s, shuffle 10.58 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 5.20 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 499 -> 378 s, shuffle 1.71 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.86 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 906 -> 504 MB.

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from parcelpace.functions.clock import seconds_between
 from parcelpace.operators.lookup import lookup
-from parcelpace.operators.quantiles import histogram_quantile
+from parcelpace.operators.quantiles import coarsened, histogram_quantile
 from parcelpace.plans.parcels import named_areas, timed_parcels
 from parcelpace.sources.tables import Source, open_sources
+from parcelpace.storage.scratch import materialize
 
 STAGES = {
     "to_box": ("created_at", "boxed_at"),
     "to_departure": ("boxed_at", "departed_at"),
     "to_door": ("departed_at", "completed_at"),
 }
+STAGE_QUANTILES = {"median_seconds": 0.5, "p90_seconds": 0.9}
 DOOR_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
@@ -22,19 +24,22 @@ def parcel_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
 
     Negative durations come from scanning mistakes and are only counted. Parcels are counted per
     whole second first, so what an area sorts grows with the time span and not with its volume.
+    Only the seconds near a quantile are told apart, so few of those counts are shuffled.
     """
     sources = open_sources(spark, source)
     durations = [seconds_between(*times).alias(stage) for stage, times in STAGES.items()]
-    histogram = (
-        timed_parcels(sources)
-        .join(named_areas(sources), "sector_id")
-        .select("area", *durations)
+    located = timed_parcels(sources).join(named_areas(sources), "sector_id")
+    # Negative durations go on as nulls, which no quantile takes in.
+    stages = (
+        materialize(located.select("area", *durations))
         .unpivot("area", list(STAGES), "stage", "seconds")
         .where("seconds IS NOT NULL")
+        .withColumn("seconds", F.when(F.col("seconds") >= 0, F.col("seconds")))
+    )
+    histogram = (
+        coarsened(stages, "seconds", STAGE_QUANTILES.values(), ["area", "stage"])
         .groupBy("area", "stage", "seconds")
-        .agg(
-            F.expr("count_if(seconds >= 0) AS parcels"), F.expr("count_if(seconds < 0) AS negative")
-        )
+        .agg(F.expr("count(seconds) AS parcels"), F.expr("count_if(seconds IS NULL) AS negative"))
     )
     rising = Window.partitionBy("area", "stage").orderBy("seconds")
     frames = {"parcels_so_far": Window.currentRow, "parcels_total": Window.unboundedFollowing}
@@ -44,16 +49,14 @@ def parcel_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
             for name, end in frames.items()
         }
     )
-    has_parcels = F.sum("parcels") > 0
-    figures = {
-        "median_seconds": histogram_quantile("seconds", "parcels", 0.5),
-        "p90_seconds": histogram_quantile("seconds", "parcels", 0.9),
-        "max_seconds": F.max("seconds"),
-    }
     return accumulated.groupBy("area", "stage").agg(
         F.sum("parcels").alias("parcels"),
         F.sum("negative").alias("negative"),
-        *(F.when(has_parcels, figure).alias(name) for name, figure in figures.items()),
+        *(
+            histogram_quantile("seconds", "parcels", probability).alias(name)
+            for name, probability in STAGE_QUANTILES.items()
+        ),
+        F.max("seconds").alias("max_seconds"),
     )
 
 

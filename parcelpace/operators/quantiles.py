@@ -1,14 +1,18 @@
 """Exact quantiles and outlier fences for groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelpace.operators.frames import attach
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_WIDTH = 1.5
+# Values within about 3% of each other share a band, so all 64-bit values fall in 2,800 bands.
+_BANDS_PER_LOG_UNIT = 32
+# A bracket reaches this share of a band further on each side, so that rounding leaves no value out.
+_BAND_MARGIN = 0.001
 
 
 def exact_quantiles(
@@ -57,6 +61,50 @@ def exact_quantiles(
     return attach(rows, brackets, by).groupBy(*by).agg(*also, *exact)
 
 
+def _band_of(number: Column) -> Column:
+    return F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * _BANDS_PER_LOG_UNIT)
+
+
+def _start_of(band: Column) -> Column:
+    return F.signum(band) * F.expm1(F.abs(band) / _BANDS_PER_LOG_UNIT)
+
+
+def coarsened(
+    rows: DataFrame, value: str, probabilities: Iterable[float], by: Sequence[str]
+) -> DataFrame:
+    """``rows`` with far fewer distinct values, but each group's given quantiles and maximum intact.
+
+    A first pass counts a group's values in bands, and so finds a narrow bracket around each
+    quantile. A value outside all brackets is raised to the start of the next one. That keeps the
+    order, and lets a histogram fold most rows before its shuffle. Null values stay null, and
+    ``rows`` is read twice.
+
+    Args:
+        value: A column of integers.
+        by: Grouping columns without nulls.
+    """
+    number = F.col(value)
+    group = Window.partitionBy(*by).orderBy("band")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = (
+        rows.where(number.isNotNull())
+        .groupBy(*by, _band_of(number).alias("band"))
+        .agg(F.count("*").alias("n"))
+        .withColumns({"so_far": F.sum("n").over(group), "total": F.sum("n").over(whole_group)})
+    )
+    edges, raised = [], []
+    for index, probability in enumerate(sorted({*probabilities, 1.0})):
+        position = probability * (F.col("total") - 1)
+        first = F.min(F.when(F.col("so_far") > F.floor(position), F.col("band")))
+        last = F.min(F.when(F.col("so_far") > F.ceil(position), F.col("band")))
+        low, high = f"_low{index}", f"_high{index}"
+        edges.append(F.floor(_start_of(first - _BAND_MARGIN)).alias(low))
+        edges.append(F.ceil(_start_of(last + 1 + _BAND_MARGIN)).alias(high))
+        raised.append(F.when(number <= F.col(high), F.greatest(number, low)))
+    bracketed = attach(rows, bands.groupBy(*by).agg(*edges), by)
+    return bracketed.withColumn(value, F.coalesce(*raised)).select(*rows.columns)
+
+
 def histogram_quantile(value: str, count: str, probability: float) -> Column:
     """An aggregate for an exact, linearly interpolated quantile of an accumulated histogram.
 

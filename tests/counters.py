@@ -26,3 +26,8 @@ def _total(rows: DataFrame, operator: str, metric: str) -> int:
 def rows_read(rows: DataFrame) -> int:
     """The rows that are taken out of Parquet files to compute ``rows``."""
     return _total(rows, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """The rows that are written to shuffles to compute ``rows``."""
+    return _total(rows, "Exchange", "shuffleRecordsWritten")

@@ -1,5 +1,6 @@
 """The general operators against brute force, on inputs where one group dominates."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate
@@ -13,7 +14,7 @@ from parcelpace.operators.components import connected_components
 from parcelpace.operators.frames import missing_from, summary_frame
 from parcelpace.operators.lookup import lookup
 from parcelpace.operators.ordering import running_totals, shuffled_positions
-from parcelpace.operators.quantiles import attach_fence, exact_quantiles, inside_fence
+from parcelpace.operators.quantiles import attach_fence, coarsened, exact_quantiles, inside_fence
 from parcelpace.storage.scratch import materialize
 from tests.compare import assert_same_rows, sorted_rows
 
@@ -48,6 +49,29 @@ def test_quantiles_of_a_whole_table(spark, groups):
     assert_same_rows(found, [(np.quantile(sum(groups.values(), []), 0.9),)])
 
 
+def test_coarsening_keeps_the_neighbours_of_each_quantile_and_the_maximum(spark):
+    draw, probabilities = random.Random(4), [0.9, 0.25, 0.5]
+    samples = {
+        "wide": [round(draw.lognormvariate(9, 2)) - 5000 for _ in range(3000)],
+        "tied": [draw.choice([0, 0, 1, 2, 50]) for _ in range(101)],
+        "gap": [0, 1, 2, 10**6, 10**9, 10**12],
+        "limits": [-(2**63), -(2**63) + 1, 2**53 + 1, 2**63 - 2, 2**63 - 1],
+        "one": [-4],
+        "nulls": [],
+    }
+    rows = [(name, value) for name, values in samples.items() for value in [*values, None]]
+    frame = summary_frame(spark, rows, "name string, value bigint")
+    found = coarsened(frame, "value", probabilities, ["name"]).collect()
+    assert len(found) == len(rows)
+    assert len(set(found)) < len(rows) / 10
+    for name, values in samples.items():
+        kept = sorted(value for group, value in found if group == name and value is not None)
+        assert len(kept) == len(values)
+        positions = [p * (len(values) - 1) for p in [*probabilities, 1] if values]
+        for rank in {*map(math.floor, positions), *map(math.ceil, positions)}:
+            assert kept[rank] == sorted(values)[rank]
+
+
 def test_a_value_on_the_fence_stays(spark):
     rows = frame_of(spark, {"on": [-2.0, 1.0, 2.0, 3.0, 6.0], "off": [-2.1, 1.0, 2.0, 3.0, 6.1]})
     kept = attach_fence(rows, "value", ["name"]).where(inside_fence("value"))
